@@ -58,9 +58,8 @@ def heavy_hitters(
     """
     rows = materialize(requests.select(*fields))
     candidates = rows.stat.freqItems(list(fields), share / 2).first()
-    narrowed = rows.select(
-        F.when(F.col(name).isin(values), F.col(name)).alias(name)
-        for name, values in zip(fields, candidates)
+    narrowed = rows.withColumns(
+        {name: F.when(rows[name].isin(found), rows[name]) for name, found in zip(fields, candidates)}
     )
     total = F.sum("estimate").over(Window.partitionBy("field_name"))
     return (
