@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import to_utc
 from logtimeline.functions.months import numeric_date
-from logtimeline.functions.text import after, head_tokens, scrub_tokens, wholly_matches
+from logtimeline.functions.text import after, head_tokens, scrub_tokens, wholly_matches, word
+
+TIME_TOKENS = 5
 
 # The shapes of the tokens that make up a time.
 _SECONDS = r":\d\d(?:[.,]\d+)?"
@@ -23,29 +25,50 @@ DATE = rf"\d\d/[A-Za-z]{{3}}/[12]\d{{3}}(?::\d\d?:\d\d{_SECONDS})?|[12]\d{{3}}-\
 CLOCK = rf"\d\d?:\d\d(?:{_SECONDS})?"
 OFFSET = r"[+-](?:\d{4}|\d\d?(?::\d\d)?)"
 
+# How most application and access lines start. In a line that matches, no token but those of the
+# time can have a class, and those need no more scrubbing than the loss of a bracket.
+_WORD = "[A-Za-z][!-~]*+"
+_USUAL_APP_START = rf"^[\d-]++ [\d:.,]++ \[{_WORD} {_WORD} [A-Za-z]"
+_USUAL_ACCESS_START = rf"^(?:\d++\.|\d{{3}})[\da-f.:]*+ - (?:-|{_WORD}) \[[\w/:]++ [\d:+-]++\] "
+
 
 def time_tokens(line: Column) -> Column:
-    """The tokens among which a line's time is sought."""
-    return scrub_tokens(head_tokens(line))
+    """The scrubbed tokens among which a line's time is sought.
+
+    The usual formats take a faster shortcut, which omits the tokens that have no class.
+    """
+    app = F.array(word(line, 1), word(line, 2))
+    access = F.array(*[F.lit(None)] * 3, *(F.btrim(word(line, n), F.lit("[]")) for n in (4, 5)))
+    return (
+        F.when(line.rlike(_USUAL_APP_START), app)
+        .when(line.rlike(_USUAL_ACCESS_START), access)
+        .otherwise(scrub_tokens(head_tokens(line, TIME_TOKENS)))
+    )
 
 
 def has_layout(tokens: Column) -> Column:
-    """Whether the tokens include a date."""
-    return _first(tokens, DATE) != ""
+    """Whether a line's `time_tokens` include a date."""
+    return _first(tokens, DATE).isNotNull()
 
 
-def layout_of(tokens: Column) -> Column:
-    """The layout of a line's `time_tokens` as a struct, or null without a date."""
-    date, clock, offset = (_first(tokens, shape) for shape in (DATE, CLOCK, OFFSET))
-    has_clock = (clock != "") & ~date.contains(":")
+def time_positions(tokens: Column) -> Column:
+    """Where the first date, clock time and offset stand, as a struct with nulls for absent ones."""
+    shapes = {"date_at": DATE, "clock_at": CLOCK, "offset_at": OFFSET}
+    return F.struct(*(_first(tokens, shape).alias(name) for name, shape in shapes.items()))
+
+
+def layout_of(tokens: Column, positions: Column) -> Column:
+    """A line's layout as a struct: its `time_positions` with their classes. Null without a date."""
+    date, clock, _ = _tokens_at(tokens, positions)
+    has_clock = clock.isNotNull() & ~date.contains(":")
     layout = F.struct(
-        _position(tokens, date).alias("date_at"),
+        positions["date_at"].alias("date_at"),
         _date_class(date).alias("date_class"),
-        F.when(has_clock, _position(tokens, clock)).alias("clock_at"),
+        F.when(has_clock, positions["clock_at"]).alias("clock_at"),
         F.when(has_clock, _clock_class(clock)).alias("clock_class"),
-        F.when(offset != "", _position(tokens, offset)).alias("offset_at"),
+        positions["offset_at"].alias("offset_at"),
     )
-    return F.when(date != "", layout)
+    return F.when(date.isNotNull(), layout)
 
 
 def layout_text(layout: Column) -> Column:
@@ -59,51 +82,37 @@ def layout_text(layout: Column) -> Column:
     return F.when(layout.isNotNull(), F.array_join(F.sort_array(items), " "))
 
 
-def own_time_parts(tokens: Column) -> dict[str, Column]:
-    """The date, clock and offset tokens of the line's own layout; absent ones are empty."""
-    return {
-        "date": _first(tokens, DATE),
-        "clock": _first(tokens, CLOCK),
-        "offset": _first(tokens, OFFSET),
-    }
-
-
-def time_parts_under(tokens: Column, layout: Column) -> dict[str, Column]:
-    """The tokens that a given layout points at. The date is empty unless all of them fit it."""
-    date, clock, offset = (
-        F.get(tokens, layout[field]) for field in ("date_at", "clock_at", "offset_at")
-    )
-    date_fits = wholly_matches(date, DATE) & (_date_class(date) == layout["date_class"])
+def fits_layout(tokens: Column, layout: Column) -> Column:
+    """Whether the tokens at a layout's positions have its classes; null counts as no."""
+    date, clock, offset = _tokens_at(tokens, layout)
     clock_fits = wholly_matches(clock, CLOCK) & (_clock_class(clock) == layout["clock_class"])
-    fits = (
-        date_fits
+    return (
+        wholly_matches(date, DATE)
+        & (_date_class(date) == layout["date_class"])
         & (layout["clock_at"].isNull() | clock_fits)
         & (layout["offset_at"].isNull() | wholly_matches(offset, OFFSET))
     )
-    return {
-        "date": F.when(fits, date).otherwise(""),
-        "clock": F.coalesce(clock, F.lit("")),
-        "offset": F.coalesce(offset, F.lit("")),
-    }
 
 
-def time_from_parts(date: Column, clock: Column, offset: Column, zone: Column) -> Column:
-    """The instant that the tokens spell, in whole seconds, or null if there is no such time.
+def time_at(tokens: Column, positions: Column, zone: Column) -> Column:
+    """The instant that the tokens at these positions spell, in whole seconds; null if unreal.
 
-    Without a clock it is midnight, and without an offset it is local time in `zone`.
+    Without a clock time it is midnight, and without an offset it is local time in `zone`.
     """
-    day = F.when(date.contains("/"), numeric_date(date)).when(date != "", date)
-    written = F.when(date.contains(":"), after(date, ":")).when(clock != "", clock)
-    whole = F.substring_index(F.substring_index(written.otherwise("0:00"), ".", 1), ",", 1)
-    return to_utc(F.concat(day, F.lit(" "), whole), F.when(offset != "", offset).otherwise(zone))
+    date, clock, offset = _tokens_at(tokens, positions)
+    day = F.when(date.contains("/"), numeric_date(date)).otherwise(date)
+    written = F.coalesce(F.when(date.contains(":"), after(date, ":")), clock, F.lit("0:00"))
+    whole = F.substring_index(F.substring_index(written, ".", 1), ",", 1)
+    return to_utc(F.concat(day, F.lit(" "), whole), F.coalesce(offset, zone))
 
 
 def _first(tokens: Column, shape: str) -> Column:
-    return F.regexp_extract(F.array_join(tokens, " "), rf"^(?:[^ ]*+ )*?({shape})(?![^ ])", 1)
+    positions = range(TIME_TOKENS)
+    return F.coalesce(*(F.when(wholly_matches(F.get(tokens, at), shape), at) for at in positions))
 
 
-def _position(tokens: Column, token: Column) -> Column:
-    return (F.array_position(tokens, token) - 1).cast("int")
+def _tokens_at(tokens: Column, positions: Column) -> list[Column]:
+    return [F.get(tokens, positions[name]) for name in ("date_at", "clock_at", "offset_at")]
 
 
 def _date_class(date: Column) -> Column:

@@ -22,7 +22,7 @@ _VALUE = r'(?dm)^[^\d/@"\n]*+[\d/@"].*+'
 _JOINT = "\n"
 
 
-def assign_templates(lines: DataFrame, min_variants: int = 4) -> DataFrame:
+def assign_templates(lines: DataFrame, min_variants: int = 3) -> DataFrame:
     """Give each line its `template`, and the `parameters` that fill the template's wildcards.
 
     `template_id` is a stable hash of the template, and `template_lines` counts its lines.

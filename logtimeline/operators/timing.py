@@ -1,16 +1,16 @@
 """Giving log lines their event time, each by its own layout or all by their directory's."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtimeline.functions.layouts import (
+    fits_layout,
     has_layout,
     layout_of,
-    own_time_parts,
-    time_from_parts,
-    time_parts_under,
+    time_at,
+    time_positions,
     time_tokens,
 )
 from logtimeline.functions.text import once, strip
@@ -18,8 +18,7 @@ from logtimeline.functions.text import once, strip
 
 def with_layout(lines: DataFrame, name: str = "layout") -> DataFrame:
     """Add the layout of each `line_text`, null where there is none."""
-    tokens = _with_tokens(lines, F.col("line_text"))
-    return tokens.withColumn(name, once(layout_of(F.col("tokens")))).drop("tokens")
+    return _layouts(_with_tokens(lines, F.col("line_text")), name)
 
 
 def detect_time_layout(
@@ -28,25 +27,34 @@ def detect_time_layout(
     """For each `key` that has a line with a layout, the `layout` of the first such line."""
     dated = _with_tokens(lines, F.col("line_text")).where(has_layout(F.col("tokens")))
     first = dated.groupBy(key).agg(F.min_by("tokens", F.struct(*order)).alias("tokens"))
-    return first.select(key, layout_of(F.col("tokens")).alias("layout"))
+    return _layouts(first, "layout")
 
 
 def parse_event_time(lines: DataFrame) -> DataFrame:
     """Time each `line_text` under the row's `layout` and `host_zone`.
 
-    Adds `logged_at`, null for a line that does not fit or spells no real time, and `has_offset`.
+    Adds `logged_at`, null for a line that does not fit or spells no real time.
     """
-    parts = time_parts_under(F.col("tokens"), F.col("layout"))
-    return _with_time(_with_tokens(lines, F.col("line_text")), parts, F.col("host_zone"))
+    tokens, layout = F.col("tokens"), F.col("layout")
+    moment = once(F.when(fits_layout(tokens, layout), time_at(tokens, layout, F.col("host_zone"))))
+    return _with_tokens(lines, F.col("line_text")).withColumn("logged_at", moment).drop("tokens")
 
 
 def parse_own_time(
     rows: DataFrame, text: Column | None = None, zone: Column | None = None
 ) -> DataFrame:
-    """Like `parse_event_time`, but each line by its own layout, so that formats may be mixed."""
-    tokens = _with_tokens(rows, F.col("line_text") if text is None else text)
+    """Like `parse_event_time`, but each line by its own layout, so that formats may be mixed.
+
+    Also adds `has_offset`. The text and zone default to the columns `line_text` and `host_zone`.
+    """
+    text = F.col("line_text") if text is None else text
     zone = F.col("host_zone") if zone is None else zone
-    return _with_time(tokens, own_time_parts(F.col("tokens")), zone)
+    return (
+        _with_positions(_with_tokens(rows, text))
+        .withColumn("logged_at", once(time_at(F.col("tokens"), F.col("positions"), zone)))
+        .withColumn("has_offset", F.col("positions.offset_at").isNotNull())
+        .drop("tokens", "positions")
+    )
 
 
 def untimed_lines(timed: DataFrame, *identity: str) -> DataFrame:
@@ -71,12 +79,10 @@ def _with_tokens(rows: DataFrame, text: Column) -> DataFrame:
     return rows.withColumn("tokens", once(time_tokens(text)))
 
 
-def _with_time(rows: DataFrame, parts: Mapping[str, Column], zone: Column) -> DataFrame:
-    found = once(F.struct(*(part.alias(name) for name, part in parts.items())))
-    date, clock, offset = (F.col(f"time_parts.{name}") for name in ("date", "clock", "offset"))
-    return (
-        rows.withColumn("time_parts", found)
-        .withColumn("logged_at", once(time_from_parts(date, clock, offset, zone)))
-        .withColumn("has_offset", offset != "")
-        .drop("tokens", "time_parts")
-    )
+def _with_positions(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("positions", once(time_positions(F.col("tokens"))))
+
+
+def _layouts(rows: DataFrame, name: str) -> DataFrame:
+    layout = once(layout_of(F.col("tokens"), F.col("positions")))
+    return _with_positions(rows).withColumn(name, layout).drop("tokens", "positions")

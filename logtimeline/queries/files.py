@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtimeline.functions.layouts import time_tokens
 from logtimeline.functions.messages import payload_text
-from logtimeline.functions.text import head_tokens, strip
+from logtimeline.functions.text import head_tokens, scrub_tokens, strip
 from logtimeline.operators.log_files import routed_lines
 from logtimeline.operators.messages import encode_messages
 from logtimeline.operators.timing import parse_own_time
@@ -76,7 +75,7 @@ def leading_tokens(spark: SparkSession, archive: str) -> DataFrame:
 
 def scrubbed_tokens(spark: SparkSession, archive: str) -> DataFrame:
     """The first five tokens of every line as time detection reads them, one row each."""
-    tokens = F.posexplode(time_tokens(F.col("line_text"))).alias("token_no", "token")
+    tokens = F.posexplode(scrub_tokens(head_tokens(F.col("line_text")))).alias("token_no", "token")
     return read_table(spark, archive, "log_lines").select("file_id", "line_no", tokens)
 
 

@@ -47,8 +47,8 @@ def route_table(
 
 
 def open_log_folders(dirs: DataFrame) -> LogSource:
-    """List the folders now. Chosen files are read once, up to the size that they have now."""
-    return LogSource(dirs, list_entries(dirs), lambda files: materialize(read_log_lines(files)))
+    """List the folders now. However often files are read, it is up to the size they have now."""
+    return LogSource(dirs, list_entries(dirs), read_log_lines)
 
 
 def list_entries(dirs: DataFrame) -> DataFrame:
