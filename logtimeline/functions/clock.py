@@ -27,6 +27,11 @@ def micros(value: datetime | timedelta) -> int:
     return value // timedelta(microseconds=1)
 
 
+def interval(length: timedelta) -> str:
+    """A length of time as Spark's windows, watermarks and triggers take it."""
+    return f"{micros(length)} microseconds"
+
+
 def instant(value: datetime) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit(micros(value)))

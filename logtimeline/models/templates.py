@@ -27,15 +27,16 @@ def assign_templates(lines: DataFrame, min_variants: int = 3) -> DataFrame:
 
     `template_id` is a stable hash of the template, and `template_lines` counts its lines.
     """
-    text = F.regexp_replace(strip(F.col("line_text")), r"(?U)\s+", " ")
-    cut = lines.withColumn("pieces", once(F.regexp_extract_all(text, F.lit(_PIECE), 0)))
-    shape = F.regexp_replace(F.array_join("pieces", _JOINT), _VALUE, WILDCARD)
-    shaped = cut.withColumn("shape", once(shape))
+    text = F.regexp_replace(strip(F.col("line_text")), r"(?U)\s{2,}|[\s&&[^ ]]", " ")
+    joined = F.array_join(F.regexp_extract_all(text, F.lit(_PIECE), 0), _JOINT)
+    cut = lines.withColumn("joined", once(joined))
+    shape = F.regexp_replace("joined", _VALUE, WILDCARD)
+    shaped = materialize(cut.select("file_id", "line_no", "joined", shape.alias("shape")))
 
     learned = generalize_shapes(shaped.groupBy("shape").count(), min_variants)
     sizes = learned.groupBy("pattern").agg(F.sum("count").alias("template_lines"))
     template = F.replace(F.col("pattern"), F.lit(_JOINT))
-    parameters = F.filter("pieces", lambda _, index: F.get("slots", index) == WILDCARD)
+    parameters = F.filter(_pieces(F.col("joined")), lambda _, at: F.get("slots", at) == WILDCARD)
     return (
         shaped.join(materialize(learned.join(materialize(sizes), "pattern")), "shape")
         .withColumn("slots", once(_pieces(F.col("pattern"))))

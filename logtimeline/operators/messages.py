@@ -1,6 +1,6 @@
 """Choosing, decoding, encoding and sampling topic messages."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def require_topics(messages: DataFrame, topics: Topics) -> DataFrame:
     return selected
 
 
+def rename_topics(messages: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Give topics other names, such as `requests` for access logs that are published as `http`."""
+    return messages.replace(dict(names), subset=["topic"]) if names else messages
+
+
 def label_messages(messages: DataFrame) -> DataFrame:
     """Add each message's `site`, `series` and `moment`, which is its stamp as a timestamp."""
     topic = F.col("topic")

@@ -20,8 +20,12 @@ def map_row_stream(
     """
     types = to_arrow_schema(StructType.fromDDL(schema))
 
+    def values(column: pa.Array) -> list:
+        # Going through NumPy is many times faster, but would turn nulls into NaN.
+        return column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = step(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        results = step(row for batch in batches for row in zip(*map(values, batch.columns)))
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=types)
 

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtimeline.functions.clock import MINUTE, floor_time, micros, micros_column
+from logtimeline.functions.clock import MINUTE, floor_time, interval, micros, micros_column
 from logtimeline.functions.messages import SERIES
 from logtimeline.workspace import spread
 
@@ -22,7 +22,7 @@ def count_per_window(
     events: DataFrame, size: timedelta = MINUTE, by: Sequence[str] = ("topic",)
 ) -> DataFrame:
     """Count rows in tumbling windows of `moment`. A window is labelled by its excluded end."""
-    window = F.window("moment", f"{micros(size)} microseconds")
+    window = F.window("moment", interval(size))
     counts = events.groupBy(*by, window).agg(F.count("*").alias("n"))
     return counts.select(*by, F.col("window.end").alias("range_end"), "n")
 

@@ -6,6 +6,11 @@ from importlib.resources import files
 _SQL = files(__package__) / "sql"
 
 
+def defined_queries() -> list[str]:
+    """The names of the queries that have a definition."""
+    return sorted(file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.is_file())
+
+
 def definition(name: str) -> str:
     """One statement that computes a query from views named after the archive's tables."""
     return with_shared_views((_SQL / f"{name}.sql").read_text("utf-8"))

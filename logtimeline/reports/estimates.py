@@ -53,13 +53,13 @@ def heavy_hitters(
 ) -> DataFrame:
     """The values of each text field that at least `share` of all requests have.
 
-    A frequent-items summary names at most 2 / `share` candidates per field, among them every such
+    A frequent-items summary names about 1 / `share` candidates per field, among them every such
     value. Only those are then counted, so the many rare values are never shuffled.
     """
     rows = materialize(requests.select(*fields))
-    candidates = rows.stat.freqItems(list(fields), share / 2).first()
+    candidates = zip(fields, rows.stat.freqItems(list(fields), 0.9 * share).first())
     narrowed = rows.withColumns(
-        {name: F.when(rows[name].isin(found), rows[name]) for name, found in zip(fields, candidates)}
+        {name: F.when(rows[name].isin(values), rows[name]) for name, values in candidates}
     )
     total = F.sum("estimate").over(Window.partitionBy("field_name"))
     return (

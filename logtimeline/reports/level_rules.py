@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtimeline.functions.levels import LevelRule
@@ -33,20 +33,29 @@ def read_rules(rules: DataFrame) -> dict[str, LevelRule]:
 def rule_outcomes(messages: DataFrame, rules: Mapping[str, LevelRule]) -> DataFrame:
     """Per rule and application topic, the messages that its two readings keep, from one scan."""
     payload, spared, accepted = F.col("payload"), F.col("spared"), F.col("accepted")
-    outcomes = (
-        F.struct(F.lit(name), rule.spares(payload), rule.accepts(payload))
-        for name, rule in rules.items()
-    )
+    verdicts, outcomes = {}, []
+    for number, (name, rule) in enumerate(rules.items()):
+        verdicts[f"spared_{number}"] = rule.spares(payload)
+        verdicts[f"accepted_{number}"] = rule.accepts(payload)
+        outcomes.append(F.struct(F.lit(name), f"spared_{number}", f"accepted_{number}"))
+
+    def kept(test: Column) -> Column:
+        return F.sum(F.when(test, F.col("count")).otherwise(0))
+
+    # Messages fall into few combinations of verdicts, and only those are multiplied by the rules.
     return (
         messages.where(in_series(RESPONSES))
-        .select("topic", F.inline(F.array(*outcomes).cast(_OUTCOMES)))
+        .withColumns(verdicts)
+        .groupBy("topic", *verdicts)
+        .count()
+        .select("topic", "count", F.inline(F.array(*outcomes).cast(_OUTCOMES)))
         .groupBy("rule_name", "topic")
         .agg(
-            F.count("*").alias("messages"),
-            F.count_if(spared).alias("kept_by_exclude"),
-            F.count_if(accepted).alias("kept_by_accept"),
-            F.count_if(spared & accepted).alias("kept_by_both"),
-            F.count_if(~spared & ~accepted).alias("kept_by_neither"),
+            F.sum("count").alias("messages"),
+            kept(spared).alias("kept_by_exclude"),
+            kept(accepted).alias("kept_by_accept"),
+            kept(spared & accepted).alias("kept_by_both"),
+            kept(~spared & ~accepted).alias("kept_by_neither"),
         )
     )
 

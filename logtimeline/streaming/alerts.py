@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtimeline.functions.clock import MINUTE, bucket_number, micros
+from logtimeline.functions.clock import MINUTE, bucket_number, interval, micros
 from logtimeline.functions.messages import ALLOWED_DELAY, is_punctual
 from logtimeline.operators.series import number_runs
 from logtimeline.operators.traffic import parsed_responses
@@ -75,8 +75,8 @@ class FailureAlertsJob(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         return (
             parsed_responses(source.where(is_punctual()))
-            .withWatermark("moment", f"{micros(ALLOWED_DELAY)} microseconds")
-            .groupBy("site", F.window("moment", f"{micros(WINDOW)} microseconds"))
+            .withWatermark("moment", interval(ALLOWED_DELAY))
+            .groupBy("site", F.window("moment", interval(WINDOW)))
             .agg(
                 F.count("*").alias("responses"),
                 F.count_if("is_failure").alias("failures"),

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtimeline.functions.clock import micros
+from logtimeline.functions.clock import interval
 from logtimeline.functions.levels import DEFAULT_RULE, LevelRule
 from logtimeline.functions.messages import SERIES, delivery_delay, in_series, is_dated
 from logtimeline.operators.filters import filter_levels, retain_recent
@@ -34,7 +34,7 @@ def stream_counts(
     events = label_messages(filter_levels(kept, rule, level_mode))
     if lateness is not None:
         events = events.where(delivery_delay() >= 0)
-        events = events.withWatermark("moment", f"{micros(lateness)} microseconds")
+        events = events.withWatermark("moment", interval(lateness))
     return count_per_window(events, by=by)
 
 
@@ -60,7 +60,7 @@ class CountsJob(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        as_of: datetime | None,
+        as_of: datetime | None = None,
         rule: LevelRule | None = DEFAULT_RULE,
         level_mode: str = "exclude",
         lateness: timedelta | None = None,
@@ -105,7 +105,7 @@ class ChartFeedJob(CountsJob):
         self,
         spark: SparkSession,
         folder: str,
-        as_of: datetime | None,
+        as_of: datetime | None = None,
         rule: LevelRule | None = DEFAULT_RULE,
         level_mode: str = "exclude",
         lateness: timedelta | None = None,

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtimeline.functions.clock import SECOND, bucket_number, micros
+from logtimeline.functions.clock import SECOND, bucket_number, interval
 from logtimeline.functions.messages import ALLOWED_DELAY, is_punctual
 from logtimeline.operators.matching import ANSWER_TOLERANCE
 from logtimeline.operators.traffic import parsed_requests, parsed_responses
@@ -18,7 +18,7 @@ from logtimeline.workspace import materialize
 _ERROR = (*MESSAGE_KEY, "moment", "page", "status_code")
 
 # Spark drops a row that is exactly on the watermark, where a punctual message can be.
-_WATERMARK = f"{micros(ALLOWED_DELAY + SECOND)} microseconds"
+_WATERMARK = interval(ALLOWED_DELAY + SECOND)
 
 
 class ErrorLinksJob(StreamJob):
@@ -68,7 +68,7 @@ class ErrorLinksJob(StreamJob):
         follows = F.expr(
             "site = failure_site AND page = failure_page AND slot = failure_slot"
             " AND failed_at >= moment"
-            f" AND failed_at <= moment + INTERVAL {micros(self.tolerance)} MICROSECONDS"
+            f" AND failed_at <= moment + INTERVAL {interval(self.tolerance)}"
         )
         delay = F.unix_micros("failed_at") - F.unix_micros("moment")
         linked = errors.join(failures, follows, "left").withColumn("delay_us", delay)

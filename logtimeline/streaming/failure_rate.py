@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtimeline.functions.clock import MINUTE, floor_time, micros
+from logtimeline.functions.clock import MINUTE, floor_time, interval
 from logtimeline.operators.traffic import parsed_traffic, traffic_counts
 from logtimeline.sources.tables import Batch, KeyedTable
 from logtimeline.streaming.job import StreamJob
@@ -49,10 +49,8 @@ class FailureRateJob(StreamJob):
     def write(self, rows: DataFrame, batch: Batch) -> bool:
         # Counting per step first means that counts, not messages, are copied to each window.
         steps = rows.groupBy("site", "step").agg(*traffic_counts())
-        length, slide = (f"{micros(span)} microseconds" for span in (self.length, self.slide))
-        windows = steps.groupBy("site", F.window("step", length, slide)).agg(
-            *(F.sum(name).alias(name) for name in _COUNTS)
-        )
+        window = F.window("step", interval(self.length), interval(self.slide))
+        windows = steps.groupBy("site", window).agg(*(F.sum(name).alias(name) for name in _COUNTS))
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         return self.windows.upsert(windows.withColumns(bounds), batch)
 

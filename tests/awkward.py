@@ -67,15 +67,15 @@ def write_awkward_archive(folder: Path, seed: int = 1) -> str:
         request_records=_request_records(random),
         response_records=_response_records(random),
         level_rules=[
-            ("routine", 2, ["INFO", None, "INFO", "DEBUG"], r"^\[|\]$"),
+            ("repeated", 2, ["INFO", None, "INFO", "DEBUG"], r"^\[|\]$"),
             ("pattern", 2, ["ERR.R|WARN$", "(?i)critical"], "[^A-Za-z]"),
             ("only_nulls", 2, [None], None),
             ("empty_entry", 2, [""], ".*"),
             ("negative", -1, ["INFO"], ""),
-            ("by_page", 3, ["café/menü"], ":$"),
+            ("accented", 3, ["café/menü"], ":$"),
             ("bad_entry", 2, ["INFO", "("], None),
             ("bad_clean_up", 2, [], "["),
-            ("unset", None, None, None),
+            ("all_null", None, None, None),
         ],
     )
 
@@ -139,15 +139,15 @@ def _messages(random: Random) -> list[tuple]:
 def _log_tables(random: Random) -> dict[str, list[tuple]]:
     pick, dirs, files, lines, marks = random.choice, [], [], [], []
     times = [micros(spot) + fraction for spot in HOT_SPOTS for fraction in (0, 123_457)]
-    for dir_id in range(-1, 24):
+    for dir_id in range(-25, 0):
         series = pick(["requests", "responses", "responses", "jobs"])
-        if dir_id:
+        if dir_id != -7:
             topic = pick(PREFIXES) + series
             dirs.append((dir_id, "host.test", "/logs", topic, pick(ZONES), pick([None, "de", "pt", "x"])))
         if dir_id % 3:
             marks.append((dir_id, pick(times[:8]) / SECOND))
         for name in random.sample(FILE_NAMES, pick([0, 2, 5, 9])):
-            file_id, line_no = len(files), 0
+            file_id, line_no = -len(files) - 1, 0
             files.append((file_id, dir_id, name, random.random() < 0.9, _at(pick(times))))
             for _ in range(pick([0, 1, 12, 25])):
                 line_no += pick([1] * 9 + [2])

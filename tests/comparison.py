@@ -30,11 +30,13 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
-def assert_matches_sql(result: DataFrame, archive: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, archive: str, statement: str) -> int:
+    """Compare names, types and rows, and return the number of rows."""
     actual, expected = _plain(result.toArrow()), _plain(run_sql(archive, statement))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
+    return len(actual)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
