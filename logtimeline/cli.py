@@ -9,16 +9,18 @@ from os.path import abspath
 from pyspark.sql import DataFrame, SparkSession
 
 from logtimeline.functions.levels import DEFAULT_RULE, LevelRule
-from logtimeline.operators.filters import LEVEL_MODES
+from logtimeline.operators.filters import LEVEL_MODES, RETENTION_DAYS
 from logtimeline.operators.log_files import FILES_PER_RUN
 from logtimeline.operators.messages import decode_messages, rename_topics
 from logtimeline.plans.ingest import ingest_logs
 from logtimeline.plans.inspection import preview_topics
+from logtimeline.plans.maintenance import enforce_retention
 from logtimeline.plans.timeline import DEFAULT_PRESET, PRESETS, request_response_timeline
 from logtimeline.queries.catalog import all_queries
 from logtimeline.session import build_session
 from logtimeline.sources.kafka import TIME_SOURCES
 from logtimeline.sources.log_folders import open_log_folders, route_table
+from logtimeline.sources.topic_store import TopicStore
 from logtimeline.sources.topics import read_topic, read_topic_stream
 from logtimeline.streaming.alerts import FailureAlertsJob
 from logtimeline.streaming.clients import LastSeenJob
@@ -91,6 +93,17 @@ def _dump(spark: SparkSession, options: Namespace) -> DataFrame:
     return decode_messages(_messages(spark, options))
 
 
+def _maintain(spark: SparkSession, options: Namespace) -> DataFrame:
+    store = TopicStore(spark, options.store)
+    if not store.version():
+        raise FileNotFoundError(f"No topic store at {options.store}")
+    store.compact()
+    report = enforce_retention(store, options.as_of, options.days)
+    for folder in store.obsolete_folders():
+        print(f"obsolete: {options.store}/{folder}")
+    return report
+
+
 def _job(spark: SparkSession, options: Namespace, **counting) -> StreamJob:
     kind = JOBS[options.job]
     return kind(spark, options.folder, **(counting if issubclass(kind, CountsJob) else {}))
@@ -158,12 +171,17 @@ def _parser() -> ArgumentParser:
     inspect.add_argument("--count", type=int, default=3, help="messages per topic")
     command("dump", _dump, "read whole topics as log events", topics)
 
+    maintain = command("maintain", _maintain, "compact a topic store and expire its old messages")
+    maintain.add_argument("store")
+    maintain.add_argument("--days", type=int, default=RETENTION_DAYS)
+    maintain.add_argument("--as-of", type=datetime.fromisoformat, default=now)
+
     stream = command("stream", _stream, "run a streaming job", counting)
     show = command("show", _show, "read what a streaming job has produced")
     for added in (stream, show):
         added.add_argument("job", choices=JOBS)
         added.add_argument("folder", help="where the job keeps its progress and tables")
-    stream.add_argument("--every", type=_seconds, help="keep running, a batch every so many seconds")
+    stream.add_argument("--every", type=_seconds, help="keep running, with these seconds per batch")
     stream.add_argument("--lateness", type=_seconds, help="close minutes after so many seconds")
     stream.add_argument("--as-of", type=datetime.fromisoformat, help="a fixed clock for counting")
 

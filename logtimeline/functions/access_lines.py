@@ -55,9 +55,13 @@ def access_fields(line: Column) -> dict[str, Column]:
     }
 
 
-def access_time(line: Column, language: Column | None = None) -> Column:
-    """The instant of an access line by its own offset, or null if it spells no real time."""
-    written = F.substr(after(F.substring_index(line, _END_OF_TIME, 1), " ", 3), F.lit(2))
+def written_access_time(line: Column) -> Column:
+    """What stands between the brackets of a line that passed `is_access_line`."""
+    return F.substr(after(F.substring_index(line, _END_OF_TIME, 1), " ", 3), F.lit(2))
+
+
+def access_time(written: Column, language: Column | None = None) -> Column:
+    """The instant of a `written_access_time` by its own offset, or null if it is no real time."""
     clock = after(F.substring_index(written, " ", 1), ":")
     local_time = F.concat(numeric_date(written, language), F.lit(" "), clock)
     moment = to_utc(local_time, F.substring_index(written, " ", -1))

@@ -6,7 +6,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logtimeline.functions.clock import to_utc, utc_clock, utc_day
+from logtimeline.functions.clock import utc_clock, utc_day
 from logtimeline.functions.levels import classify_outcome
 from logtimeline.functions.text import after, strip, wholly_matches, word
 from logtimeline.functions.uris import split_uri, uri_path
@@ -34,16 +34,17 @@ def app_fields(line: Column) -> dict[str, Column]:
     }
 
 
-def app_time(line: Column, zone: Column) -> Column:
-    """The instant, in whole seconds, of an application line written in `zone`; null if unreal."""
+def written_app_time(line: Column) -> Column:
+    """The local time of a line that passed `is_app_line`, without any fraction of a second."""
     written = F.substring_index(line, " ", 2)
-    return to_utc(F.substring_index(F.substring_index(written, ".", 1), ",", 1), zone)
+    return F.substring_index(F.substring_index(written, ".", 1), ",", 1)
 
 
 def split_detail(detail: Column) -> dict[str, Column]:
     """Cut a detail into `message` and `param`, one token after its last ` for `."""
-    message = F.regexp_extract(detail, r"(?sU)^(?:.* for \s*\S*|.*)", 0)
-    return {"message": message, "param": strip(F.substr(detail, F.length(message) + 1))}
+    target = F.when(detail.contains(" for "), F.substring_index(detail, " for ", -1)).otherwise("")
+    rest = F.regexp_extract(target, r"(?sU)^\s*+\S*+(.*)", 1)
+    return {"message": F.left(detail, F.length(detail) - F.length(rest)), "param": strip(rest)}
 
 
 def detail_signature(detail: Column) -> Column:

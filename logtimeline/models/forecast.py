@@ -9,9 +9,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtimeline.functions.clock import HOUR, WEEK, floor_time, hour_of_week, instant, micros
+from logtimeline.functions.clock import HOUR, WEEK, floor_time, hour_of_week, micros
 from logtimeline.functions.messages import SERIES, arrived_before, in_series
-from logtimeline.operators.series import all_buckets
 from logtimeline.workspace import materialize
 
 # A topic with this many messages trusts its own rhythm as much as the common one.
@@ -49,15 +48,12 @@ def learn_rhythm(messages: DataFrame, until: datetime, weeks: int = 4) -> DataFr
 
 def forecast(model: DataFrame, start: datetime, hours: int = 168) -> DataFrame:
     """The `forecast` for each of the model's topics and each `hour_start` from `start` on."""
-    extents = model.groupBy("topic").agg(
-        instant(start).alias("first_bucket"),
-        instant(start + (hours - 1) * HOUR).alias("last_bucket"),
-    )
+    first, last = micros(start), micros(start + (hours - 1) * HOUR)
+    stamps = F.sequence(F.lit(first), F.lit(last), F.lit(micros(HOUR)))
     return (
-        all_buckets(extents, HOUR, ["topic"], at="hour_start")
-        .withColumn("hour_of_week", hour_of_week(F.unix_micros("hour_start")))
-        .join(model, ["topic", "hour_of_week"])
-        .select("topic", "hour_start", F.col("expected").alias("forecast"))
+        model.withColumn("stamp_us", F.explode(stamps))
+        .where(hour_of_week(F.col("stamp_us")) == F.col("hour_of_week"))
+        .selectExpr("topic", "timestamp_micros(stamp_us) AS hour_start", "expected AS forecast")
     )
 
 

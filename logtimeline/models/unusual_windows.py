@@ -36,7 +36,7 @@ def hourly_mix(traffic: DataFrame) -> DataFrame:
         F.count_if(F.col("status_code").between(400, 499)).alias("refusals"),
         F.count_if(F.col("log_level") == "WARNING").alias("warnings"),
     )
-    return materialize(fill_gaps(materialize(counts), HOUR, ["site"], at="window_start"))
+    return materialize(fill_gaps(counts, HOUR, ["site"], at="window_start"))
 
 
 def learn_normal_mix(hours: DataFrame) -> DataFrame:

@@ -16,15 +16,16 @@ from logtimeline.functions.access_lines import (
     access_line,
     access_time,
     is_access_line,
+    written_access_time,
 )
 from logtimeline.functions.app_lines import (
     app_fields,
     app_line,
-    app_time,
     is_app_line,
     split_detail,
+    written_app_time,
 )
-from logtimeline.functions.clock import shift, utc_day
+from logtimeline.functions.clock import shift, to_utc, utc_day
 from logtimeline.functions.levels import classify_outcome
 from logtimeline.functions.text import once, strip
 
@@ -40,16 +41,16 @@ class Converted(NamedTuple):
 
 def parse_access_lines(lines: DataFrame) -> Converted:
     """Requests from Common and Combined lines, with month names in the row's `month_lang`."""
-    line = F.col("line")
-    timed, rejects = _parse(lines, is_access_line(line), access_time(line, F.col("month_lang")))
+    line, time = F.col("line"), access_time(F.col("written"), F.col("month_lang"))
+    timed, rejects = _parse(lines, F.when(is_access_line(line), written_access_time(line)), time)
     fields = (value.alias(name) for name, value in access_fields(line).items())
     return Converted(timed.select(*_LINE, "logged_at", *fields), rejects)
 
 
 def parse_app_lines(lines: DataFrame) -> Converted:
     """Responses from application lines, whose times are local to the row's `host_zone`."""
-    line = F.col("line")
-    timed, rejects = _parse(lines, is_app_line(line), app_time(line, F.col("host_zone")))
+    line, time = F.col("line"), to_utc(F.col("written"), F.col("host_zone"))
+    timed, rejects = _parse(lines, F.when(is_app_line(line), written_app_time(line)), time)
     responses = (
         timed.withColumns(app_fields(line))
         .withColumns(split_detail(F.col("detail")))
@@ -75,10 +76,14 @@ def format_app_lines(records: DataFrame) -> Converted:
     return _format(records, fault, utc_day(F.col("logged_at")), app_line())
 
 
-def _parse(lines: DataFrame, well_formed: Column, time: Column) -> Converted:
-    stripped = lines.withColumn("line", once(strip(F.col("line_text"))))
-    timed = stripped.withColumn("logged_at", once(F.when(well_formed, time)))
-    reason = F.when(well_formed, "bad_time").otherwise("malformed").alias("reason")
+def _parse(lines: DataFrame, written: Column, time: Column) -> Converted:
+    """Add the stripped `line`, its `written` time, null if malformed, and that as `logged_at`."""
+    timed = (
+        lines.withColumn("line", once(strip(F.col("line_text"))))
+        .withColumn("written", once(written))
+        .withColumn("logged_at", once(time))
+    )
+    reason = F.when(F.col("written").isNull(), "malformed").otherwise("bad_time").alias("reason")
     untimed = F.col("logged_at").isNull()
     rejects = timed.where(untimed).select(*_LINE, "line_text", reason)
     return Converted(timed.where(~untimed), rejects)

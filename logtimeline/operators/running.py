@@ -47,7 +47,9 @@ def with_preceding(
     earlier_rows = _preceding([*keys, *block], [position])
     running = {name: F.col(name) + _or_zero(totals[name].over(earlier_rows)) for name in sums}
     running |= {name: F.greatest(name, totals[name].over(earlier_rows)) for name in maxima}
-    return rows.join(carried, [*keys, *block]).withColumns(running).drop("block")
+    # The window needs the rows shuffled by block anyway, so the join shares that shuffle.
+    joined = rows.join(carried.hint("shuffle_hash"), [*keys, *block])
+    return joined.withColumns(running).drop("block")
 
 
 def _preceding(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

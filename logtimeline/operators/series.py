@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import MINUTE, floor_time, interval, micros, micros_column
 from logtimeline.functions.messages import SERIES
-from logtimeline.workspace import spread
 
-_BUCKETS_PER_TASK = 100_000
+_BUCKETS_PER_PIECE = 100_000
 
 
 def count_per_window(
@@ -39,7 +38,7 @@ def align_series(
 def rollup_series(
     timeline: DataFrame, grain: timedelta | Column, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add up the buckets whose label rounds down to the same step of a coarser grain.
+    """Add up the buckets whose labels lie in the same step of a coarser grain.
 
     As labels are window ends, the last minute of an hour counts towards the next hour.
     """
@@ -48,38 +47,38 @@ def rollup_series(
     return timeline.groupBy(*by, bucket).agg(*totals)
 
 
-def series_extent(timeline: DataFrame, by: Sequence[str] = (), at: str = "range_end") -> DataFrame:
+def series_extent(timeline: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `first_bucket` and `last_bucket` of each timeline."""
     return timeline.groupBy(*by).agg(
-        F.min(at).alias("first_bucket"), F.max(at).alias("last_bucket")
+        F.min("range_end").alias("first_bucket"), F.max("range_end").alias("last_bucket")
     )
 
 
-def all_buckets(
-    extents: DataFrame, grain: timedelta | Column, by: Sequence[str] = (), at: str = "range_end"
-) -> DataFrame:
-    """One row for each step from `first_bucket` to `last_bucket`.
-
-    One stray stamp can stretch a range over centuries, so the steps are made in spread pieces.
-    """
-    step = micros_column(grain).cast("bigint")
-    piece = step * _BUCKETS_PER_TASK
-    last = F.unix_micros("last_bucket")
-    starts = F.explode(F.sequence(F.unix_micros("first_bucket"), last, piece))
-    pieces = spread(extents.withColumn("start", starts), *by, "start")
-    steps = F.sequence("start", F.least(last, F.col("start") + piece - 1), step)
-    return pieces.select(*by, F.explode(steps).alias(at)).withColumn(at, F.timestamp_micros(at))
-
-
 def fill_gaps(
     timeline: DataFrame, grain: timedelta | Column, by: Sequence[str] = (), at: str = "range_end"
 ) -> DataFrame:
     """Add a row of zeros for each empty bucket between the first and last one, and none outside.
 
-    The timeline is read twice, so materialize one that is costly to compute.
+    Rows of the same bucket are added up. The timeline is read once, with no join: a subtotal row
+    learns its extent and unfolds into the zeros, in pieces, since one stray stamp can stretch
+    the extent over centuries.
     """
-    buckets = all_buckets(series_extent(timeline, by, at), grain, by, at)
-    return buckets.join(timeline, [*by, at], "left").fillna(0, _measures(timeline, [*by, at]))
+    measures = _measures(timeline, [*by, at])
+    is_bucket = F.grouping(at) == 0
+    spans = timeline.groupingSets([[*by, at], [*by]], *by, at).agg(
+        *(F.when(is_bucket, F.sum(name)).otherwise(0).alias(name) for name in measures),
+        F.unix_micros(F.min(at)).alias("first_us"),
+        F.unix_micros(F.max(at)).alias("last_us"),
+    )
+    step = micros_column(grain).cast("bigint")
+    piece = step * _BUCKETS_PER_PIECE
+    piece_end = F.least("last_us", F.col("piece_us") + piece - 1)
+    return (
+        spans.withColumn("piece_us", F.explode(F.sequence("first_us", "last_us", piece)))
+        .withColumn("bucket_us", F.explode(F.sequence("piece_us", piece_end, step)))
+        .groupBy(*by, F.timestamp_micros("bucket_us").alias(at))
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
 
 
 def clip_lookback(timeline: DataFrame, as_of: datetime, lookback: timedelta | Column) -> DataFrame:

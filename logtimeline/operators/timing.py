@@ -1,7 +1,5 @@
 """Giving log lines their event time, each by its own layout or all by their directory's."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +19,20 @@ def with_layout(lines: DataFrame, name: str = "layout") -> DataFrame:
     return _layouts(_with_tokens(lines, F.col("line_text")), name)
 
 
-def detect_time_layout(
-    lines: DataFrame, key: str = "dir_id", order: Sequence[str] = ("replay_no", "line_no")
-) -> DataFrame:
-    """For each `key` that has a line with a layout, the `layout` of the first such line."""
-    dated = _with_tokens(lines, F.col("line_text")).where(has_layout(F.col("tokens")))
-    first = dated.groupBy(key).agg(F.min_by("tokens", F.struct(*order)).alias("tokens"))
+def detect_time_layout(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per directory, the `layout` of the first line that has one when its files are replayed.
+
+    Each file's lines are reduced to that line's tokens first, so no text is shuffled.
+    """
+    first = (
+        _with_tokens(lines, F.col("line_text"))
+        .where(has_layout(F.col("tokens")))
+        .groupBy("file_id")
+        .agg(F.min_by("tokens", "line_no").alias("tokens"))
+        .join(files, "file_id")
+        .groupBy("dir_id")
+        .agg(F.min_by("tokens", "replay_no").alias("tokens"))
+    )
     return _layouts(first, "layout")
 
 

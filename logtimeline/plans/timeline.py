@@ -30,7 +30,6 @@ from logtimeline.operators.series import (
     series_extent,
     to_long,
 )
-from logtimeline.workspace import materialize
 
 
 class Preset(NamedTuple):
@@ -71,18 +70,15 @@ def minute_counts(
     level_mode: str = "exclude",
     by: Sequence[str] = ("series",),
 ) -> DataFrame:
-    """Count the retained requests and responses per minute; the only step that sees messages."""
-    retained = retain_recent(messages.where(in_series(*SERIES)), as_of)
-    return count_per_window(label_messages(filter_levels(retained, rule, level_mode)), by=by)
+    """Count the retained requests and responses per minute. Every chart is made from these."""
+    return count_per_window(_counted_events(messages, as_of, rule, level_mode), by=by)
 
 
 def regular_timeline(
     counts: DataFrame, grain: timedelta | Column, by: Sequence[str] = ()
 ) -> DataFrame:
     """Roll up, align and zero-fill counts. Both series come from one read of them."""
-    keys = [*by, "series"]
-    coarse = rollup_series(counts.select(*keys, "range_end", "n"), grain, keys)
-    return fill_gaps(materialize(align_series(coarse, by=by)), grain, by)
+    return fill_gaps(rollup_series(align_series(counts, by=by), grain, by), grain, by)
 
 
 def chart(counts: DataFrame, as_of: datetime, preset: str = DEFAULT_PRESET) -> DataFrame:
@@ -117,6 +113,30 @@ def chart_extents(counts: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def chart_revisions(
+    messages: DataFrame,
+    as_of: datetime,
+    rule: LevelRule | None = DEFAULT_RULE,
+    refresh: timedelta = MINUTE,
+) -> DataFrame:
+    """How far late arrivals raised each hourly point after a viewer first saw its hour complete.
+
+    `first_shown` counts what had arrived one refresh after the hour's last minute, and `n` all.
+    `settled_after_s` is the time from then to the last arrival, 0 if there was none.
+    """
+    bucket = floor_time(shift(F.col("moment"), MINUTE), HOUR)
+    overdue_us = F.unix_micros("arrived_at") - F.unix_micros(shift(bucket, HOUR - MINUTE + refresh))
+    return (
+        _counted_events(messages, as_of, rule, "exclude")
+        .groupBy("series", bucket.alias("range_end"))
+        .agg(
+            F.count_if(overdue_us <= 0).alias("first_shown"),
+            F.count("*").alias("n"),
+            F.ceil(F.greatest(F.max(overdue_us), F.lit(0)) / 1e6).alias("settled_after_s"),
+        )
+    )
+
+
 def local_day_chart(counts: DataFrame, as_of: datetime, zone: str) -> DataFrame:
     """The 30-day chart cut at the midnights of `zone`, with each day's start and length."""
     wall_clock = counts.withColumn("range_end", F.from_utc_timestamp("range_end", zone))
@@ -132,6 +152,13 @@ def local_day_chart(counts: DataFrame, as_of: datetime, zone: str) -> DataFrame:
     return days.where(F.col("day_start") >= instant(as_of - PRESETS["1m"].lookback))
 
 
+def _counted_events(
+    messages: DataFrame, as_of: datetime, rule: LevelRule | None, level_mode: str
+) -> DataFrame:
+    retained = retain_recent(messages.where(in_series(*SERIES)), as_of)
+    return label_messages(filter_levels(retained, rule, level_mode))
+
+
 def _for_each_preset(rows: DataFrame) -> DataFrame:
     return rows.withColumn("preset", F.explode(F.lit(list(PRESETS))))
 

@@ -14,7 +14,7 @@ from logtimeline.operators.messages import encode_messages
 from logtimeline.operators.timing import detect_time_layout
 from logtimeline.plans.ingest import Ingest, new_lines, timed_replay
 from logtimeline.queries.settings import ARCHIVE_TIME
-from logtimeline.reports.file_audits import ingest_plan
+from logtimeline.reports.file_audits import ingest_losses, ingest_plan
 from logtimeline.sources.archive import read_logs, read_table
 from logtimeline.workspace import materialize, scratch_path
 
@@ -53,6 +53,11 @@ def plan_log_files(spark: SparkSession, archive: str) -> DataFrame:
     return ingest_plan(read_logs(spark, archive), _marks(spark, archive))
 
 
+def foresee_ingest_losses(spark: SparkSession, archive: str) -> DataFrame:
+    """How many new lines of each directory the next ingest would miss, or lose behind its mark."""
+    return ingest_losses(read_logs(spark, archive), _marks(spark, archive))
+
+
 def latest_log_files(spark: SparkSession, archive: str) -> DataFrame:
     """Each directory's first three log files by name, whatever its mark."""
     files = log_files.newest_log_files(log_files.all_log_files(read_logs(spark, archive)))
@@ -63,12 +68,15 @@ def replayed_lines(spark: SparkSession, archive: str) -> DataFrame:
     """The lines that the next ingest reads, with the keys that put them in replay order."""
     source = read_logs(spark, archive)
     files = log_files.files_to_ingest(source, _marks(spark, archive))
-    return log_files.routed_lines(source, files).select("dir_id", "replay_no", "line_no", "line_text")
+    lines = log_files.routed_lines(source, files)
+    return lines.select("dir_id", "replay_no", "line_no", "line_text")
 
 
 def directory_layouts(spark: SparkSession, archive: str) -> DataFrame:
     """The time layout that the next ingest finds for each directory."""
-    layouts = detect_time_layout(replayed_lines(spark, archive))
+    source = read_logs(spark, archive)
+    files = log_files.files_to_ingest(source, _marks(spark, archive))
+    layouts = detect_time_layout(source.read_lines(files), files)
     return layouts.withColumn("layout", layout_text(F.col("layout")))
 
 

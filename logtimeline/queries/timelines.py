@@ -10,6 +10,7 @@ from logtimeline.operators.filters import retain_recent
 from logtimeline.operators.messages import label_messages
 from logtimeline.plans.timeline import (
     chart_extents,
+    chart_revisions,
     local_day_chart,
     minute_counts,
     regular_timeline,
@@ -17,7 +18,6 @@ from logtimeline.plans.timeline import (
 )
 from logtimeline.queries.settings import ARCHIVE_TIME
 from logtimeline.sources.archive import read_messages
-from logtimeline.workspace import materialize
 
 
 def timeline_last_hour(
@@ -75,6 +75,13 @@ def local_day_timeline(
     return local_day_chart(minute_counts(read_messages(spark, archive), as_of), as_of, zone)
 
 
+def timeline_revisions(
+    spark: SparkSession, archive: str, as_of: datetime = ARCHIVE_TIME
+) -> DataFrame:
+    """How much each hourly point of the chart rose after it was first shown, and for how long."""
+    return chart_revisions(read_messages(spark, archive), as_of)
+
+
 def messages_per_minute(spark: SparkSession, archive: str) -> DataFrame:
     """Each topic's retained messages per minute, at every level."""
     retained = retain_recent(read_messages(spark, archive), ARCHIVE_TIME)
@@ -93,7 +100,7 @@ def hourly_totals(spark: SparkSession, archive: str) -> DataFrame:
 
 def gapless_minutes(spark: SparkSession, archive: str) -> DataFrame:
     """Every minute from the first to the last counted one."""
-    return series.fill_gaps(materialize(aligned_minutes(spark, archive)), MINUTE)
+    return series.fill_gaps(aligned_minutes(spark, archive), MINUTE)
 
 
 def minutes_of_last_day(spark: SparkSession, archive: str) -> DataFrame:

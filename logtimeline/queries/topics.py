@@ -82,7 +82,8 @@ def repair_message_times(spark: SparkSession, archive: str) -> DataFrame:
 
 def validate_topic_messages(spark: SparkSession, archive: str) -> DataFrame:
     """Quarantine the faulty messages, and count the verdicts per topic and day."""
-    return maintenance.validate_messages(read_messages(spark, archive), scratch_path(spark, "audit"))
+    folder = scratch_path(spark, "validation")
+    return maintenance.validate_messages(read_messages(spark, archive), folder)
 
 
 def merge_late_counts(

@@ -20,11 +20,11 @@ def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     group holds, and each group takes the stretches from its own position on.
     """
     positions = materialize(committed_positions(commits))
-    cuts = materialize(positions.groupBy(_PARTITION).agg(F.collect_set("next_offset").alias("cuts")))
+    cuts = positions.groupBy(_PARTITION).agg(F.collect_set("next_offset").alias("cuts"))
     cuts_passed = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
     stretches = (
         messages.withColumn("bytes", payload_bytes())
-        .join(cuts, _PARTITION, "left")
+        .join(materialize(cuts), _PARTITION, "left")
         .groupBy(*_PARTITION, cuts_passed.alias("stretch"))
         .agg(
             F.min("msg_offset").alias("first"),

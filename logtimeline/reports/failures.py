@@ -83,7 +83,7 @@ def availability(requests: DataFrame) -> DataFrame:
     for name, length in AVAILABILITY_HOURS.items():
         span = Window.partitionBy("site").orderBy("hour_start").rowsBetween(1 - length, 0)
         shares[name] = F.try_divide(F.sum(served).over(span), F.sum("requests").over(span))
-    return fill_gaps(materialize(hours), HOUR, ["site"], at="hour_start").withColumns(shares)
+    return fill_gaps(hours, HOUR, ["site"], at="hour_start").withColumns(shares)
 
 
 def refusal_bursts(requests: DataFrame, span: timedelta = MINUTE, min_size: int = 10) -> DataFrame:

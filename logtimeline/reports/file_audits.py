@@ -16,7 +16,12 @@ from logtimeline.operators.log_files import (
 )
 from logtimeline.operators.marks import changed_since_mark, newer_than_mark, with_marks
 from logtimeline.operators.running import with_preceding
-from logtimeline.operators.timing import parse_own_time, with_layout
+from logtimeline.operators.timing import (
+    detect_time_layout,
+    parse_event_time,
+    parse_own_time,
+    with_layout,
+)
 from logtimeline.sources.log_source import LogSource
 from logtimeline.workspace import materialize
 
@@ -42,6 +47,41 @@ def ingest_plan(source: LogSource, marks: DataFrame, k: int | None = FILES_PER_R
     )
 
 
+def ingest_losses(source: LogSource, marks: DataFrame, k: int | None = FILES_PER_RUN) -> DataFrame:
+    """Per directory, what the next ingest will do with the lines whose own time is after the mark.
+
+    It misses those `in_unread_files`, and those that are `misread` under the directory's layout.
+    A missed line is `lost` for good if the run moves the mark past it.
+    """
+    chosen = materialize(files_to_ingest(source, marks, k))
+    layouts = detect_time_layout(source.read_lines(chosen), chosen)
+    readings = chosen.join(layouts, "dir_id", "left").select("file_id", "replay_no", "layout")
+    files = with_marks(all_log_files(source), marks).join(readings, "file_id", "left")
+
+    new_time = F.when(newer_than_mark(), F.col("logged_at"))
+    own = parse_own_time(routed_lines(source, files)).withColumn("written_at", new_time)
+    written, published = F.col("written_at"), F.col("published_at")
+    fates = materialize(
+        parse_event_time(own.drop("logged_at"))
+        .select("dir_id", "topic", "replay_no", written, new_time.alias("published_at"))
+        .where(F.coalesce(written, published).isNotNull())
+    )
+    new_marks = materialize(fates.groupBy("dir_id").agg(F.max(published).alias("new_mark")))
+    missed, unread = published.isNull(), F.col("replay_no").isNull()
+    return (
+        fates.where(written.isNotNull())
+        .join(new_marks, "dir_id")
+        .groupBy("dir_id", "topic")
+        .agg(
+            F.count("*").alias("new_lines"),
+            F.count(published).alias("published"),
+            F.count_if(unread).alias("in_unread_files"),
+            F.count_if(missed & ~unread).alias("misread"),
+            F.count_if(missed & (written <= F.col("new_mark"))).alias("lost"),
+        )
+    )
+
+
 def file_layouts(source: LogSource) -> DataFrame:
     """Each log file's first time layout, and how many of its lines have it, another, or none."""
     files = all_log_files(source)

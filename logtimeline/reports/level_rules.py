@@ -13,7 +13,7 @@ from logtimeline.functions.messages import RESPONSES, in_series
 # and a table of more than this many is taken for a mistake.
 MAX_RULES = 1_000
 
-_OUTCOMES = "array<struct<rule_name string, spared boolean, accepted boolean>>"
+_OUTCOME = "struct<rule_name string, spared boolean, accepted boolean>"
 
 
 def read_rules(rules: DataFrame) -> dict[str, LevelRule]:
@@ -35,9 +35,9 @@ def rule_outcomes(messages: DataFrame, rules: Mapping[str, LevelRule]) -> DataFr
     payload, spared, accepted = F.col("payload"), F.col("spared"), F.col("accepted")
     verdicts, outcomes = {}, []
     for number, (name, rule) in enumerate(rules.items()):
-        verdicts[f"spared_{number}"] = rule.spares(payload)
-        verdicts[f"accepted_{number}"] = rule.accepts(payload)
-        outcomes.append(F.struct(F.lit(name), f"spared_{number}", f"accepted_{number}"))
+        columns = (f"spared_{number}", f"accepted_{number}")
+        verdicts |= zip(columns, (rule.spares(payload), rule.accepts(payload)))
+        outcomes.append(F.struct(F.lit(name), *columns).cast(_OUTCOME))
 
     def kept(test: Column) -> Column:
         return F.sum(F.when(test, F.col("count")).otherwise(0))
@@ -48,7 +48,7 @@ def rule_outcomes(messages: DataFrame, rules: Mapping[str, LevelRule]) -> DataFr
         .withColumns(verdicts)
         .groupBy("topic", *verdicts)
         .count()
-        .select("topic", "count", F.inline(F.array(*outcomes).cast(_OUTCOMES)))
+        .select("topic", "count", F.inline(F.array(*outcomes).cast(f"array<{_OUTCOME}>")))
         .groupBy("rule_name", "topic")
         .agg(
             F.sum("count").alias("messages"),

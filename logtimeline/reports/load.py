@@ -17,7 +17,7 @@ from logtimeline.functions.clock import (
     micros,
     utc_day,
 )
-from logtimeline.operators.series import all_buckets
+from logtimeline.operators.series import fill_gaps
 from logtimeline.operators.traffic import total_bytes
 from logtimeline.workspace import materialize
 
@@ -31,19 +31,19 @@ def hourly_anomalies(
     """
     needed = F.col("stamp_us").between(micros(first_hour - WEEK), micros(last_hour + HOUR) - 1)
     hour = F.when(needed, floor_time(F.timestamp_micros("stamp_us"), HOUR)).alias("hour_start")
-    counts = materialize(messages.groupBy("topic", hour).agg(F.count("*").alias("n")))
-    extents = counts.groupBy("topic").agg(
-        instant(first_hour - WEEK).alias("first_bucket"), instant(last_hour).alias("last_bucket")
-    )
-    hours = all_buckets(extents, HOUR, ["topic"], at="hour_start")
+    counts = messages.groupBy("topic", hour).agg(F.count("*").alias("n"))
+    # Zeros at both ends give every topic the whole range, even one without a message in it.
+    ends = (F.struct(instant(end), F.lit(0)) for end in (first_hour - WEEK, last_hour))
+    kind = "struct<hour_start timestamp, n bigint>"
+    points = F.array(F.struct("hour_start", "n"), *(end.cast(kind) for end in ends))
+    hours = counts.select("topic", F.inline(points)).dropna()
 
     in_order = Window.partitionBy("topic").orderBy("hour_start")
     baseline, score = F.col("baseline"), F.col("score")
     deviations = F.array(*(F.abs(F.col("week")[day] - baseline) for day in range(7)))
     verdict = F.when(score > threshold, "spike").when(score < -threshold, "drop")
     return (
-        hours.join(counts, ["topic", "hour_start"], "left")
-        .fillna({"n": 0})
+        fill_gaps(hours, HOUR, ["topic"], at="hour_start")
         .withColumn("week", F.array(*(F.lag("n", 24 * day).over(in_order) for day in range(1, 8))))
         .where(F.col("hour_start") >= instant(first_hour))
         .withColumn("baseline", F.sort_array("week")[3])

@@ -22,12 +22,14 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
-    def names(self, prefix: str = "") -> list[str]:
-        """The names of the entries that start with `prefix`; none if the folder is missing."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return sorted(name for name in names if name.startswith(prefix))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob; none if the folder is missing."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others from the JVM."""
+        entries = self._matches(pattern)
+        return entries[-1].getPath().getName() if entries else None
 
     def move_to(self, target: "Folder") -> None:
         if not self._files.rename(self._location, target._location):
@@ -54,6 +56,9 @@ class Folder:
         finally:
             stream.close()
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus((self / pattern)._location) or []
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -61,8 +61,8 @@ class Table:
 
     def version(self) -> int:
         """The number of writes so far."""
-        names = self.folder.names(f"{VERSION}=")
-        return max((int(name.partition("=")[2]) for name in names), default=0)
+        latest = self.folder.last_name(f"{VERSION}=*")
+        return int(latest.partition("=")[2]) if latest else 0
 
     def last_batch(self, writer: str) -> int | None:
         """The number of the last batch taken from a writer."""
@@ -81,7 +81,12 @@ class Table:
         """The rows of a writer's last batch, without a scan of the rest."""
         state = self._state()
         version = state.last_batches[writer]["version"]
-        return self._scan(state, [f"{VERSION}={version}"]).drop(VERSION)
+        return self._scan(state, [_version_folder(version)]).drop(VERSION)
+
+    def partitions(self) -> list[tuple[str, str]]:
+        """Each write's folders of the first partition column, with their values as text."""
+        folders = (part for folder in self._state().folders for part in self._partitions(folder))
+        return [(folder, folder.rpartition("=")[2]) for folder in folders]
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Add rows. Columns that are new to the table are null in its earlier rows."""
@@ -95,12 +100,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame, replaced: Callable[[str], bool]) -> None:
         """Add `rows`, and drop the partitions whose value, as text, `replaced` selects."""
         state = self._state()
-        kept = [
-            partition
-            for folder in state.folders
-            for partition in self._partitions(folder)
-            if not replaced(partition.rpartition("=")[2])
-        ]
+        kept = [folder for folder, value in self.partitions() if not replaced(value)]
         self._commit(state, rows, None, kept)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> bool:
@@ -125,7 +125,7 @@ class Table:
         live = set(self._state().folders)
         partly_live = {folder.partition("/")[0] for folder in live}
         obsolete = []
-        for name in self.folder.names(f"{VERSION}="):
+        for name in self.folder.names(f"{VERSION}=*"):
             if name not in partly_live:
                 obsolete.append(name)
             elif name not in live:
@@ -142,12 +142,12 @@ class Table:
         version = self.version()
         if not version:
             return _State()
-        return _State(**(self.folder / f"{VERSION}={version}").read_json(_STATE_FILE))
+        return _State(**(self.folder / _version_folder(version)).read_json(_STATE_FILE))
 
     def _partitions(self, folder: str) -> list[str]:
         if "/" in folder:
             return [folder]
-        names = (self.folder / folder).names(f"{self.partition_by[0]}=")
+        names = (self.folder / folder).names(f"{self.partition_by[0]}=*")
         return [f"{folder}/{name}" for name in names]
 
     def _scan(self, state: _State, folders: Sequence[str]) -> DataFrame:
@@ -169,7 +169,7 @@ class Table:
             return False
         rows = self._arrange(rows)
         version = state.version + 1
-        name = f"{VERSION}={version}"
+        name = _version_folder(version)
         schema = _widen(StructType.fromJson(state.schema), rows.schema) if kept else rows.schema
         batches = dict(state.last_batches)
         if batch:
@@ -228,6 +228,10 @@ class KeyedTable(Table):
         return self.append(rows.select(self.schema.names), batch)
 
 
+def _version_folder(version: int) -> str:
+    return f"{VERSION}={version:010}"
+
+
 def _latest(name: str) -> Column:
     return F.max_by(name, VERSION)
 

@@ -1,5 +1,7 @@
 """Topics kept as Parquet, for running without a broker and for keeping history cheaply."""
 
+from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +40,8 @@ class TopicStore(Table):
     def stream(self, checkpoint: str | None = None, batch_bytes: int | None = None) -> DataFrame:
         """Stream the present messages and all later ones, each once.
 
-        Pass the consuming query's `checkpoint` if it may be restarted after an `expire`, so that
-        it can tell the messages which that rewrote from new ones.
+        Pass the consuming query's `checkpoint` if it may be restarted after an `expire` or a
+        `compact`, so that it can tell the messages which those rewrote from new ones.
         """
         self.folder.create()
         schema = f"{MESSAGE_SCHEMA}, rewritten boolean, {VERSION} bigint, stamp_day bigint"
@@ -72,12 +74,25 @@ class TopicStore(Table):
         survivors = self.read().where(
             (F.col("stamp_day") == last_day) & (F.col("stamp_us") > micros(cutoff))
         )
-        self.replace_partitions(
-            survivors.withColumn("rewritten", F.lit(True)), lambda day: int(day) <= last_day
-        )
+        self._rewrite(survivors, lambda day: int(day) <= last_day)
         self.vacuum()
         return True
 
+    def compact(self, max_parts: int = 16) -> bool:
+        """Rewrite the days that more than `max_parts` writes added to; return whether any were.
+
+        The replaced files stay in place for streams that have yet to read them.
+        """
+        parts = Counter(value for _, value in self.partitions())
+        days = {day for day, count in parts.items() if count > max_parts}
+        if days:
+            crowded = self.read().where(F.col("stamp_day").isin([int(day) for day in days]))
+            self._rewrite(crowded, lambda day: day in days)
+        return bool(days)
+
+    def _rewrite(self, messages: DataFrame, replaced: Callable[[str], bool]) -> None:
+        self.replace_partitions(messages.withColumn("rewritten", F.lit(True)), replaced)
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         headers = [name for name in rows.columns if name not in MESSAGE_COLUMNS]
         rows = super()._arrange(rows.withColumn("stamp_day", stamp_day()))

@@ -32,6 +32,7 @@ def alerts_from_windows(windows: DataFrame, known_until_us: int) -> DataFrame:
     raises = (failures >= RAISE_FAILURES) & (failures * 100 >= responses * RAISE_PERCENT)
     raised = F.bool_or(raises).over(Window.partitionBy("site", "run").orderBy(number))
     cleared_us = (F.max(number) + 2) * micros(WINDOW)
+    cleared_at = F.timestamp_micros(F.when(cleared_us <= known_until_us, cleared_us))
     return (
         number_runs(uneasy, ["site"], "window_no")
         .withColumn("raised", raised)
@@ -39,7 +40,7 @@ def alerts_from_windows(windows: DataFrame, known_until_us: int) -> DataFrame:
         .groupBy("site", "run")
         .agg(
             F.timestamp_micros((F.min(number) + 1) * micros(WINDOW)).alias("raised_at"),
-            F.timestamp_micros(F.when(cleared_us <= known_until_us, cleared_us)).alias("cleared_at"),
+            cleared_at.alias("cleared_at"),
             F.sum(failures).alias("failures"),
             F.max(failures).alias("peak"),
         )

@@ -79,8 +79,7 @@ class ErrorLinksJob(StreamJob):
 
     def result(self) -> DataFrame:
         """The stored rows, and as rows without a failure the errors that still wait for one."""
-        finished_batches = Folder(self.spark, f"{self.checkpoint}/commits").names()
-        if not any(name.isdigit() for name in finished_batches):
+        if not Folder(self.spark, f"{self.checkpoint}/commits").last_name("[0-9]*"):
             return self.links.read()
         state = self.spark.read.format("statestore").option("joinSide", "left")
         held = materialize(state.load(self.checkpoint).select("value.*").select(*_ERROR))

@@ -23,9 +23,9 @@ PAGES = ["", "search", "item", "basket", "checkout"] * 3 + ["Item", "café/menü
 LEVELS = ["INFO", "DEBUG", "WARNING", "ERROR", "ERROR", "CRITICAL", "info", "WARN"]
 REFERRERS = [
     *("-", "", "HTTP://Ötzi.TEST:80/x", "https://", "ftp://far.test/", "https://oak.example"),
-    *("https://far.test#a] ", *(f"https://oak.example/{page}?x" for page in set(PAGES))),
+    *("https://far.test#a] ", *(f"https://oak.example/{page}?x" for page in sorted(set(PAGES)))),
 ]
-ZONES = [None, "UTC", "Europe/Berlin", "America/New_York", "Asia/Kolkata", "Mars/Base", "", "+02:00"]
+ZONES = [None, "UTC", "Europe/Berlin", "America/New_York", "Asia/Kolkata", "Mars/Base", "", "+02"]
 FILE_NAMES = [
     *("a.log", "a.log.1", "a.log.2", "a.log.10", "a.log-20241101", ".a.log.swp", "A.LOG"),
     *("_catalog é.txt", "notes.txt", "😀log", "～log 3", "b:[log]*%20"),
@@ -34,14 +34,17 @@ DATES = [
     *("2024-10-27", "2024-11-03", "2024-11-04", "2024-03-31", "2024-02-30", "2024-13-01"),
     *("1969-12-31", "04/Nov/2024", "04/NOV/2024", "27/Okt/2024", "(03/Nov/2024)", "3024-01-01"),
 ]
-CLOCKS = ["2:30:00", "01:30:00", "23:59:30,5", "12:00:00.25", "9:05", "24:00:00", "10:00:60", "7", ""]
+CLOCKS = [
+    *("2:30:00", "01:30:00", "23:59:30,5", "12:00:00.25"),
+    *("9:05", "24:00:00", "10:00:60", "7", ""),
+]
 OFFSETS = ["+01:00", "+0100", "-4", "+5:30", "-00", "+18:00", "+18:01", "+01:60", "+100", "Z"]
 JUNK = ["", " ", "\t\xa0", "\tat shop.cart line 7", "# opened", "[] () 2024", "cut\rline", "\x1c"]
 
 # Activity gathers around the instants at which some job changes its behaviour.
 HOT_SPOTS = [
-    *(datetime(2024, 10, day, hour, tzinfo=UTC) for day, hour in [(7, 0), (25, 12), (27, 23), (28, 0)]),
-    *(datetime(2024, 11, day, hour, tzinfo=UTC) for day, hour in [(1, 16), (4, 0)]),
+    *(datetime(2024, 10, *time, tzinfo=UTC) for time in [(7, 0), (25, 12), (27, 23), (28, 0)]),
+    *(datetime(2024, 11, *time, tzinfo=UTC) for time in [(1, 16), (4, 0)]),
     *(ARCHIVE_TIME - timedelta(days=days) for days in (0, 1, 30)),
 ]
 
@@ -86,19 +89,19 @@ def _at(stamp: int) -> datetime:
 
 def _access_line(random: Random, time: str, page: str, status: str | None = None) -> str:
     pick = random.choice
-    address = "192.0.2.1" if status else pick(["192.0.2.1", "ann", f"192.0.2.{random.randrange(99)}"])
+    gateway = "192.0.2.1"
+    address = gateway if status else pick([gateway, "ann", f"192.0.2.{random.randrange(99)}"])
     user = pick(["-", "ann", "ann", "Ann", 'x]"', f"user{random.randrange(60)}"])
     status = status or pick(["200", "200", "200", "302", "401", "404", "500", "504", "099", "999"])
     request = f"{pick(['GET', 'GET', 'POST', 'HEAD'])} /{page}{pick(['', '?', '?a?b'])} HTTP/1.1"
-    tail = pick(["", f' "{pick(sorted(REFERRERS))}" "{pick(["-", "", "probe/1 (x)"])}"'])
+    tail = pick(["", f' "{pick(REFERRERS)}" "{pick(["-", "", "probe/1 (x)"])}"'])
     size = pick(["-", "0", "007", "999999999999", str(random.randrange(9999))])
     return f'{address} - {user} [{time}] "{request}" {status} {size}{tail}'
 
 
 def _app_line(random: Random, time: str, page: str) -> str:
-    detail = random.choice(
-        [f"Took {random.randrange(99)} ms for {page} 7", "INFO lost", "a for for \xa0b\tc d", " x for"]
-    )
+    usual = f"Took {random.randrange(99)} ms for {page} 7"
+    detail = random.choice([usual, "INFO lost", "a for for \xa0b\tc d", " x for"])
     return f"{time} [{random.choice(LEVELS)}] {page or 'index'}: {detail}"
 
 
@@ -142,8 +145,8 @@ def _log_tables(random: Random) -> dict[str, list[tuple]]:
     for dir_id in range(-25, 0):
         series = pick(["requests", "responses", "responses", "jobs"])
         if dir_id != -7:
-            topic = pick(PREFIXES) + series
-            dirs.append((dir_id, "host.test", "/logs", topic, pick(ZONES), pick([None, "de", "pt", "x"])))
+            topic, language = pick(PREFIXES) + series, pick([None, "de", "pt", "x"])
+            dirs.append((dir_id, "host.test", "/logs", topic, pick(ZONES), language))
         if dir_id % 3:
             marks.append((dir_id, pick(times[:8]) / SECOND))
         for name in random.sample(FILE_NAMES, pick([0, 2, 5, 9])):
@@ -164,8 +167,10 @@ def _file_line(random: Random, series: str) -> str:
         time = f"{day}/2024:{pick(CLOCKS[:2] * 4 + CLOCKS)} {pick(OFFSETS[:4] + OFFSETS)}"
         return _access_line(random, time, pick(PAGES))
     if series == "responses":
-        return _app_line(random, f"{pick(DATES[:4] + DATES[:7])} {pick(CLOCKS[:4] + CLOCKS)}", pick(PAGES))
-    return " ".join(random.sample([pick(DATES), pick(DATES), pick(CLOCKS), pick(OFFSETS), "job"], 4))
+        time = f"{pick(DATES[:4] + DATES[:7])} {pick(CLOCKS[:4] + CLOCKS)}"
+        return _app_line(random, time, pick(PAGES))
+    tokens = [pick(DATES), pick(DATES), pick(CLOCKS), pick(OFFSETS), "job"]
+    return " ".join(random.sample(tokens, 4))
 
 
 def _commits(random: Random, messages: list[tuple]) -> list[tuple]:
@@ -173,7 +178,8 @@ def _commits(random: Random, messages: list[tuple]) -> list[tuple]:
         (random.choice("abc"), topic, partition, offset, random.choice(HOT_SPOTS[:2]))
         for topic, partition, offset, *_ in random.sample(messages, 30)
     ]
-    return [*rows, *rows[:5], ("a", "gone", 0, 5, ARCHIVE_TIME), ("d", "requests", 99, 5, ARCHIVE_TIME)]
+    strays = [("a", "gone", 0, 5, ARCHIVE_TIME), ("d", "requests", 99, 5, ARCHIVE_TIME)]
+    return rows + rows[:5] + strays
 
 
 def _calls(random: Random) -> list[tuple]:
@@ -183,11 +189,15 @@ def _calls(random: Random) -> list[tuple]:
     def entry() -> tuple | None:
         caller, labels = pick([None, (pick(texts), None)]), pick([None, [], texts])
         attrs = (pick(texts), "INFO", pick([None, -(2**62)]), pick([None, True]), pick(texts))
-        return pick([None, (None, None), (pick(texts), (*attrs, caller, labels))] + [(None, (*attrs, caller, labels))])
+        record = (*attrs, caller, labels)
+        return pick([None, (None, None), (pick(texts), record), (None, record)])
+
+    def payloads() -> list | None:
+        return pick([None, []] + [[entry(), entry()]] * 6)
 
     epochs = [1730808900.123456, -1.0000019, 0.1 + 0.2] * 3 + [None, float("nan"), float("-inf")]
     rows = [
-        (call_id, pick([None, "", "audit", "audit"]), pick(epochs), pick([None, []] + [[entry(), entry()]] * 6))
+        (call_id, pick([None, "", "audit", "audit"]), pick(epochs), payloads())
         for call_id in range(80)
     ]
     return rows + rows[:9]
@@ -218,4 +228,5 @@ def _response_records(random: Random) -> list[tuple]:
 
 
 def _record_time(random: Random) -> datetime | None:
-    return random.choice([None, _at(-1), *(_at(micros(spot) - 1) for spot in HOT_SPOTS), *HOT_SPOTS])
+    just_before = [_at(micros(spot) - 1) for spot in (EPOCH, *HOT_SPOTS)]
+    return random.choice([None, *just_before, *HOT_SPOTS])

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             # No result may depend on the session's zone, so the tests use an unhelpful one.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, for which the JVM's quick compiler is enough.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
         },

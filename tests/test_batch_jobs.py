@@ -32,8 +32,8 @@ def test_backfill_accounts_for_every_line_also_when_rerun(spark, data_dir, tmp_p
 def test_each_line_is_loaded_or_quarantined(spark, archive, tmp_path, load, series):
     loaded = load(read_logs(spark, archive), str(tmp_path))
     rejects = Table(spark, tmp_path / f"rejected_{series}").read()
-    expected = sql_rows(archive, f"SELECT file_id, line_no FROM file_lines WHERE series = '{series}'")
-    assert rows(loaded.unionByName(rejects, True), "file_id", "line_no") == expected
+    query = f"SELECT file_id, line_no FROM file_lines WHERE series = '{series}'"
+    assert rows(loaded.unionByName(rejects, True), "file_id", "line_no") == sql_rows(archive, query)
 
 
 def test_exported_files_hold_the_lines_of_their_day(spark, archive, tmp_path):

@@ -38,6 +38,9 @@ def test_from_folders_to_a_chart(spark, run, tmp_path):
     assert "|requests " in streamed
     assert run("show", "counts", tmp_path / "counts") == streamed
 
+    assert "obsolete: " in run("maintain", topics)
+    assert "responses" not in run("dump", topics)
+
 
 def test_queries_are_listed_and_run(run, archive):
     assert "topic_sizes: Each topic's" in run("list")

@@ -2,7 +2,7 @@
 
 import json
 import re
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from random import Random
 
 import pytest
@@ -89,9 +89,11 @@ def test_only_zone_names_are_zones(spark):
 
 def test_buckets_are_cut_in_utc_also_before_1970(spark):
     times = [(datetime(1969, 12, 31, 23, 59, 59, 5),), (datetime(2024, 11, 4, 0, 30),)]
-    moment = F.col("moment")
-    result = frame(spark, "moment timestamp", times).select(floor_time(moment, HOUR), utc_day(moment))
-    assert rows(result) == [(t.replace(minute=0, second=0, microsecond=0), t.date()) for t, in times]
+    table, moment = frame(spark, "moment timestamp", times), F.col("moment")
+    assert rows(table.select(floor_time(moment, HOUR), utc_day(moment))) == [
+        (datetime(1969, 12, 31, 23), date(1969, 12, 31)),
+        (datetime(2024, 11, 4), date(2024, 11, 4)),
+    ]
 
 
 def test_the_week_starts_on_monday(spark):
@@ -124,7 +126,7 @@ def test_cutting_an_access_line_equals_matching_its_groups(spark):
         for _ in range(4000)
     }
     expected = [
-        (line, match[1], *match.group(4, 5), *(None if v == "-" else v for v in match.group(2, 8, 9)))
+        (*match.group(0, 1, 4, 5), *(None if v == "-" else v for v in match.group(2, 8, 9)))
         for line in sorted(lines)
         if (match := pattern.fullmatch(line))
     ]

@@ -11,7 +11,7 @@ from tests.comparison import rows
 
 @pytest.fixture
 def records(spark):
-    """A line written at 1 s and stamped with 2 s, as a broker would return it that got it at 3 s."""
+    """A line written at 1 s and stamped with 2 s, from a broker that got it at 3 s."""
     sent = kafka.to_records(messages(spark, [("responses", response(1)[1], at(2))]))
     added = {"partition": F.lit(4), "offset": F.lit(5).cast("bigint")}
     return sent.withColumns(added).withColumn("timestamp", F.timestamp_micros(F.lit(micros(at(3)))))

@@ -140,7 +140,8 @@ def test_components_follow_long_chains(spark, edges_in_memory):
     chain = [f"c{number}" for number in random.sample(range(40), 40)]
     edges = list(zip(chain, chain[1:])) + [("loop", "loop")]
     edges += [(f"r{random.randrange(60)}", f"r{random.randrange(60)}") for _ in range(40)]
-    expected = [(node, min(group)) for group in merged_groups(edges) for node in group - {min(group)}]
+    groups = merged_groups(edges)
+    expected = [(node, min(group)) for group in groups for node in group - {min(group)}]
     found = connected_components(frame(spark, "a string, b string", edges), edges_in_memory)
     assert rows(found) == sorted(expected)
 

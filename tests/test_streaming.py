@@ -121,8 +121,8 @@ def test_groups_get_their_messages_once_and_move_on(spark, feed):
     table = frame(spark, SCHEMAS["offset_commits"], commits)
     feed.run(ConsumerGroupsJob, request(0), request(0), commits=table, crash=True)
     job = feed.run(ConsumerGroupsJob, request(0), commits=table)
-    delivered = [f"{group}{offset}" for group, offset in rows(job.result(), "group_name", "msg_offset")]
-    assert delivered == ["back1", "back2", "new0", "new1", "new2"]
+    delivered = rows(job.result(), "group_name", "msg_offset")
+    assert delivered == [("back", 1), ("back", 2), ("new", 0), ("new", 1), ("new", 2)]
     positions = rows(job.positions.read(), "group_name", "partition_no", "next_offset")
     assert positions == [("back", 0, 3), ("new", 0, 3), ("new", 5, 7), ("other", 0, 0)]
 

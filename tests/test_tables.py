@@ -23,6 +23,13 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def mirrored(store: TopicStore, folder: Path) -> list[int]:
+    """Let a stream with its progress in `folder` catch up, and list all offsets that it got."""
+    job = MirrorJob(store.spark, str(folder))
+    job.catch_up(store.stream(job.checkpoint))
+    return [offset for offset, in rows(job.result(), "msg_offset")]
+
+
 def test_a_batch_is_taken_once_also_by_a_new_object(spark, tmp_path):
     one = frame(spark, PAIRS, [("a", 1)])
     assert Table(spark, tmp_path).append(one, Batch("feed", 1))
@@ -99,7 +106,7 @@ def test_vacuum_removes_only_what_the_same_object_wrote(spark, tmp_path):
     table.replace(spark.range(2))
     table.replace(spark.range(3))
     table.vacuum()
-    assert table.obsolete_folders() == ["table_version=1"]
+    assert table.obsolete_folders() == ["table_version=0000000001"]
     assert table.read().count() == 3
 
 
@@ -126,15 +133,10 @@ def test_topics_are_named_by_list_or_text(spark, tmp_path):
 
 
 def test_expiry_frees_files_and_streams_see_each_message_once(spark, tmp_path):
-    def mirrored(name):
-        job = MirrorJob(spark, str(tmp_path / name))
-        job.catch_up(store.stream(job.checkpoint))
-        return [offset for offset, in rows(job.result(), "msg_offset")]
-
     store = TopicStore(spark, tmp_path / "store")
     times = [NOON - DAY, NOON, at(1), NOON + DAY]
     store.append(messages(spark, [("requests", "x", time) for time in times]))
-    assert mirrored("early") == [0, 1, 2, 3]
+    assert mirrored(store, tmp_path / "early") == [0, 1, 2, 3]
 
     before = data_files(tmp_path / "store")
     assert store.expire(NOON)
@@ -143,8 +145,8 @@ def test_expiry_frees_files_and_streams_see_each_message_once(spark, tmp_path):
     assert len(before & data_files(tmp_path / "store")) == 1
 
     store.append(messages(spark, [("requests", "x", at(2))], first_offset=4))
-    assert mirrored("early") == [0, 1, 2, 3, 4]
-    assert mirrored("late") == [2, 3, 4]
+    assert mirrored(store, tmp_path / "early") == [0, 1, 2, 3, 4]
+    assert mirrored(store, tmp_path / "late") == [2, 3, 4]
 
 
 def test_a_stream_skips_expired_files_that_another_run_left(spark, tmp_path):
@@ -153,9 +155,19 @@ def test_a_stream_skips_expired_files_that_another_run_left(spark, tmp_path):
     store = TopicStore(spark, tmp_path / "store")
     store.expire(NOON)
     assert len(store.obsolete_folders()) == 2
-    job = MirrorJob(spark, str(tmp_path / "mirror"))
-    job.catch_up(store.stream())
-    assert rows(job.result(), "msg_offset") == [(2,), (3,)]
+    assert mirrored(store, tmp_path / "late") == [2, 3]
+
+
+def test_compaction_changes_nothing_for_readers_and_streams(spark, tmp_path):
+    store = TopicStore(spark, tmp_path / "store")
+    store.append(messages(spark, [("requests", "x", NOON - DAY), ("requests", "x", NOON)]))
+    assert mirrored(store, tmp_path / "lagging") == [0, 1]
+    store.append(messages(spark, [("requests", "x", NOON)], first_offset=2))
+    assert store.compact(max_parts=1)
+    assert not store.compact(max_parts=1)
+    assert len(store.read().inputFiles()) == 2
+    assert rows(store.read(), "msg_offset") == [(0,), (1,), (2,)]
+    assert mirrored(store, tmp_path / "lagging") == mirrored(store, tmp_path / "late") == [0, 1, 2]
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_freed(spark):

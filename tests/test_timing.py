@@ -56,10 +56,11 @@ def test_the_first_layout_decides_for_a_directory(spark):
         "2024-01-15 10:00 has another class of clock",
         " \t",
     ]
-    lines = frame(spark, "line_no int, line_text string", enumerate(texts)).withColumns(
-        {"dir_id": F.lit(1), "replay_no": F.lit(1), "host_zone": F.lit("UTC")}
-    )
-    timed = parse_event_time(lines.join(detect_time_layout(lines), "dir_id"))
+    lines = frame(spark, "line_no int, line_text string", enumerate(texts))
+    lines = lines.withColumn("file_id", F.lit(1))
+    files = spark.sql("SELECT 1 file_id, 1 dir_id, 1 replay_no, 'UTC' host_zone")
+    layouts = detect_time_layout(lines, files)
+    timed = parse_event_time(lines.join(files, "file_id").join(layouts, "dir_id"))
     ten = datetime(2024, 1, 15, 10)
     assert rows(timed.dropna(subset="logged_at"), "line_no", "logged_at") == [(2, ten), (3, ten)]
     reasons = rows(untimed_lines(timed, "line_no"), "line_no", "reason")
@@ -77,7 +78,7 @@ def test_the_shortcut_for_usual_formats_changes_no_layout(spark):
         return line
 
     usual = [request(0)[1], request(0, user="ann", address="2001:db8::1")[1], response(0)[1]]
-    lines = frame(spark, "line_text string", [(mutated(random.choice(usual)),) for _ in range(6000)])
+    lines = frame(spark, "line_text string", [(mutated(line),) for line in usual * 2000])
     tokens = F.col("tokens")
     both = (
         with_layout(lines)
