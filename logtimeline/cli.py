@@ -4,7 +4,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from inspect import getdoc
-from os.path import abspath
+from os.path import abspath, isfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,8 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {getdoc(query).splitlines()[0]}")
         return
+    spark = build_session(options.master, {"spark.ui.showConsoleProgress": "false"})
     try:
-        result = options.run(build_session(options.master), options)
+        result = options.run(spark, options)
     except (FileNotFoundError, NotADirectoryError, LookupError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if options.output:
@@ -145,7 +146,7 @@ def _parser() -> ArgumentParser:
     topics.add_argument("--alias", type=_pair, action="append", default=[], metavar="TOPIC=NAME")
     topics.add_argument("--time-from", choices=TIME_SOURCES, default="header", help="for Kafka")
     rule = ArgumentParser(add_help=False)
-    rule.add_argument("--rule", type=LevelRule.from_toml, default=DEFAULT_RULE, metavar="TOML")
+    rule.add_argument("--rule", type=_rule, default=DEFAULT_RULE, metavar="TOML")
     counting = ArgumentParser(add_help=False, parents=[topics, rule])
     counting.add_argument("--level-mode", choices=LEVEL_MODES, default="exclude")
 
@@ -199,5 +200,11 @@ def _pair(text: str) -> tuple[str, str]:
     return left, right
 
 
+def _rule(path: str) -> LevelRule:
+    if not isfile(path):
+        raise ArgumentTypeError(f"no such file: {path}")
+    return LevelRule.from_toml(path)
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))

@@ -66,35 +66,47 @@ def generalize_shapes(shapes: DataFrame, min_variants: int) -> DataFrame:
 
 
 def _best_merges(patterns: DataFrame, min_variants: int) -> DataFrame:
-    """For each pattern that can give up a word, the `wider` pattern that most others share."""
-    word = F.col("word")
-    words = F.filter("pieces", lambda piece: piece.rlike(r"\p{L}"))
-    # Blanking the wildcard itself changes nothing, and so announces a pattern as known.
-    choices = F.array_union(F.array(F.lit(WILDCARD)), words)
-    blanked = F.transform("pieces", lambda piece: F.when(piece == word, WILDCARD).otherwise(piece))
-    wider = F.array_join(blanked, _JOINT)
-    with_pieces = {"pieces": once(_pieces(F.col("pattern")))}
+    """For each pattern that can give up a word, the `wider` pattern that most others share.
+
+    A pattern's id is the XOR of its pieces' hashes. So the id after blanking a word follows from
+    that word's places alone, and a long line costs no more than its length.
+    """
+    word, place = F.col("word"), F.col("place")
+    hashes = F.transform("pieces", lambda piece, at: F.xxhash64(piece, at))
+    pattern_id = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+    cut = patterns.withColumn("pieces", once(_pieces(F.col("pattern"))))
+    cut = cut.withColumn("id", once(pattern_id))
+
+    words = F.array_size(F.array_distinct(F.filter("pieces", _is_word)))
+    change = F.bit_xor(F.xxhash64(word, place).bitwiseXOR(F.xxhash64(F.lit(WILDCARD), place)))
+    # Blanking the wildcard itself changes nothing, and so announces a pattern as known. A
+    # pattern's last word is never blanked.
     candidates = materialize(
-        patterns.withColumns(with_pieces)
-        .withColumn("choices", once(choices))
-        .withColumn("word", F.explode("choices"))
-        .where((word == WILDCARD) | (F.array_size("choices") > 2))
-        .select("pattern", word, F.xxhash64(wider).alias("wider_id"))
+        cut.withColumn("words", once(words))
+        .select("id", "words", F.posexplode("pieces").alias("place", "word"))
+        .where((word == WILDCARD) | (_is_word(word) & (F.col("words") > 1)))
+        .groupBy("id", word)
+        .agg(change.bitwiseXOR(F.col("id")).alias("wider_id"))
     )
     supported = (
         candidates.groupBy("wider_id")
         .agg(F.count("*").alias("variants"), F.bool_or(word == WILDCARD).alias("known"))
         .where((F.col("variants") >= min_variants) | F.col("known"))
     )
+    blanked = F.transform("pieces", lambda piece: F.when(piece == word, WILDCARD).otherwise(piece))
     return (
         candidates.where(word != WILDCARD)
         .join(supported, "wider_id")
-        .groupBy("pattern")
+        .groupBy("id")
         .agg(F.max_by(word, F.struct("variants", word)).alias("word"))
-        .withColumns(with_pieces)
-        .select("pattern", wider.alias("wider"))
+        .join(cut, "id")
+        .select("pattern", F.array_join(blanked, _JOINT).alias("wider"))
     )
 
 
+def _is_word(piece: Column) -> Column:
+    return piece.rlike(r"\p{L}")
+
+
 def _pieces(pattern: Column) -> Column:
     return F.split(pattern, _JOINT)

@@ -26,7 +26,6 @@ from logtimeline.operators.series import (
     clip_lookback,
     count_per_window,
     fill_gaps,
-    rollup_series,
     series_extent,
     to_long,
 )
@@ -78,7 +77,9 @@ def regular_timeline(
     counts: DataFrame, grain: timedelta | Column, by: Sequence[str] = ()
 ) -> DataFrame:
     """Roll up, align and zero-fill counts. Both series come from one read of them."""
-    return fill_gaps(rollup_series(align_series(counts, by=by), grain, by), grain, by)
+    # Aligning adds up equal labels, so coarsening them first rolls up without another shuffle.
+    coarse = counts.withColumn("range_end", floor_time(F.col("range_end"), grain))
+    return fill_gaps(align_series(coarse, by=by), grain, by)
 
 
 def chart(counts: DataFrame, as_of: datetime, preset: str = DEFAULT_PRESET) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this package's jobs. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +21,8 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "256k",
-    # Without Hadoop's native library, the defaults start several processes for each file written.
+    # The default writes a checksum file beside each file, which doubles the cost of small ones.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
 }
 
 
@@ -39,3 +36,27 @@ def build_session(
         if master.startswith("local"):
             builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Tune the streaming queries started in the block, where the user has not chosen otherwise.
+
+    A query copies the session's settings as it starts, so the session is left as it was.
+    """
+    context = spark.sparkContext
+    # The file source would look up the files of a batch in a task each.
+    wanted = {"sources.parallelPartitionDiscovery.parallelism": context.defaultParallelism}
+    if context.master.startswith("local"):
+        # On a local disk, the default manager starts several processes for each file it writes.
+        wanted["streaming.checkpointFileManagerClass"] = (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        )
+    with ExitStack() as undo:
+        for suffix, value in wanted.items():
+            name = f"spark.sql.{suffix}"
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
+        yield

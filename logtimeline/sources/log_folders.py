@@ -8,6 +8,7 @@ executors have mounted, or by a URI that `pyarrow.fs` can open, such as `hdfs://
 import io
 import sys
 from collections.abc import Iterator, Mapping
+from zoneinfo import available_timezones
 
 import pyarrow as pa
 from pyarrow import fs
@@ -41,6 +42,8 @@ def route_table(
     spark: SparkSession, routes: Mapping[str, str], zone: str = "UTC", language: str = "en"
 ) -> DataFrame:
     """Directories from a mapping of folder to topic. Each is identified by its folder."""
+    if zone not in available_timezones():
+        raise LookupError(f"Unknown time zone {zone!r}")
     rows = [(str(path), None, str(path), topic, zone, language) for path, topic in routes.items()]
     names = ("dir_id", "host_name", "dir_path", "topic", "host_zone", "month_lang")
     return spark.createDataFrame(rows, ", ".join(f"{name} string" for name in names))

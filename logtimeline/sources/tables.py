@@ -177,10 +177,13 @@ class Table:
 
         pending_name = f"_pending-{uuid4().hex}"
         pending = self.folder / pending_name
-        rows.write.partitionBy(*self.partition_by).parquet(pending.path)
         committed = _State(version, schema.jsonValue(), [*kept, name], batches)
-        pending.write_json(_STATE_FILE, asdict(committed))
-        pending.move_to(self.folder / name)
+        try:
+            rows.write.partitionBy(*self.partition_by).parquet(pending.path)
+            pending.write_json(_STATE_FILE, asdict(committed))
+            pending.move_to(self.folder / name)
+        finally:
+            pending.remove()
         # A folder that is renamed to an existing one ends up inside it, still hidden.
         if (self.folder / name / pending_name).exists():
             raise OSError(f"Another writer changed {self.folder.path} during this write")

@@ -1,19 +1,16 @@
 """What all streaming jobs share: a folder, a checkpoint, and exactly-once writes to tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logtimeline.functions.clock import interval
+from logtimeline.session import stream_defaults
 from logtimeline.sources.tables import Batch
 from logtimeline.workspace import scratch_scope
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 class StreamJob(ABC):
     """A streaming query that keeps its progress and its tables under one folder.
@@ -48,9 +45,7 @@ class StreamJob(ABC):
             .foreachBatch(self._write_batch)
         )
         trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-        # The file source would look up a batch's files in a task each. A query copies the
-        # session's settings as it starts, so the better value need not outlast the start.
-        with _setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+        with stream_defaults(self.spark):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, source: DataFrame) -> None:
@@ -65,16 +60,3 @@ class StreamJob(ABC):
         if not read:
             # Spark saves a batch's state only when its rows have been computed.
             rows.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
-    """Give a setting a value for a while, unless the user has chosen one."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)

@@ -13,7 +13,7 @@ EXAMPLE_RULE = Path(__file__).parent.parent / "examples" / "level_rule.toml"
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
 
     def command(*arguments):
         cli.main([str(argument) for argument in arguments])
@@ -48,9 +48,16 @@ def test_queries_are_listed_and_run(run, archive):
 
 
 @pytest.mark.parametrize(
-    "arguments", [("query", "unheard_of", "."), ("dump", "nowhere"), ("ingest", "a", "--into", "b")]
+    "command, message",
+    [
+        ("query unheard_of archive", "Unknown query"),
+        ("dump nowhere", "No topic store"),
+        ("ingest logs --into state", "joined by '='"),
+        ("ingest logs=requests --into state --zone Europe/Berlim", "Unknown time zone"),
+        ("timeline store --rule misspelt.toml", "no such file"),
+    ],
 )
-def test_mistakes_end_with_a_message(run, arguments):
+def test_mistakes_end_with_a_message(run, capsys, command, message):
     with pytest.raises(SystemExit) as stopped:
-        run(*arguments)
-    assert stopped.value.code
+        run(*command.split())
+    assert stopped.value.code and message in capsys.readouterr().err
