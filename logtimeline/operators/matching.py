@@ -45,7 +45,7 @@ def match_next_response(traffic: DataFrame, tolerance: timedelta = ANSWER_TOLERA
     )
     return (
         rows.where("is_request")
-        .join(matches, _INSTANT, "left")
+        .join(matches.hint("merge"), _INSTANT, "left")
         .select(
             *MESSAGE_KEY,
             "page",

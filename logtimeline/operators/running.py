@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK_POSITIONS = 1 << 18
+BLOCK_POSITIONS = 1 << 15
 
 
 def with_preceding(

@@ -31,4 +31,4 @@ def label_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> Dat
         .withColumn("ended_us", F.max("last_us").over(Window.partitionBy(*keys, "started_us")))
         .select(*keys, "slot", "started_us", "ended_us")
     )
-    return spans.join(sessions, [*keys, "slot"]).drop("slot")
+    return spans.join(sessions.hint("merge"), [*keys, "slot"]).drop("slot")

@@ -40,7 +40,8 @@ def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     key = [name for name in after.columns if name != "n"]
     old = F.col("n_before")
     kind = F.when(old.isNull(), "inserted").when(F.col("n") > old, "updated").otherwise("unchanged")
-    return after.join(before.withColumnRenamed("n", "n_before"), key, "left").select(
+    earlier = before.withColumnRenamed("n", "n_before").hint("merge")
+    return after.join(earlier, key, "left").select(
         *key, F.coalesce(old, F.lit(0)).alias("n_before"), "n", kind.alias("change_kind")
     )
 

@@ -116,8 +116,7 @@ def stream_failure_alerts(
     """One alert per burst of application failures, with the time at which it cleared."""
     job = FailureAlertsJob(spark, scratch_path(spark, "alerts"))
     replay(read_messages(spark, archive).where(in_series(RESPONSES)), job)
-    job.settle(as_of)
-    return job.result()
+    return job.settle(as_of)
 
 
 def stream_client_last_seen(spark: SparkSession, archive: str) -> DataFrame:

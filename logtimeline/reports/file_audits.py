@@ -129,7 +129,7 @@ def reconciliation(source: LogSource, marks: DataFrame, messages: DataFrame) ->
     in_files, in_topic = F.col("in_files"), F.coalesce("count", F.lit(0))
     finding = F.when(in_topic < in_files, "missing").otherwise("surplus").alias("finding")
     return (
-        due.join(published, ["topic", "digest"], "left")
+        due.join(published.hint("merge"), ["topic", "digest"], "left")
         .where(in_topic != in_files)
         .select("topic", "line_text", in_files, in_topic.alias("in_topic"), finding)
     )

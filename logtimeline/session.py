@@ -40,10 +40,7 @@ def build_session(
 
 @contextmanager
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Tune the streaming queries started in the block, where the user has not chosen otherwise.
-
-    A query copies the session's settings as it starts, so the session is left as it was.
-    """
+    """Tune the session for streaming within a block, where the user has not chosen otherwise."""
     context = spark.sparkContext
     # The file source would look up the files of a batch in a task each.
     wanted = {"sources.parallelPartitionDiscovery.parallelism": context.defaultParallelism}

@@ -22,7 +22,7 @@ from logtimeline.workspace import materialize, spread
 # Sending this module's task functions whole spares the executors an installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SPLIT_BYTES = 32 << 20
+SPLIT_BYTES = 8 << 20
 
 _LISTING = (
     "dir_path string, file_name string, is_regular boolean, modified_us bigint, file_bytes bigint"

@@ -117,7 +117,9 @@ class Table:
                 touched = rows.agg(F.collect_set(F.col(name).cast("string"))).first()[0]
                 kind = rows.schema[name].dataType
                 stored = stored.where(F.col(name).isin([F.lit(v).cast(kind) for v in touched]))
-            rows = rows.join(stored, list(key), "left_anti").select(rows.columns)
+            # Looking the new keys up first lets a small batch avoid a shuffle of the stored ones.
+            known = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
+            rows = rows.join(known, list(key), "left_anti").select(rows.columns)
         return self.append(rows, batch)
 
     def obsolete_folders(self) -> list[str]:

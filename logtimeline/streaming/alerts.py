@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtimeline.functions.clock import MINUTE, bucket_number, interval, micros
+from logtimeline.functions.clock import MINUTE, bucket_number, instant, interval, micros
 from logtimeline.functions.messages import ALLOWED_DELAY, is_punctual
 from logtimeline.operators.series import number_runs
 from logtimeline.operators.traffic import parsed_responses
@@ -88,15 +88,22 @@ class FailureAlertsJob(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> bool:
         written = self.windows.upsert(rows, batch)
-        windows = self.windows.read()
-        final_until = (windows.agg(F.max("arrived_us")).first()[0] or 0) - micros(ALLOWED_DELAY)
-        final = windows.where(F.col("window_no") < final_until // micros(WINDOW))
-        self._record(alerts_from_windows(final, final_until), batch)
+        changed = self.windows.read_last_batch(batch.writer)
+        latest_arrival = changed.agg(F.max("arrived_us")).first()[0]
+        if latest_arrival is not None:
+            final_until = latest_arrival - micros(ALLOWED_DELAY)
+            final = self.windows.read().where(F.col("window_no") < final_until // micros(WINDOW))
+            self._record(alerts_from_windows(final, final_until), batch)
         return written
 
-    def settle(self, as_of: datetime) -> None:
-        """Judge the last windows too, when the stream is known to have ended at `as_of`."""
+    def settle(self, as_of: datetime) -> DataFrame:
+        """Judge the last windows too, once the stream has ended, and return all alerts.
+
+        Those that had not cleared by `as_of` show as active.
+        """
         self._record(alerts_from_windows(self.windows.read(), micros(as_of)), None)
+        cleared = F.col("cleared_at")
+        return self.result().withColumn("cleared_at", F.when(cleared <= instant(as_of), cleared))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -84,5 +84,6 @@ class ErrorLinksJob(StreamJob):
         state = self.spark.read.format("statestore").option("joinSide", "left")
         held = materialize(state.load(self.checkpoint).select("value.*").select(*_ERROR))
         links = self.links.read()
-        waiting = held.join(links, list(MESSAGE_KEY), "left_anti")
+        paired = links.join(held, list(MESSAGE_KEY), "left_semi")
+        waiting = held.join(paired, list(MESSAGE_KEY), "left_anti")
         return links.unionByName(waiting, allowMissingColumns=True)

@@ -194,6 +194,7 @@ def test_an_alert_is_raised_once_and_then_cleared(feed):
     delayed = [(*message, at(1000)) for message in window(2, 9, 0)]
     job = feed.run(FailureAlertsJob, *delayed, *window(9, 0, 1))
     assert rows(job.result()) == [("", at(300), at(1200), 15, 9)]
+    assert rows(job.settle(at(1199))) == [("", at(300), None, 15, 9)]
 
 
 def test_closed_files_are_read_once_however_old_their_lines(spark, tmp_path):
