@@ -45,6 +45,8 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
     # The file source would look up the files of a batch in a task each.
     wanted = {"sources.parallelPartitionDiscovery.parallelism": context.defaultParallelism}
     if context.master.startswith("local"):
+        # Each partition saves its state in every batch, and Spark never coalesces them.
+        wanted["shuffle.partitions"] = context.defaultParallelism
         # On a local disk, the default manager starts several processes for each file it writes.
         wanted["streaming.checkpointFileManagerClass"] = (
             "org.apache.spark.sql.execution.streaming.checkpointing."

@@ -16,6 +16,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def absolute(self) -> "Folder":
+        """The same folder under a name that does not depend on a process's working directory."""
+        return Folder(self.spark, self._files.makeQualified(self._location).toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

@@ -5,6 +5,7 @@ Like Spark's own streaming checkpoints, this needs a file system with atomic ren
 writer at a time.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -29,6 +30,8 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _State:
+    """What a version consists of: its live folders, and each writer's last batch."""
+
     version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
@@ -62,7 +65,7 @@ class Table:
     def version(self) -> int:
         """The number of writes so far."""
         latest = self.folder.last_name(f"{VERSION}=*")
-        return int(latest.partition("=")[2]) if latest else 0
+        return int(_partition_value(latest)) if latest else 0
 
     def last_batch(self, writer: str) -> int | None:
         """The number of the last batch taken from a writer."""
@@ -83,10 +86,9 @@ class Table:
         version = state.last_batches[writer]["version"]
         return self._scan(state, [_version_folder(version)]).drop(VERSION)
 
-    def partitions(self) -> list[tuple[str, str]]:
-        """Each write's folders of the first partition column, with their values as text."""
-        folders = (part for folder in self._state().folders for part in self._partitions(folder))
-        return [(folder, folder.rpartition("=")[2]) for folder in folders]
+    def partition_writes(self) -> Counter[str]:
+        """For each value of the first partition column, as text, how many writes hold its rows."""
+        return Counter(map(_partition_value, self._live_partitions(self._state())))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Add rows. Columns that are new to the table are null in its earlier rows."""
@@ -97,11 +99,16 @@ class Table:
         """Make `rows` the whole content."""
         return self._commit(self._state(), rows, batch, kept=[])
 
-    def replace_partitions(self, rows: DataFrame, replaced: Callable[[str], bool]) -> None:
-        """Add `rows`, and drop the partitions whose value, as text, `replaced` selects."""
+    def rewrite_partitions(
+        self, chosen: Callable[[str], bool], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions whose value, as text, is `chosen` by a `change` of their rows."""
         state = self._state()
-        kept = [folder for folder, value in self.partitions() if not replaced(value)]
-        self._commit(state, rows, None, kept)
+        kept, replaced = [], []
+        for folder in self._live_partitions(state):
+            (replaced if chosen(_partition_value(folder)) else kept).append(folder)
+        if replaced:
+            self._commit(state, change(self._scan(state, replaced).drop(VERSION)), None, kept)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> bool:
         """Append the rows whose key, which is never null, the table does not hold yet.
@@ -146,6 +153,9 @@ class Table:
             return _State()
         return _State(**(self.folder / _version_folder(version)).read_json(_STATE_FILE))
 
+    def _live_partitions(self, state: _State) -> list[str]:
+        return [part for folder in state.folders for part in self._partitions(folder)]
+
     def _partitions(self, folder: str) -> list[str]:
         if "/" in folder:
             return [folder]
@@ -216,7 +226,18 @@ class KeyedTable(Table):
         self.max_parts = max_parts
 
     def read(self) -> DataFrame:
+        return self._merged(self._state())
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> bool:
+        """Merge in rows that have distinct keys."""
         state = self._state()
+        if len(state.folders) >= self.max_parts:
+            # Parts are removed one compaction late, so that running reads can finish.
+            self.vacuum()
+            self._commit(state, self._merged(state), None, kept=[])
+        return self.append(rows.select(self.schema.names), batch)
+
+    def _merged(self, state: _State) -> DataFrame:
         rows = self._scan(state, state.folders)
         if len(state.folders) > 1:
             values = [name for name in self.schema.names if name not in self.key]
@@ -224,19 +245,15 @@ class KeyedTable(Table):
             rows = rows.groupBy(*self.key).agg(*merged)
         return rows.select(self.schema.names)
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> bool:
-        """Merge in rows that have distinct keys."""
-        if len(self._state().folders) >= self.max_parts:
-            # Parts are removed one compaction late, so that running reads can finish.
-            self.vacuum()
-            self.replace(self.read())
-        return self.append(rows.select(self.schema.names), batch)
-
 
 def _version_folder(version: int) -> str:
     return f"{VERSION}={version:010}"
 
 
+def _partition_value(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _latest(name: str) -> Column:
     return F.max_by(name, VERSION)
 

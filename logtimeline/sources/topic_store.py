@@ -1,6 +1,5 @@
 """Topics kept as Parquet, for running without a broker and for keeping history cheaply."""
 
-from collections import Counter
 from collections.abc import Callable
 from datetime import datetime
 
@@ -71,10 +70,8 @@ class TopicStore(Table):
         if self.expired(cutoff).isEmpty():
             return False
         last_day = stamp_day_of(cutoff)
-        survivors = self.read().where(
-            (F.col("stamp_day") == last_day) & (F.col("stamp_us") > micros(cutoff))
-        )
-        self._rewrite(survivors, lambda day: int(day) <= last_day)
+        survives = (F.col("stamp_day") == last_day) & (F.col("stamp_us") > micros(cutoff))
+        self._rewrite(lambda day: int(day) <= last_day, survives)
         self.vacuum()
         return True
 
@@ -83,15 +80,13 @@ class TopicStore(Table):
 
         The replaced files stay in place for streams that have yet to read them.
         """
-        parts = Counter(value for _, value in self.partitions())
-        days = {day for day, count in parts.items() if count > max_parts}
-        if days:
-            crowded = self.read().where(F.col("stamp_day").isin([int(day) for day in days]))
-            self._rewrite(crowded, lambda day: day in days)
-        return bool(days)
+        crowded = {day for day, parts in self.partition_writes().items() if parts > max_parts}
+        self._rewrite(lambda day: day in crowded, F.lit(True))
+        return bool(crowded)
 
-    def _rewrite(self, messages: DataFrame, replaced: Callable[[str], bool]) -> None:
-        self.replace_partitions(messages.withColumn("rewritten", F.lit(True)), replaced)
+    def _rewrite(self, days: Callable[[str], bool], kept: Column) -> None:
+        marked = {"rewritten": F.lit(True)}
+        self.rewrite_partitions(days, lambda rows: rows.where(kept).withColumns(marked))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         headers = [name for name in rows.columns if name not in MESSAGE_COLUMNS]
@@ -108,6 +103,7 @@ class TopicStore(Table):
         )
 
     def _stream_start(self, checkpoint: str | None) -> dict:
+        """The store's version at a stream's first start, and each day's oldest live write then."""
         saved = Folder(self.spark, checkpoint) if checkpoint else None
         if saved and (saved / _STREAM_START_FILE).exists():
             return saved.read_json(_STREAM_START_FILE)

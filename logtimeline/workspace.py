@@ -68,7 +68,7 @@ def _run_folder(spark: SparkSession) -> str:
         if not shared and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = Folder(spark, shared or f"file://{tempfile.gettempdir()}")
-        folder = root / f"logtimeline-{uuid4().hex}"
+        folder = root.absolute() / f"logtimeline-{uuid4().hex}"
         folder.create()
         folder.remove_at_exit()
         _run_folders[key] = folder.path
