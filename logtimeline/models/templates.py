@@ -23,7 +23,7 @@ _JOINT = "\n"
 
 
 def assign_templates(lines: DataFrame, min_variants: int = 3) -> DataFrame:
-    """Give each line its `template`, and the `parameters` that fill the template's wildcards.
+    """Give each line its `template`, and as a JSON list the `parameters` for its wildcards.
 
     `template_id` is a stable hash of the template, and `template_lines` counts its lines.
     """

@@ -99,29 +99,23 @@ def _rank_by_joins(links: DataFrame, damping: float, settled: float) -> DataFram
         )
     )
 
-    def scores_of(flows: DataFrame) -> DataFrame:
-        # What did not flow along a link is shared evenly among the site's pages.
-        rest = flows.groupBy("site").agg(((1 - F.sum("inflow")) / F.count("*")).alias("rest"))
-        return flows.join(materialize(rest), "site").withColumn("score", F.expr("inflow + rest"))
-
     pages = links.select("site", F.explode(F.array("source", "target")).alias("page")).distinct()
-    flows = materialize(pages.withColumn("inflow", F.lit(0.0)))
-    scores, change = scores_of(flows), np.inf
-    while change > settled:
-        passed = scores.join(shares, ["site", "page"]).select(
-            "site",
-            F.col("target").alias("page"),
-            (damping * F.col("score") * F.col("share")).alias("inflow"),
-            F.lit(0.0).alias("previous"),
-        )
-        held = scores.select("site", "page", F.lit(0.0), "score")
-        totals = (F.sum(name).alias(name) for name in ("inflow", "previous"))
-        spent, flows = flows, materialize(passed.union(held).groupBy("site", "page").agg(*totals))
+    flows = materialize(pages.withColumns({"inflow": F.lit(0.0), "change": F.lit(1.0)}))
+    while True:
+        # What did not flow along a link is shared evenly among the pages. Large sites are few.
+        rest = ((1 - F.sum("inflow")) / F.count("*")).alias("rest")
+        sites = flows.groupBy("site").agg(rest, F.sum(F.abs("change")).alias("change")).collect()
+        rests = F.create_map(*(F.lit(value) for row in sites for value in (row.site, row.rest)))
+        scores = flows.withColumn("score", F.col("inflow") + rests[F.col("site")])
+        if all(2 * row.change <= settled for row in sites):
+            return scores.select("site", "page", "score")
+
+        inflow = damping * F.col("score") * F.col("share")
+        passed = scores.join(shares, ["site", "page"]).select("site", "target", inflow, inflow)
+        held = flows.selectExpr("site", "page", "0D AS inflow", "-inflow AS change")
+        totals = (F.sum(name).alias(name) for name in ("inflow", "change"))
+        spent, flows = flows, materialize(held.union(passed).groupBy("site", "page").agg(*totals))
         discard(spent)
-        scores = scores_of(flows)
-        changes = scores.groupBy("site").agg(F.expr("sum(abs(score - previous)) AS change"))
-        change = changes.agg(F.max("change")).first()[0]
-    return scores.select("site", "page", "score")
 
 
 def _search_in_task(links: Iterable[tuple], start: str) -> Iterator[tuple]:

@@ -73,8 +73,8 @@ class Ingest:
     writes carry the run's number. So a run that is stopped between them is completed by the next
     one without loss or repeats, even if the files have grown or rotated in the meantime.
 
-    With `forward_to`, such as a Kafka address, each run's messages are also sent there, at least
-    once, before the marks move.
+    With `forward_to`, a Kafka address or another store, each run's messages are also sent there
+    before the marks move.
     """
 
     def __init__(
@@ -123,7 +123,8 @@ class Ingest:
         """Advance the marks past the published messages, and report on every directory."""
         messages = self.topics.read_last_batch(_WRITER)
         if self.forward_to:
-            write_topic(messages.select("topic", "payload", "stamp_us"), self.forward_to)
+            batch = Batch(self.folder, self._open_run().number)
+            write_topic(messages.select("topic", "payload", "stamp_us"), self.forward_to, batch)
         published = ingest_summary(messages.withColumn("line_text", payload_text(F.col("payload"))))
         summary = (
             self.source.dirs.select("dir_id", "topic")
