@@ -5,16 +5,22 @@ is its stamp, whatever the line says. Results keep the message's columns, and ad
 `series`, `moment`, the stripped `line_text` and the line's fields.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtimeline.functions.access_lines import access_fields, is_access_line
 from logtimeline.functions.app_lines import app_fields, is_app_line
-from logtimeline.functions.levels import is_failure
+from logtimeline.functions.levels import FAILURE_LEVELS, is_failure
 from logtimeline.functions.messages import REQUESTS, RESPONSES, in_series, is_dated, payload_text
 from logtimeline.functions.text import once, strip
 from logtimeline.operators.messages import label_messages
 
+SERVER_ERRORS = range(500, 1000)
+UNAUTHORIZED = range(401, 402)
+
 
 def parsed_requests(messages: DataFrame) -> DataFrame:
     """The requests, with the fields of an access line and `is_server_error`."""
@@ -36,6 +42,20 @@ def parsed_responses(messages: DataFrame) -> DataFrame:
     return responses.withColumns(_response_columns(line))
 
 
+def requests_with_status(messages: DataFrame, statuses: range) -> DataFrame:
+    """The `parsed_requests` with a status in a range, such as `SERVER_ERRORS`."""
+    digits = 3 if len(statuses) == 1 else 1
+    signs = sorted({'" ' + f"{status:03}"[:digits] for status in statuses})
+    requests = parsed_requests(_containing(messages, signs))
+    return requests.where(F.col("status_code").between(statuses[0], statuses[-1]))
+
+
+def parsed_failures(messages: DataFrame) -> DataFrame:
+    """The `parsed_responses` that are failures."""
+    signs = [f"[{level}]" for level in FAILURE_LEVELS]
+    return parsed_responses(_containing(messages, signs)).where("is_failure")
+
+
 def parsed_traffic(messages: DataFrame) -> DataFrame:
     """Requests and responses from one scan, told apart by `is_request`.
 
@@ -68,6 +88,12 @@ def total_bytes() -> Column:
     return F.sum(F.coalesce("bytes_sent", F.lit(0))).alias("total_bytes")
 
 
+def _containing(messages: DataFrame, texts: list[str]) -> DataFrame:
+    """Rule out most messages by a search of their bytes, which costs far less than parsing."""
+    raw = F.col("payload").cast("string")
+    return messages.where(reduce(or_, map(raw.contains, texts)))
+
+
 def _dated_lines(messages: DataFrame, *series: str) -> DataFrame:
     dated = messages.where(in_series(*series) & is_dated())
     lines = dated.withColumn("line_text", once(strip(payload_text(F.col("payload")))))
@@ -76,7 +102,7 @@ def _dated_lines(messages: DataFrame, *series: str) -> DataFrame:
 
 def _request_columns(line: Column) -> dict[str, Column]:
     fields = access_fields(line)
-    return {**fields, "is_server_error": fields["status_code"] >= 500}
+    return {**fields, "is_server_error": fields["status_code"] >= SERVER_ERRORS.start}
 
 
 def _response_columns(line: Column) -> dict[str, Column]:

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import utc_day
 from logtimeline.functions.levels import DEFAULT_RULE, LevelRule
-from logtimeline.functions.messages import is_dated
+from logtimeline.functions.messages import REQUESTS, in_series, is_dated
 from logtimeline.operators.filters import exclude_levels
 from logtimeline.operators.messages import label_messages
 from logtimeline.operators.series import count_per_window
 from logtimeline.operators.traffic import parsed_requests, unparsed_requests
 from logtimeline.sources.tables import Batch, KeyedTable, Table
 from logtimeline.sources.topic_store import MESSAGE_KEY
-from logtimeline.workspace import discard, materialize
 
 _REQUEST_COLUMNS = (
     *MESSAGE_KEY,
@@ -54,9 +53,8 @@ def load_requests(messages: DataFrame, folder: str) -> DataFrame:
     """
     spark = messages.sparkSession
     table = Table(spark, f"{folder}/requests", partition_by=["log_day"])
-    parsed = parsed_requests(messages).withColumn("log_day", utc_day(F.col("moment")))
-    requests = materialize(parsed.select(*_REQUEST_COLUMNS))
     Table(spark, f"{folder}/quarantine").insert_new(unparsed_requests(messages), MESSAGE_KEY)
-    table.insert_new(requests, MESSAGE_KEY)
-    discard(requests)
+    dated = messages.where(in_series(REQUESTS) & is_dated())
+    by_day = dated.withColumn("log_day", utc_day(F.timestamp_micros("stamp_us")))
+    table.append(parsed_requests(table.unseen(by_day, MESSAGE_KEY)).select(*_REQUEST_COLUMNS))
     return table.read()

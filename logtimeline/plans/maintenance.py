@@ -75,13 +75,12 @@ def with_repaired_stamps(messages: DataFrame) -> DataFrame:
     """
     stamp = F.col("stamp_us")
     in_millis = stamp.between(DATED_STAMPS[0] // 1000, DATED_STAMPS[-1] // 1000)
-    has_own_time = F.col("has_offset") & F.col("logged_at").isNotNull()
 
     def evidence(source: str, time: Column) -> Column:
         return F.struct(F.lit(source).alias("source"), time.alias("stamp"))
 
     best = (
-        F.when(has_own_time, evidence("line", F.unix_micros("logged_at")))
+        F.when(F.col("logged_at").isNotNull(), evidence("line", F.unix_micros("logged_at")))
         .when(is_dated(), evidence("micros", stamp))
         .when(in_millis, evidence("millis", stamp * 1000))
         .otherwise(evidence("arrival", F.unix_micros("arrived_at")))
@@ -93,7 +92,8 @@ def with_repaired_stamps(messages: DataFrame) -> DataFrame:
         "old_stamp_us": F.when(wrong, stamp),
         "time_source": F.when(wrong, F.col("best.source")),
     }
-    timed = parse_own_time(messages, payload_text(F.col("payload")), F.lit("UTC"))
+    # The zone of a message is unknown, so a line without an offset gets no time.
+    timed = parse_own_time(messages, payload_text(F.col("payload")), zone=F.lit(None))
     repaired = timed.withColumn("best", best).withColumns(repairs)
     return repaired.select(*MESSAGE_COLUMNS, "old_stamp_us", "time_source")
 

@@ -5,7 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logtimeline.operators.matching import match_next_response
-from logtimeline.operators.traffic import parsed_requests, parsed_responses, parsed_traffic
+from logtimeline.operators.traffic import (
+    UNAUTHORIZED,
+    parsed_failures,
+    parsed_requests,
+    parsed_responses,
+    parsed_traffic,
+    requests_with_status,
+)
 from logtimeline.queries.settings import ARCHIVE_TIME
 from logtimeline.reports import answering, estimates, failures, load, navigation, visitors
 from logtimeline.sources.archive import read_messages
@@ -56,7 +63,7 @@ def failure_signatures(
     spark: SparkSession, archive: str, as_of: datetime = ARCHIVE_TIME
 ) -> DataFrame:
     """Each site's distinct kinds of application failure."""
-    return failures.signatures(parsed_responses(read_messages(spark, archive)), as_of)
+    return failures.signatures(parsed_failures(read_messages(spark, archive)), as_of)
 
 
 def rolling_availability(spark: SparkSession, archive: str) -> DataFrame:
@@ -66,7 +73,8 @@ def rolling_availability(spark: SparkSession, archive: str) -> DataFrame:
 
 def auth_failure_bursts(spark: SparkSession, archive: str) -> DataFrame:
     """The addresses that were refused with status 401 ten times within a minute."""
-    return failures.refusal_bursts(parsed_requests(read_messages(spark, archive)))
+    refused = requests_with_status(read_messages(spark, archive), UNAUTHORIZED)
+    return failures.refusal_bursts(refused)
 
 
 def traffic_anomalies(

@@ -57,19 +57,15 @@ def incidents(
     )
 
 
-def signatures(responses: DataFrame, as_of: datetime, recent: timedelta = DAY) -> DataFrame:
-    """Each site's failures grouped by their wording, so that every problem shows once."""
-    return (
-        responses.where("is_failure")
-        .groupBy("site", detail_signature(F.col("detail")).alias("signature"))
-        .agg(
-            F.count("*").alias("failures"),
-            F.count_distinct("page").alias("pages"),
-            F.min("moment").alias("first_seen"),
-            F.max("moment").alias("last_seen"),
-            F.count_if(F.col("stamp_us") >= micros(as_of - recent)).alias("recent"),
-            F.min(F.struct("stamp_us", "detail"))["detail"].alias("example"),
-        )
+def signatures(failures: DataFrame, as_of: datetime, recent: timedelta = DAY) -> DataFrame:
+    """Each site's `parsed_failures` grouped by their wording, so that every problem shows once."""
+    return failures.groupBy("site", detail_signature(F.col("detail")).alias("signature")).agg(
+        F.count("*").alias("failures"),
+        F.count_distinct("page").alias("pages"),
+        F.min("moment").alias("first_seen"),
+        F.max("moment").alias("last_seen"),
+        F.count_if(F.col("stamp_us") >= micros(as_of - recent)).alias("recent"),
+        F.min(F.struct("stamp_us", "detail"))["detail"].alias("example"),
     )
 
 
@@ -86,13 +82,12 @@ def availability(requests: DataFrame) -> DataFrame:
     return fill_gaps(hours, HOUR, ["site"], at="hour_start").withColumns(shares)
 
 
-def refusal_bursts(requests: DataFrame, span: timedelta = MINUTE, min_size: int = 10) -> DataFrame:
-    """The addresses that got status 401 at least `min_size` times within any one span.
+def refusal_bursts(refused: DataFrame, span: timedelta = MINUTE, min_size: int = 10) -> DataFrame:
+    """The addresses that made at least `min_size` of the refused requests within any one span.
 
     A span that starts in a block of its own length holds the rest of that block and the start of
     the next. So one running sum per block sizes all its spans, however hard an address tries.
     """
-    refused = requests.where(F.col("status_code") == 401)
     refusals = materialize(refused.groupBy("client_ip", "site", "stamp_us").count())
     stamp, n = F.col("stamp_us"), F.col("count")
     edges = F.array(

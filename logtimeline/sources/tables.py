@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtimeline.sources.filesystem import Folder
+from logtimeline.workspace import materialize
 
 VERSION = "table_version"
 _STATE_FILE = "_state.json"
@@ -110,24 +111,26 @@ class Table:
         if replaced:
             self._commit(state, change(self._scan(state, replaced).drop(VERSION)), None, kept)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> bool:
-        """Append the rows whose key, which is never null, the table does not hold yet.
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key, which is never null, the table does not hold yet.
 
         A key must determine its partition, as only the partitions that `rows` touch are searched.
-        Finding them takes a pass over `rows`, so pass rows that are cheap to read.
+        Their key and partition columns are read more than once.
         """
-        if self.holds(batch):
-            return False
-        if self.version():
-            stored = self.read()
-            for name in self.partition_by:
-                touched = rows.agg(F.collect_set(F.col(name).cast("string"))).first()[0]
-                kind = rows.schema[name].dataType
-                stored = stored.where(F.col(name).isin([F.lit(v).cast(kind) for v in touched]))
-            # Looking the new keys up first lets a small batch avoid a shuffle of the stored ones.
-            known = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
-            rows = rows.join(known, list(key), "left_anti").select(rows.columns)
-        return self.append(rows, batch)
+        if not self.version():
+            return rows
+        stored = self.read()
+        for name in self.partition_by:
+            touched = rows.agg(F.collect_set(F.col(name).cast("string"))).first()[0]
+            kind = rows.schema[name].dataType
+            stored = stored.where(F.col(name).isin([F.lit(text).cast(kind) for text in touched]))
+        # The overlap is found from the keys alone. While it is small, no whole row is shuffled.
+        known = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
+        return rows.join(materialize(known), list(key), "left_anti").select(rows.columns)
+
+    def insert_new(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> bool:
+        """Append the `unseen` rows."""
+        return not self.holds(batch) and self.append(self.unseen(rows, key), batch)
 
     def obsolete_folders(self) -> list[str]:
         """The folders, relative to the table's, that only readers of older versions still need."""

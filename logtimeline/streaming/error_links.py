@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtimeline.functions.clock import SECOND, bucket_number, interval
 from logtimeline.functions.messages import ALLOWED_DELAY, is_punctual
 from logtimeline.operators.matching import ANSWER_TOLERANCE
-from logtimeline.operators.traffic import parsed_requests, parsed_responses
+from logtimeline.operators.traffic import SERVER_ERRORS, parsed_failures, requests_with_status
 from logtimeline.sources.filesystem import Folder
 from logtimeline.sources.tables import Batch, Table
 from logtimeline.sources.topic_store import MESSAGE_KEY
@@ -46,14 +46,12 @@ class ErrorLinksJob(StreamJob):
         slot = bucket_number(stamp, self.tolerance)
         punctual = source.where(is_punctual())
         errors = (
-            parsed_requests(punctual)
-            .where("is_server_error")
+            requests_with_status(punctual, SERVER_ERRORS)
             .select(*_ERROR, "site", slot.alias("slot"))
             .withWatermark("moment", _WATERMARK)
         )
         failures = (
-            parsed_responses(punctual)
-            .where("is_failure")
+            parsed_failures(punctual)
             .select(
                 F.col("site").alias("failure_site"),
                 F.col("page").alias("failure_page"),
