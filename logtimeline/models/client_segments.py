@@ -29,8 +29,7 @@ def segment_clients(behaviour: DataFrame, k: int = 4, attempts: int = 3) -> Data
     if clients.isEmpty():
         return clients.withColumn("cluster_no", F.lit(0))
     points = clients.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    fits = (
-        KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_no").fit(points)
-        for seed in range(attempts)
-    )
+    # The default solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(k=k, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster_no")
+    fits = (learner.fit(points, {learner.seed: seed}) for seed in range(attempts))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

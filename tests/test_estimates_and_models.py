@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import WEEK
-from logtimeline.models.client_segments import FEATURES
+from logtimeline.models.client_segments import FEATURES, client_behaviour, segment_clients
 from logtimeline.models.error_risk import score_requests, train_error_model
 from logtimeline.models.forecast import learn_rhythm
 from logtimeline.models.templates import WILDCARD, assign_templates
@@ -119,6 +119,14 @@ def test_client_segments_are_tight(spark, sample_archive):
     assert own.sum() <= 0.45 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("statuses", [[200], [200, 200, 401, 401, 401]])
+def test_few_kinds_of_client_make_few_segments(spark, statuses):
+    sent = [request(0, status=code, address=f"192.0.2.{n}") for n, code in enumerate(statuses)]
+    segments = segment_clients(client_behaviour(parsed_requests(messages(spark, sent * 10))))
+    kinds = set(rows(segments, "cluster_no", "refused_share"))
+    assert len(kinds) == len(dict(kinds)) == len(set(statuses))
+
+
 def test_planted_templates_are_recovered(spark):
     # The messages and names are made up for the test.
     templates = [
