@@ -21,19 +21,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = 500_000) -> DataFrame:
-    """For edges in two string columns, each `node` with the least node of its component, `root`.
+    """Each `node` of the edges with the least node of its component, `root`.
 
-    Roots have no row of their own.
+    The edges are two columns of strings or of integers. Roots have no row of their own.
     """
+    kind = edges.dtypes[0][1]
 
-    def merged(pairs: DataFrame) -> DataFrame:
+    def merged(pairs: DataFrame, count: int) -> DataFrame:
+        # The fuller a task is, the more of its edges meet.
+        held = pairs.distinct().coalesce(count // edges_in_memory + 1)
         step = partial(_merge_held_edges, limit=edges_in_memory)
-        return materialize(map_row_stream(pairs.distinct(), step, "node string, root string"))
+        return materialize(map_row_stream(held, step, f"node {kind}, root {kind}"))
 
-    links = merged(edges)
+    edges = materialize(edges)
+    links = merged(edges, edges.count())
+    discard(edges)
     while not _are_stars(links):
         lowered = materialize(_large_star(links))
-        previous, links = links, merged(_small_star(lowered))
+        previous, links = links, merged(_small_star(lowered), lowered.count())
         discard(previous, lowered)
     return links.distinct()
 
@@ -73,7 +78,7 @@ def _merge_held_edges(edges: Iterable[tuple], limit: int) -> Iterator[tuple]:
             yield node, _root(parents, node)
 
 
-def _root(parents: dict[str, str], node: str) -> str:
+def _root(parents: dict, node: str | int) -> str | int:
     while node in parents:
         parent = parents[node]
         parents[node] = parents.get(parent, parent)

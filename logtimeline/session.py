@@ -52,6 +52,13 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.checkpointing."
             "FileSystemBasedCheckpointFileManager"
         )
+    with sql_defaults(spark, wanted):
+        yield
+
+
+@contextmanager
+def sql_defaults(spark: SparkSession, wanted: Mapping[str, object]) -> Iterator[None]:
+    """Within a block, give a value to those settings under `spark.sql` that have none."""
     with ExitStack() as undo:
         for suffix, value in wanted.items():
             name = f"spark.sql.{suffix}"

@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtimeline.session import sql_defaults
 from logtimeline.sources.filesystem import Folder
 
 _run_folders: dict[tuple[str, str | None], str] = {}
@@ -38,11 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy cuts the lineage and outlives any executor. It also has a measured size, so Spark
     broadcasts it to a join only if it is really small, and otherwise shuffles both sides, where
-    adaptive execution can split hot keys.
+    adaptive execution can split hot keys. The shuffle files behind it are freed at once.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    with sql_defaults(spark, {"classic.shuffleDependency.fileCleanup.enabled": True}):
+        rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _materialized[table] = path
     return table
