@@ -1,6 +1,7 @@
 """Keeping topics healthy: retention, repair of event times, and validation."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,37 @@ from logtimeline.workspace import materialize
 _PARTITION = ["topic", "partition_no"]
 
 
+class Upkeep(NamedTuple):
+    """What maintaining a store did to each partition, and to the store's obsolete files."""
+
+    partitions: DataFrame
+    freed_bytes: int
+    waiting_bytes: int
+
+
+def maintain_store(
+    store: TopicStore, as_of: datetime, days: int = RETENTION_DAYS, max_parts: int = 16
+) -> Upkeep:
+    """Expire old messages, merge the days of more than `max_parts` writes, and remove what may go.
+
+    Each step changes the store at once, and a second call changes no message. `freed_bytes` counts
+    only files that are gone. `waiting_bytes` counts those that a lagging consumer may still need,
+    and those of earlier runs, which are left for their owner to remove.
+    """
+    already_freed = store.freed_bytes
+    report = enforce_retention(store, as_of, days).withColumnRenamed("freed_bytes", "expired_bytes")
+    partitions = materialize(report)
+    store.compact(max_parts)
+    store.vacuum()
+    waiting = sum((store.folder / name).size() for name in store.obsolete_folders())
+    return Upkeep(partitions, store.freed_bytes - already_freed, waiting)
+
+
 def enforce_retention(store: TopicStore, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
-    """Delete the messages that are `days` old, and report what each partition kept and lost."""
+    """Delete the messages that are `days` old, and report what each partition kept and lost.
+
+    `freed_bytes` is the payload that left the topics. `maintain_store` tells what left the disk.
+    """
     cutoff = as_of - days * DAY
     lost = materialize(
         store.expired(cutoff)

@@ -23,6 +23,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files within."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 

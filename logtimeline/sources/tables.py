@@ -19,6 +19,7 @@ from logtimeline.sources.filesystem import Folder
 from logtimeline.workspace import materialize
 
 VERSION = "table_version"
+MAX_PARTS = 32
 _STATE_FILE = "_state.json"
 
 
@@ -48,19 +49,27 @@ class Table:
 
     With a `schema`, the table reads as empty before its first write. Writes return False if their
     batch was already taken, and then do not compute their rows.
+
+    With `max_parts`, an append that finds that many first merges the newest ones. A part is merged
+    only once as much has been written after it, so small appends never rewrite a large table.
     """
 
+    _format = "parquet"
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str | StructType | None = None,
         partition_by: Sequence[str] = (),
+        max_parts: int | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self.max_parts = max_parts
+        self.freed_bytes = 0
         self._own_folders: set[str] = set()
 
     def version(self) -> int:
@@ -79,7 +88,7 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
         state = self._state()
-        return self._scan(state, state.folders).drop(VERSION)
+        return self._merged(state, state.folders)
 
     def read_last_batch(self, writer: str) -> DataFrame:
         """The rows of a writer's last batch, without a scan of the rest."""
@@ -94,6 +103,9 @@ class Table:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Add rows. Columns that are new to the table are null in its earlier rows."""
         state = self._state()
+        if self.max_parts and len(state.folders) >= self.max_parts and not state.holds(batch):
+            self._merge_newest_parts(state)
+            state = self._state()
         return self._commit(state, rows, batch, kept=state.folders)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> bool:
@@ -111,15 +123,16 @@ class Table:
         if replaced:
             self._commit(state, change(self._scan(state, replaced).drop(VERSION)), None, kept)
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def unseen(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> DataFrame:
         """The rows whose key, which is never null, the table does not hold yet.
 
         A key must determine its partition, as only the partitions that `rows` touch are searched.
-        Their key and partition columns are read more than once.
+        Their key and partition columns are read more than once. `among` narrows the search by a
+        test that all of their keys pass.
         """
         if not self.version():
             return rows
-        stored = self.read()
+        stored = self.read() if among is None else self.read().where(among)
         for name in self.partition_by:
             touched = rows.agg(F.collect_set(F.col(name).cast("string"))).first()[0]
             kind = rows.schema[name].dataType
@@ -144,11 +157,29 @@ class Table:
                 obsolete += [part for part in self._partitions(name) if part not in live]
         return obsolete
 
+    def removable_folders(self) -> list[str]:
+        """The obsolete folders that no known reader needs."""
+        return self.obsolete_folders()
+
     def vacuum(self) -> None:
-        """Remove the obsolete folders that this object wrote. Those of other runs are left."""
-        for name in self.obsolete_folders():
+        """Remove the removable folders that this object wrote, and add them to `freed_bytes`."""
+        for name in self.removable_folders():
             if name.partition("/")[0] in self._own_folders:
-                (self.folder / name).remove()
+                folder = self.folder / name
+                size = folder.size()
+                folder.remove()
+                self.freed_bytes += 0 if folder.exists() else size
+
+    def _merge_newest_parts(self, state: _State) -> None:
+        sizes = [(self.folder / name).size() for name in state.folders]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        first = next(outgrown, len(sizes) - 2)
+        # Parts are removed one merge late, so that running reads can finish.
+        self.vacuum()
+        self._commit(state, self._merged(state, state.folders[first:]), None, state.folders[:first])
+
+    def _merged(self, state: _State, folders: Sequence[str]) -> DataFrame:
+        return self._scan(state, folders).drop(VERSION)
 
     def _state(self) -> _State:
         version = self.version()
@@ -173,7 +204,8 @@ class Table:
             return self.spark.range(1).select(*nulls).limit(0)
         schema = StructType.fromJson(state.schema).add(VERSION, "long")
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*((self.folder / name).path for name in folders)).select(schema.names)
+        paths = [(self.folder / name).path for name in folders]
+        return reader.load(paths, self._format).select(schema.names)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing makes few files of small partitions and several of a large one.
@@ -194,7 +226,7 @@ class Table:
         pending = self.folder / pending_name
         committed = _State(version, schema.jsonValue(), [*kept, name], batches)
         try:
-            rows.write.partitionBy(*self.partition_by).parquet(pending.path)
+            rows.write.save(pending.path, self._format, partitionBy=self.partition_by)
             pending.write_json(_STATE_FILE, asdict(committed))
             pending.move_to(self.folder / name)
         finally:
@@ -210,8 +242,7 @@ class KeyedTable(Table):
     """A table with one row per key, changed by upserts that write only the changed rows.
 
     Reads merge the rows of a key. By default the latest wins; `combine` gives an aggregate, such
-    as a sum, for each column that merges otherwise. After `max_parts` upserts the merged rows
-    are written as one part, which keeps reads fast.
+    as a sum, for each column that merges otherwise.
     """
 
     def __init__(
@@ -221,34 +252,53 @@ class KeyedTable(Table):
         schema: str | StructType,
         key: Sequence[str],
         combine: Mapping[str, Callable[[str], Column]] | None = None,
-        max_parts: int = 32,
+        max_parts: int = MAX_PARTS,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_parts=max_parts)
         self.key = list(key)
         self.combine = dict(combine or {})
-        self.max_parts = max_parts
-
-    def read(self) -> DataFrame:
-        return self._merged(self._state())
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Merge in rows that have distinct keys."""
-        state = self._state()
-        if len(state.folders) >= self.max_parts:
-            # Parts are removed one compaction late, so that running reads can finish.
-            self.vacuum()
-            self._commit(state, self._merged(state), None, kept=[])
         return self.append(rows.select(self.schema.names), batch)
 
-    def _merged(self, state: _State) -> DataFrame:
-        rows = self._scan(state, state.folders)
-        if len(state.folders) > 1:
+    def _merged(self, state: _State, folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(state, folders)
+        if len(folders) > 1:
             values = [name for name in self.schema.names if name not in self.key]
             merged = (self.combine.get(name, _latest)(name).alias(name) for name in values)
             rows = rows.groupBy(*self.key).agg(*merged)
         return rows.select(self.schema.names)
 
 
+class ScreenedTable(Table):
+    """Accepted rows and their quarantine, in two folders that one pass over the input fills.
+
+    A written row is rejected if it has a `reason`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, partition_by=["is_rejected"])
+
+    def accepted(self) -> DataFrame:
+        return self.read().where(~F.col("is_rejected")).drop("is_rejected", "reason")
+
+    def rejected(self) -> DataFrame:
+        return self.read().where("is_rejected").drop("is_rejected")
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("is_rejected", F.col("reason").isNotNull())
+
+
+class TextTable(Table):
+    """One string column, besides the partitions, kept as UTF-8 text in the given order."""
+
+    _format = "text"
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 def _version_folder(version: int) -> str:
     return f"{VERSION}={version:010}"
 

@@ -1,7 +1,9 @@
 """Topics kept as Parquet, for running without a broker and for keeping history cheaply."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,28 +23,37 @@ MESSAGE_COLUMNS = (*MESSAGE_KEY, "payload", "stamp_us", "arrived_at")
 # monotonically_increasing_id() counts a task's rows in this many low bits.
 _ROW_BITS = 33
 _STREAM_START_FILE = "topic_store_start.json"
+_CONSUMERS = "_consumers"
 
 
 class TopicStore(Table):
     """Messages in one folder per day of their stamp, sorted by topic within each file.
 
     Appended rows need `topic`, `payload` and `stamp_us`. Further columns are stored like message
-    headers. Rows that bring a partition and offset keep them. For the others, each writing task
-    is a partition and each write has its own range of offsets, so positions are unique and rise
-    from write to write, without any task waiting for another's count.
+    headers. Rows that bring a partition and offset keep them, and are sorted by `sort_by`. For the
+    others, each writing task is a partition and each write has its own range of offsets, so
+    positions are unique and rise from write to write, without any task waiting for another's count.
     """
 
-    def __init__(self, spark: SparkSession, path: str, headers: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        headers: str | None = None,
+        sort_by: Sequence[str] = MESSAGE_KEY,
+    ):
         schema = ", ".join(filter(None, (MESSAGE_SCHEMA, headers, "stamp_day bigint")))
         super().__init__(spark, path, schema, partition_by=["stamp_day"])
+        self.sort_by = list(sort_by)
 
     def stream(self, checkpoint: str | None = None, batch_bytes: int | None = None) -> DataFrame:
         """Stream the present messages and all later ones, each once.
 
         Pass the consuming query's `checkpoint` if it may be restarted after an `expire` or a
-        `compact`, so that it can tell the messages which those rewrote from new ones.
+        `compact`, so that it can tell the messages which those rewrote from new ones. The store
+        then also keeps the replaced files for it; see `reading`.
         """
-        self.folder.create()
+        (self._consumer(checkpoint) if checkpoint else self.folder).create()
         schema = f"{MESSAGE_SCHEMA}, rewritten boolean, {VERSION} bigint, stamp_day bigint"
         reader = self.spark.readStream.schema(schema)
         if batch_bytes:
@@ -57,6 +68,32 @@ class TopicStore(Table):
         added = (version > start["version"]) & F.col("rewritten").isNull()
         return reader.parquet(self.folder.path).where(present | added).select(*MESSAGE_COLUMNS)
 
+    @contextmanager
+    def reading(self, checkpoint: str) -> Iterator[DataFrame]:
+        """A `stream` for a block that reads it to its present end, which the store then notes.
+
+        Replaced files are kept until all consumers are known to be past them, or their day expires.
+        """
+        version = self.version()
+        yield self.stream(checkpoint)
+        (self._consumer(checkpoint) / f"{version:010}").create()
+
+    def removable_folders(self) -> list[str]:
+        consumers = self.folder / _CONSUMERS
+        noted = (int((consumers / name).last_name("*") or 0) for name in consumers.names())
+        read_by_all, live_days = min(noted, default=self.version()), self.partition_writes()
+
+        def is_needed(part: str) -> bool:
+            version, day = (name.partition("=")[2] for name in part.split("/"))
+            return int(version) > read_by_all and day in live_days
+
+        removable = []
+        for folder in self.obsolete_folders():
+            parts = self._partitions(folder)
+            unneeded = [part for part in parts if not is_needed(part)]
+            removable += [folder] if unneeded == parts else unneeded
+        return removable
+
     def expired(self, cutoff: datetime) -> DataFrame:
         """The messages stamped at or before `cutoff`."""
         old_days = self.read().where(F.col("stamp_day") <= stamp_day_of(cutoff))
@@ -65,7 +102,8 @@ class TopicStore(Table):
     def expire(self, cutoff: datetime) -> bool:
         """Delete the expired messages, and return whether there were any.
 
-        Earlier days are dropped whole, so only the day of the cutoff is rewritten.
+        Earlier days are dropped whole, so only the day of the cutoff is rewritten. Its old files
+        stay while a consumer may have yet to read the kept messages in them.
         """
         if self.expired(cutoff).isEmpty():
             return False
@@ -92,7 +130,7 @@ class TopicStore(Table):
         headers = [name for name in rows.columns if name not in MESSAGE_COLUMNS]
         rows = super()._arrange(rows.withColumn("stamp_day", stamp_day()))
         if "msg_offset" in rows.columns:
-            return rows.sortWithinPartitions("stamp_day", *MESSAGE_KEY)
+            return rows.sortWithinPartitions("stamp_day", *self.sort_by)
         first_offset = (self.version() + 1) << _ROW_BITS
         return rows.sortWithinPartitions("stamp_day", "topic", *headers, "stamp_us").withColumns(
             {
@@ -102,6 +140,11 @@ class TopicStore(Table):
             }
         )
 
+    def _consumer(self, checkpoint: str) -> Folder:
+        """The folder that announces a consumer, and names the versions that it has read."""
+        location = Folder(self.spark, checkpoint).absolute().path
+        return self.folder / _CONSUMERS / sha256(location.encode()).hexdigest()[:16]
+
     def _stream_start(self, checkpoint: str | None) -> dict:
         """The store's version at a stream's first start, and each day's oldest live write then."""
         saved = Folder(self.spark, checkpoint) if checkpoint else None

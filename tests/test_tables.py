@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import DAY
+from logtimeline.plans.maintenance import maintain_store
 from logtimeline.sources.tables import Batch, KeyedTable, Table
 from logtimeline.sources.topic_store import TopicStore
 from logtimeline.sources.topics import read_topic, write_topic
@@ -26,7 +27,8 @@ def data_files(folder: Path) -> set[Path]:
 def mirrored(store: TopicStore, folder: Path) -> list[int]:
     """Let a stream with its progress in `folder` catch up, and list all offsets that it got."""
     job = MirrorJob(store.spark, str(folder))
-    job.catch_up(store.stream(job.checkpoint))
+    with store.reading(job.checkpoint) as stream:
+        job.catch_up(stream)
     return [offset for offset, in rows(job.result(), "msg_offset")]
 
 
@@ -100,6 +102,17 @@ def test_upserts_merge_and_stay_compact(spark, tmp_path, combine, expected):
     assert len(list(tmp_path.iterdir())) <= 4
 
 
+def test_forty_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, PAIRS, ["name"], {"n": F.sum}, max_parts=8)
+    table.upsert(spark.range(50_000).selectExpr("md5(string(id)) name", "1L n"))
+    large = set(table.read().inputFiles())
+    for number in range(40):
+        table.upsert(spark.sql(f"SELECT md5('{number % 3}') name, 1L n"), Batch("feed", number))
+    assert large < set(table.read().inputFiles())
+    assert len(table.read().inputFiles()) < len(large) + 8
+    assert rows(table.read().agg(F.count("n"), F.sum("n"), F.max("n"))) == [(50_000, 50_040, 15)]
+
+
 def test_vacuum_removes_only_what_the_same_object_wrote(spark, tmp_path):
     Table(spark, tmp_path).append(spark.range(1))
     table = Table(spark, tmp_path)
@@ -149,6 +162,23 @@ def test_expiry_frees_files_and_streams_see_each_message_once(spark, tmp_path):
     assert mirrored(store, tmp_path / "late") == [2, 3, 4]
 
 
+def test_a_stream_that_lags_across_an_expiry_gets_every_kept_message_once(spark, tmp_path):
+    store = TopicStore(spark, tmp_path / "store")
+    store.append(messages(spark, [("requests", "x", at(1))]))
+    job = MirrorJob(spark, str(tmp_path / "lagging"))
+    job.catch_up(store.stream(job.checkpoint))
+    store.append(messages(spark, [("requests", "x", at(-1)), ("requests", "x", at(2))], 1))
+
+    upkeep = maintain_store(store, NOON + 30 * DAY)
+    assert upkeep.freed_bytes == 0 < upkeep.waiting_bytes
+    assert [n for n in mirrored(store, tmp_path / "lagging") if n != 1] == [0, 2]
+
+    again = maintain_store(store, NOON + 30 * DAY)
+    assert (again.freed_bytes, again.waiting_bytes) == (upkeep.waiting_bytes, 0)
+    assert len(data_files(tmp_path / "store")) == 1
+    assert mirrored(store, tmp_path / "new") == [0, 2]
+
+
 def test_a_stream_skips_expired_files_that_another_run_left(spark, tmp_path):
     sent = messages(spark, [("requests", "x", at(second)) for second in (-90_000, 0, 1, 90_000)])
     TopicStore(spark, tmp_path / "store").append(sent)
