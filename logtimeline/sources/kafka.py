@@ -15,6 +15,9 @@ TIME_SOURCES = ("header", "record", "scaled", "line")
 # Spark's Kafka sink cannot set a record's timestamp, so the event time travels in a header.
 STAMP_HEADER = "stamp_us"
 
+# The `timestampType` of a record whose timestamp was set by the broker, and not by its producer.
+LOG_APPEND_TIME = 1
+
 
 def is_kafka(location: str) -> bool:
     """Whether a location names brokers, as in `kafka://one:9092,two:9092`."""
@@ -49,15 +52,18 @@ def from_records(records: DataFrame, time_from: str = "header", zone: str = "UTC
     - `record`: the record's timestamp;
     - `scaled`: the same field, from producers that put microseconds where milliseconds belong;
     - `line`: the time in the text, local to `zone` without an offset, else the record's timestamp.
+
+    Only a broker's timestamp proves when a record arrived. A producer's counts up to the time of
+    reading, so that a clock that runs ahead cannot make a message punctual and move a watermark.
     """
     if time_from not in TIME_SOURCES:
         raise ValueError(f"Unknown time source {time_from!r}; choose from {TIME_SOURCES}")
-    stamp = F.unix_micros("timestamp")
-    arrival = F.col("timestamp")
+    stamp, by_broker = F.unix_micros("timestamp"), F.col("timestampType") == LOG_APPEND_TIME
     if time_from == "scaled":
-        stamp = F.unix_millis("timestamp")
-        arrival = F.timestamp_micros(stamp)
-    elif time_from == "header":
+        stamp = F.when(by_broker, stamp).otherwise(F.unix_millis("timestamp"))
+    claimed = F.timestamp_micros(stamp)
+    arrival = F.when(by_broker, claimed).otherwise(F.least(claimed, F.current_timestamp()))
+    if time_from == "header":
         header = F.get(F.filter("headers", lambda entry: entry["key"] == STAMP_HEADER), 0)
         stamp = F.coalesce(header["value"].cast("string").try_cast("bigint"), stamp)
     elif time_from == "line":

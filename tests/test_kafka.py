@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from logtimeline.functions.clock import micros
+from logtimeline.functions.clock import DAY, micros
+from logtimeline.functions.messages import is_punctual
 from logtimeline.sources import kafka
 from tests.builders import at, messages, response
 from tests.comparison import rows
@@ -13,7 +14,7 @@ from tests.comparison import rows
 def records(spark):
     """A line written at 1 s and stamped with 2 s, from a broker that got it at 3 s."""
     sent = kafka.to_records(messages(spark, [("responses", response(1)[1], at(2))]))
-    added = {"partition": F.lit(4), "offset": F.lit(5).cast("bigint")}
+    added = {"partition": F.lit(4), "offset": F.lit(5).cast("bigint"), "timestampType": F.lit(0)}
     return sent.withColumns(added).withColumn("timestamp", F.timestamp_micros(F.lit(micros(at(3)))))
 
 
@@ -33,6 +34,19 @@ def test_microseconds_in_the_millisecond_field_are_scaled_back(records):
     assert rows(kafka.from_records(scaled, "scaled"), "stamp_us") == [(micros(at(2)),)]
 
 
+@pytest.mark.parametrize(
+    "time_from, stamped", [("record", F.timestamp_micros), ("scaled", F.timestamp_millis)]
+)
+def test_a_producers_stamp_in_the_future_is_not_punctual(records, time_from, stamped):
+    ahead = records.withColumn("timestamp", stamped(F.lit(micros(at(0) + 36_500 * DAY))))
+    assert kafka.from_records(ahead, time_from).where(is_punctual()).isEmpty()
+
+
+def test_a_brokers_stamp_is_the_arrival_and_is_never_scaled(records):
+    appended = records.withColumn("timestampType", F.lit(kafka.LOG_APPEND_TIME))
+    assert rows(kafka.from_records(appended, "scaled"), "arrived_at") == [(at(3),)]
+
+
 def test_readers_start_at_the_earliest_offset():
     assert kafka.reader_options("kafka://one:9092,two:9092", ["a", "b"]) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
