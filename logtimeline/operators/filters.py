@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import DAY, micros
@@ -20,9 +20,20 @@ def retain_recent(messages: DataFrame, as_of: datetime, days: int = RETENTION_DA
     The test is on the raw stamp, so that scans skip old row groups, and a topic store's old days.
     """
     cutoff = as_of - days * DAY
-    if "stamp_day" in messages.columns:
-        messages = messages.where(F.col("stamp_day") >= stamp_day_of(cutoff))
-    return messages.where(F.col("stamp_us") > micros(cutoff))
+    recent_days = _on_days(messages, F.col("stamp_day") >= stamp_day_of(cutoff))
+    return recent_days.where(F.col("stamp_us") > micros(cutoff))
+
+
+def stamped_from(messages: DataFrame, start: datetime) -> DataFrame:
+    """Keep the messages stamped at or after `start`. Scans skip the others."""
+    later_days = _on_days(messages, F.col("stamp_day") >= stamp_day_of(start))
+    return later_days.where(F.col("stamp_us") >= micros(start))
+
+
+def stamped_before(messages: DataFrame, end: datetime) -> DataFrame:
+    """Keep the messages stamped before `end`. Scans skip the others."""
+    earlier_days = _on_days(messages, F.col("stamp_day") <= stamp_day_of(end))
+    return earlier_days.where(F.col("stamp_us") < micros(end))
 
 
 def exclude_levels(messages: DataFrame, rule: LevelRule | None) -> DataFrame:
@@ -44,3 +55,7 @@ def filter_levels(messages: DataFrame, rule: LevelRule | None, level_mode: str)
     if level_mode not in LEVEL_MODES:
         raise ValueError(f"Unknown level mode {level_mode!r}; choose from {LEVEL_MODES}")
     return (exclude_levels if level_mode == "exclude" else accept_levels)(messages, rule)
+
+
+def _on_days(messages: DataFrame, chosen: Column) -> DataFrame:
+    return messages.where(chosen) if "stamp_day" in messages.columns else messages

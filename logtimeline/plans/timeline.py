@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import (
     DAY,
+    EPOCH,
     HOUR,
     MINUTE,
     floor_time,
@@ -18,8 +19,8 @@ from logtimeline.functions.clock import (
     utc_day,
 )
 from logtimeline.functions.levels import DEFAULT_RULE, LevelRule
-from logtimeline.functions.messages import SERIES, in_series
-from logtimeline.operators.filters import filter_levels, retain_recent
+from logtimeline.functions.messages import REQUESTS, SERIES, in_series
+from logtimeline.operators.filters import filter_levels, retain_recent, stamped_before, stamped_from
 from logtimeline.operators.messages import label_messages
 from logtimeline.operators.series import (
     align_series,
@@ -58,8 +59,23 @@ def request_response_timeline(
     """The `requests` and `responses` of all sites in each bucket, `range_end`, of a preset.
 
     By default, responses are the application lines that mention none of the routine levels.
+
+    Only the messages of the shown buckets are counted. Older ones decide just whether the chart may
+    begin with empty buckets, and the search for one of those stops at the first.
     """
-    return chart(minute_counts(messages, as_of, rule, level_mode), as_of, preset)
+    grain, lookback = _preset(preset)
+    horizon = EPOCH + timedelta(microseconds=micros(as_of)) - lookback
+    first_shown = horizon + (EPOCH - horizon) % grain
+    # A minute is labelled by its end, so a bucket's messages begin a minute before it.
+    start = first_shown - MINUTE
+    counts = minute_counts(stamped_from(messages, start), as_of, rule, level_mode)
+    older = _counted_events(stamped_before(messages, start), as_of, rule, level_mode)
+    if not older.isEmpty():
+        zero = (F.lit(REQUESTS), instant(first_shown), F.lit(0))
+        counts = counts.select(
+            F.inline(F.array(F.struct("*"), F.struct(*zero).cast(counts.schema)))
+        )
+    return chart(counts, as_of, preset)
 
 
 def minute_counts(
@@ -84,16 +100,24 @@ def regular_timeline(
 
 def chart(counts: DataFrame, as_of: datetime, preset: str = DEFAULT_PRESET) -> DataFrame:
     """The timeline of one preset from minute counts."""
-    if preset not in PRESETS:
-        raise ValueError(f"Unknown preset {preset!r}; choose from {list(PRESETS)}")
-    grain, lookback = PRESETS[preset]
+    grain, lookback = _preset(preset)
     return clip_lookback(regular_timeline(counts, grain), as_of, lookback)
 
 
 def chart_points(counts: DataFrame, as_of: datetime) -> DataFrame:
     """The points of all presets at once: `preset`, `range_end`, `series` and `n`."""
+    return to_long(preset_timelines(counts, as_of), ["preset"])
+
+
+def preset_timelines(counts: DataFrame, as_of: datetime) -> DataFrame:
+    """The timelines of all presets at once, told apart by `preset`."""
     timelines = regular_timeline(_for_each_preset(counts), _of_preset("grain"), ["preset"])
-    return to_long(clip_lookback(timelines, as_of, _of_preset("lookback")), ["preset"])
+    return clip_presets(timelines, as_of)
+
+
+def clip_presets(buckets: DataFrame, as_of: datetime) -> DataFrame:
+    """Keep the buckets that their `preset` shows at `as_of`."""
+    return clip_lookback(buckets, as_of, _of_preset("lookback"))
 
 
 def chart_extents(counts: DataFrame, as_of: datetime) -> DataFrame:
@@ -160,6 +184,12 @@ def _counted_events(
     return label_messages(filter_levels(retained, rule, level_mode))
 
 
+def _preset(name: str) -> Preset:
+    if name not in PRESETS:
+        raise ValueError(f"Unknown preset {name!r}; choose from {list(PRESETS)}")
+    return PRESETS[name]
+
+
 def _for_each_preset(rows: DataFrame) -> DataFrame:
     return rows.withColumn("preset", F.explode(F.lit(list(PRESETS))))
 

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from logtimeline.functions.clock import DAY, HOUR, MINUTE
+from logtimeline.functions.clock import DAY, HOUR, MINUTE, micros
 from logtimeline.operators.messages import rename_topics
 from logtimeline.operators.series import fill_gaps
 from logtimeline.plans.timeline import local_day_chart, minute_counts, request_response_timeline
@@ -105,3 +105,26 @@ def test_counting_pushes_its_filters_to_the_scan_and_shuffles_once(spark, archiv
     assert "GreaterThan(stamp_us," in plan and "StringEndsWith(topic,-requests)" in plan
     assert "ReadSchema: struct<topic:string,payload:binary,stamp_us:bigint>" in plan
     assert plan.count(") Exchange") == 1
+
+
+def test_a_chart_scans_only_the_minutes_that_it_shows(spark, archive, capsys):
+    stored = read_messages(spark, archive)
+    request_response_timeline(stored, clock("11:30:10"), preset="1h").explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert len(pushed) == 1
+    assert f"GreaterThanOrEqual(stamp_us,{micros(clock('10:30'))})" in pushed[0]
+
+
+@pytest.mark.parametrize(
+    "older, first_bucket",
+    [
+        (("requests", "counted", clock("10:28:59.999999")), "10:30"),
+        (("responses", "d t [INFO]", clock("10:00")), "10:32"),
+        (("requests", "on the cutoff", clock("11:30") - 30 * DAY), "10:32"),
+    ],
+)
+def test_only_older_counted_messages_make_a_chart_begin_with_zeros(spark, older, first_bucket):
+    sent = messages(spark, [older, ("requests", "shown", clock("10:31"))])
+    *zeros, last = timeline = rows(request_response_timeline(sent, clock("11:30"), preset="1h"))
+    assert timeline[0][0] == clock(first_bucket)
+    assert last == (clock("10:32"), 1, 0) and all(row[1:] == (0, 0) for row in zeros)
