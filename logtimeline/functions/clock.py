@@ -20,6 +20,11 @@ _ZONE_NAME = (
 )
 
 
+def wall_clock() -> datetime:
+    """The present time."""
+    return datetime.now(UTC)
+
+
 def micros(value: datetime | timedelta) -> int:
     """A length of time, or an instant's time since 1970, in microseconds. Naive means UTC."""
     if isinstance(value, datetime):

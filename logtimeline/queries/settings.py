@@ -4,3 +4,6 @@ from datetime import UTC, datetime
 
 # When the archive was taken. Queries that look back from "now" take it as their default.
 ARCHIVE_TIME = datetime(2024, 11, 5, 12, 15, tzinfo=UTC)
+
+# Into how many micro-batches a streaming job's replay of the archive is cut.
+REPLAY_WAVES = 2

@@ -1,25 +1,30 @@
 """The streaming jobs, run over the archived topics until they have read them all."""
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtimeline.functions.clock import MINUTE, shift
+from logtimeline.functions.clock import MINUTE, instant, shift
 from logtimeline.functions.levels import DEFAULT_RULE, LevelRule
 from logtimeline.functions.messages import (
     ALLOWED_DELAY,
-    REQUESTS,
-    RESPONSES,
     SERIES,
+    arrived_before,
     in_series,
+    payload_bytes,
     payload_text,
 )
+from logtimeline.operators.filters import retain_recent
 from logtimeline.operators.messages import Topics, decode_messages, select_topics
 from logtimeline.plans.loading import count_changes, count_table, merge_counts
-from logtimeline.queries.settings import ARCHIVE_TIME
+from logtimeline.plans.maintenance import maintain_store
+from logtimeline.queries.settings import ARCHIVE_TIME, REPLAY_WAVES
 from logtimeline.sources.archive import read_messages, read_table, stored_copy, stream_messages
 from logtimeline.sources.tables import Batch
+from logtimeline.sources.topic_store import TopicStore
 from logtimeline.sources.topics import read_topic_stream
 from logtimeline.streaming.alerts import FailureAlertsJob
 from logtimeline.streaming.clients import LastSeenJob
@@ -28,7 +33,7 @@ from logtimeline.streaming.counts import ChartFeedJob, CountsJob, read_counts, s
 from logtimeline.streaming.error_links import ErrorLinksJob
 from logtimeline.streaming.failure_rate import FailureRateJob
 from logtimeline.streaming.mirror import DropRedeliveriesJob, MirrorJob
-from logtimeline.streaming.replay import arrival_waves, replay
+from logtimeline.streaming.replay import arrival_waves, even_cuts, replay
 from logtimeline.streaming.sessions import UserSessionsJob
 from logtimeline.workspace import scratch_path
 
@@ -61,11 +66,13 @@ def stream_counts_restart(
     return count_changes(*readings).selectExpr("series", "range_end", "n_before AS n_at_stop", "n")
 
 
-def stream_counts_bounded_state(spark: SparkSession, archive: str) -> DataFrame:
+def stream_counts_bounded_state(
+    spark: SparkSession, archive: str, waves: int = REPLAY_WAVES
+) -> DataFrame:
     """Counts per topic and minute from a job that forgets windows after the allowed delay."""
     folder = scratch_path(spark, "counts")
     job = CountsJob(spark, folder, as_of=None, lateness=ALLOWED_DELAY, by=["topic"])
-    return replay(read_messages(spark, archive), job)
+    return replay(read_messages(spark, archive), job, waves)
 
 
 def stream_chart_feed(
@@ -77,11 +84,68 @@ def stream_chart_feed(
     return job.result()
 
 
-def resume_consumer_groups(spark: SparkSession, archive: str) -> DataFrame:
+def stream_chart_on_clock(
+    spark: SparkSession,
+    archive: str,
+    start_up: datetime = datetime(2024, 11, 5, tzinfo=UTC),
+    viewed_after_minutes: Sequence[int] = (0, 180, 735, 765, 2160),
+) -> DataFrame:
+    """What a dashboard that has run since start-up shows at each of several viewings."""
+    now, views = start_up, []
+    job = ChartFeedJob(spark, scratch_path(spark, "chart"), clock=lambda: now)
+    viewings = sorted(start_up + minutes * MINUTE for minutes in viewed_after_minutes)
+    cuts = [viewing + timedelta.resolution for viewing in viewings]
+    messages = read_messages(spark, archive).where(in_series(*SERIES) & arrived_before(cuts[-1]))
+    for stream, now in zip(arrival_waves(messages, cuts[:-1]), viewings):
+        job.catch_up(stream)
+        views.append(job.view().select(instant(now).alias("viewed_at"), "*"))
+    return reduce(DataFrame.union, views)
+
+
+def maintain_topic_store(
+    spark: SparkSession,
+    archive: str,
+    as_of: datetime = ARCHIVE_TIME,
+    stop_at: datetime = datetime(2024, 10, 6, 15, tzinfo=UTC),
+    later_writes: int = 3,
+) -> DataFrame:
+    """The kept messages that a lagging and a new consumer get from a store that is maintained."""
+    folder = scratch_path(spark, "maintained")
+    store = TopicStore(spark, f"{folder}/topics")
+
+    def deliveries(consumer: str, reading: str) -> DataFrame:
+        job = MirrorJob(spark, f"{folder}/{consumer}", target=f"{folder}/{reading}")
+        with store.reading(job.checkpoint) as stream:
+            job.catch_up(stream)
+        return retain_recent(job.result(), as_of).withColumn("reading", F.lit(reading))
+
+    messages = read_messages(spark, archive)
+    store.append(messages.where(arrived_before(stop_at)))
+    before = deliveries("lagging", "before")
+    unwritten = messages.where(~arrived_before(stop_at))
+    for cut in even_cuts(unwritten, later_writes):
+        store.append(unwritten.where(arrived_before(cut)))
+        unwritten = unwritten.where(~arrived_before(cut))
+    store.append(unwritten)
+
+    maintain_store(store, as_of, max_parts=1)
+    delivered = before.union(deliveries("lagging", "resumed")).union(deliveries("new", "fresh"))
+    store.vacuum()
+    return delivered.groupBy("reading", "topic", "partition_no").agg(
+        F.count("*").alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.sum(payload_bytes()).alias("payload_bytes"),
+    )
+
+
+def resume_consumer_groups(
+    spark: SparkSession, archive: str, waves: int = REPLAY_WAVES
+) -> DataFrame:
     """Deliver to each consumer group, across a restart, the messages that it has not yet read."""
     commits = read_table(spark, archive, "offset_commits")
     job = ConsumerGroupsJob(spark, scratch_path(spark, "consumers"), commits)
-    return replay(read_messages(spark, archive), job)
+    return replay(read_messages(spark, archive), job, waves)
 
 
 def stream_sliding_failure_rate(spark: SparkSession, archive: str) -> DataFrame:
@@ -91,31 +155,37 @@ def stream_sliding_failure_rate(spark: SparkSession, archive: str) -> DataFrame:
     return job.result()
 
 
-def stream_drop_redeliveries(spark: SparkSession, archive: str) -> DataFrame:
+def stream_drop_redeliveries(
+    spark: SparkSession, archive: str, waves: int = REPLAY_WAVES
+) -> DataFrame:
     """The topics without repeated deliveries."""
     job = DropRedeliveriesJob(spark, scratch_path(spark, "distinct-topics"))
     text = payload_text(F.col("payload")).alias("message_text")
-    kept = replay(read_messages(spark, archive), job)
+    kept = replay(read_messages(spark, archive), job, waves)
     return kept.select("topic", "stamp_us", text, "partition_no", "msg_offset")
 
 
-def stream_join_errors_to_failures(spark: SparkSession, archive: str) -> DataFrame:
+def stream_join_errors_to_failures(
+    spark: SparkSession, archive: str, waves: int = REPLAY_WAVES
+) -> DataFrame:
     """Each server error with the application failures logged just after it."""
-    return replay(read_messages(spark, archive), ErrorLinksJob(spark, scratch_path(spark, "links")))
+    job = ErrorLinksJob(spark, scratch_path(spark, "links"))
+    replay(read_messages(spark, archive), job, waves)
+    return job.settle()
 
 
-def stream_user_sessions(spark: SparkSession, archive: str) -> DataFrame:
+def stream_user_sessions(spark: SparkSession, archive: str, waves: int = REPLAY_WAVES) -> DataFrame:
     """Signed-in users' sessions, each closed after 30 idle minutes."""
     job = UserSessionsJob(spark, scratch_path(spark, "sessions"))
-    return replay(read_messages(spark, archive).where(in_series(REQUESTS)), job)
+    return replay(read_messages(spark, archive), job, waves)
 
 
 def stream_failure_alerts(
-    spark: SparkSession, archive: str, as_of: datetime = ARCHIVE_TIME
+    spark: SparkSession, archive: str, as_of: datetime = ARCHIVE_TIME, waves: int = REPLAY_WAVES
 ) -> DataFrame:
     """One alert per burst of application failures, with the time at which it cleared."""
     job = FailureAlertsJob(spark, scratch_path(spark, "alerts"))
-    replay(read_messages(spark, archive).where(in_series(RESPONSES)), job)
+    replay(read_messages(spark, archive), job, waves)
     return job.settle(as_of)
 
 

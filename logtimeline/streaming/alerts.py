@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtimeline.functions.clock import MINUTE, bucket_number, instant, interval, micros
+from logtimeline.functions.clock import MINUTE, bucket_number, instant, micros
 from logtimeline.functions.messages import ALLOWED_DELAY, is_punctual
 from logtimeline.operators.series import number_runs
 from logtimeline.operators.traffic import parsed_responses
-from logtimeline.sources.tables import Batch, KeyedTable
+from logtimeline.sources.tables import Batch, KeyedTable, Table
+from logtimeline.streaming.clock import with_ticks
 from logtimeline.streaming.job import StreamJob
+from logtimeline.workspace import materialize
 
 WINDOW = 5 * MINUTE
 
@@ -28,13 +30,12 @@ def alerts_from_windows(windows: DataFrame, known_until_us: int) -> DataFrame:
     if that one ends after `known_until_us`.
     """
     failures, responses, number = F.col("failures"), F.col("responses"), F.col("window_no")
-    uneasy = windows.where(failures * 100 > responses * CLEAR_PERCENT)
     raises = (failures >= RAISE_FAILURES) & (failures * 100 >= responses * RAISE_PERCENT)
     raised = F.bool_or(raises).over(Window.partitionBy("site", "run").orderBy(number))
     cleared_us = (F.max(number) + 2) * micros(WINDOW)
     cleared_at = F.timestamp_micros(F.when(cleared_us <= known_until_us, cleared_us))
     return (
-        number_runs(uneasy, ["site"], "window_no")
+        _uneasy_runs(windows)
         .withColumn("raised", raised)
         .where("raised")
         .groupBy("site", "run")
@@ -49,21 +50,22 @@ def alerts_from_windows(windows: DataFrame, known_until_us: int) -> DataFrame:
 
 
 class FailureAlertsJob(StreamJob):
-    """Counts punctual responses in `windows`, and upserts each change of an alert into `alerts`.
+    """Counts punctual responses per window, and upserts each change of an alert into `alerts`.
 
     Only windows that no punctual message can change any more are judged, so an alert is never
-    taken back, whatever the batches were.
-    """
+    taken back, whatever the batches were. Any message tells the time, so an application that fails
+    and then falls silent still raises one.
 
-    output_mode = "update"
+    `windows` holds only what later batches need: the windows that are not final, those of
+    unbroken trouble up to them, and a row without a site for the latest arrival.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.windows = KeyedTable(
+        self.windows = Table(
             spark,
             f"{folder}/windows",
             "site string, window_no bigint, responses bigint, failures bigint, arrived_us bigint",
-            key=["site", "window_no"],
         )
         self.alerts = KeyedTable(
             spark,
@@ -74,39 +76,57 @@ class FailureAlertsJob(StreamJob):
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return (
-            parsed_responses(source.where(is_punctual()))
-            .withWatermark("moment", interval(ALLOWED_DELAY))
-            .groupBy("site", F.window("moment", interval(WINDOW)))
-            .agg(
-                F.count("*").alias("responses"),
-                F.count_if("is_failure").alias("failures"),
-                F.max(F.unix_micros("arrived_at")).alias("arrived_us"),
-            )
-            .withColumn("window_no", bucket_number(F.unix_micros("window.start"), WINDOW))
+        responses = parsed_responses(source.where(is_punctual())).select(
+            "site",
+            bucket_number(F.col("stamp_us"), WINDOW).alias("window_no"),
+            F.lit(1).alias("responses"),
+            F.col("is_failure").cast("int").alias("failures"),
         )
+        return with_ticks(responses, source)
 
     def write(self, rows: DataFrame, batch: Batch) -> bool:
-        written = self.windows.upsert(rows, batch)
-        changed = self.windows.read_last_batch(batch.writer)
-        latest_arrival = changed.agg(F.max("arrived_us")).first()[0]
-        if latest_arrival is not None:
-            final_until = latest_arrival - micros(ALLOWED_DELAY)
-            final = self.windows.read().where(F.col("window_no") < final_until // micros(WINDOW))
-            self._record(alerts_from_windows(final, final_until), batch)
-        return written
+        if self.windows.holds(batch):
+            return False
+        held, number = self.windows.read(), F.col("window_no")
+        in_time = rows.where(number.isNull() | (number >= _final_until(held) // micros(WINDOW)))
+        windows = materialize(
+            in_time.unionByName(held)
+            .groupBy("site", "window_no")
+            .agg(
+                *(F.sum(name).alias(name) for name in ("responses", "failures")),
+                F.max("arrived_us").alias("arrived_us"),
+            )
+        )
+        final_until = _final_until(windows)
+        first_open = final_until // micros(WINDOW)
+        final = windows.where(number < first_open)
+        self.alerts.upsert(alerts_from_windows(final, final_until), batch)
+
+        goes_on = F.max(number).over(Window.partitionBy("site", "run")) == first_open - 1
+        ongoing = _uneasy_runs(final).withColumn("goes_on", goes_on).where("goes_on")
+        still_open = windows.where(number.isNull() | (number >= first_open))
+        # `windows` is written last: until then, a replayed batch starts from the same counts.
+        self.windows.vacuum()
+        return self.windows.replace(still_open.union(ongoing.select(windows.columns)), batch)
 
     def settle(self, as_of: datetime) -> DataFrame:
         """Judge the last windows too, once the stream has ended, and return all alerts.
 
         Those that had not cleared by `as_of` show as active.
         """
-        self._record(alerts_from_windows(self.windows.read(), micros(as_of)), None)
+        self.alerts.upsert(alerts_from_windows(self.windows.read(), micros(as_of)))
         cleared = F.col("cleared_at")
         return self.result().withColumn("cleared_at", F.when(cleared <= instant(as_of), cleared))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _record(self, alerts: DataFrame, batch: Batch | None) -> None:
-        self.alerts.upsert(alerts.subtract(self.alerts.read()), batch)
+
+def _uneasy_runs(windows: DataFrame) -> DataFrame:
+    """The windows that would not clear an alert, with the number of their unbroken `run`."""
+    uneasy = windows.where(F.col("failures") * 100 > F.col("responses") * CLEAR_PERCENT)
+    return number_runs(uneasy, ["site"], "window_no")
+
+
+def _final_until(windows: DataFrame) -> int:
+    return (windows.agg(F.max("arrived_us")).first()[0] or 0) - micros(ALLOWED_DELAY)

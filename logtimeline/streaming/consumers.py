@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logtimeline.operators.messages import decode_messages
 from logtimeline.operators.positions import POSITION_KEY, committed_positions, resume_topic
-from logtimeline.sources.tables import Batch, KeyedTable, Table
+from logtimeline.sources.tables import MAX_PARTS, Batch, KeyedTable, Table
 from logtimeline.streaming.job import StreamJob
 
 _KEY_SCHEMA = "group_name string, topic string, partition_no bigint"
@@ -24,6 +24,7 @@ class ConsumerGroupsJob(StreamJob):
             spark,
             f"{folder}/deliveries",
             f"{_KEY_SCHEMA}, msg_offset bigint, epoch_s bigint, message_text string",
+            max_parts=MAX_PARTS,
         )
         self.positions = KeyedTable(
             spark,

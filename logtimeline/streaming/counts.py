@@ -1,17 +1,17 @@
 """Running counts of messages per event-time minute, and the chart data that follows them."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtimeline.functions.clock import interval
+from logtimeline.functions.clock import interval, wall_clock
 from logtimeline.functions.levels import DEFAULT_RULE, LevelRule
 from logtimeline.functions.messages import SERIES, delivery_delay, in_series, is_dated
 from logtimeline.operators.filters import filter_levels, retain_recent
 from logtimeline.operators.messages import label_messages
 from logtimeline.operators.series import count_per_window
-from logtimeline.plans.timeline import chart_points
+from logtimeline.plans.timeline import chart_points, clip_presets, preset_timelines
 from logtimeline.sources.tables import Batch, KeyedTable, Table
 from logtimeline.streaming.job import StreamJob
 
@@ -98,7 +98,8 @@ class ChartFeedJob(CountsJob):
     """Replaces the table `chart` with the points of all presets after every batch.
 
     The table changes in one step, so a reader never sees series from different batches. The
-    presets look back from `as_of`, or from the time of each batch if that is None.
+    retention counts back from start-up, and the presets from the time at which they are read, so
+    the chart moves on even if no message comes. `clock` tells the time, unless `as_of` fixes it.
     """
 
     def __init__(
@@ -109,8 +110,10 @@ class ChartFeedJob(CountsJob):
         rule: LevelRule | None = DEFAULT_RULE,
         level_mode: str = "exclude",
         lateness: timedelta | None = None,
+        clock: Callable[[], datetime] = wall_clock,
     ):
-        super().__init__(spark, folder, as_of, rule, level_mode, lateness, by=["series"])
+        self.clock = clock if as_of is None else lambda: as_of
+        super().__init__(spark, folder, self.clock(), rule, level_mode, lateness, by=["series"])
         schema = "preset string, range_end timestamp, series string, n bigint"
         self.chart = Table(spark, f"{folder}/chart", schema)
 
@@ -120,8 +123,12 @@ class ChartFeedJob(CountsJob):
     def write(self, rows: DataFrame, batch: Batch) -> bool:
         written = super().write(rows, batch)
         self.chart.vacuum()
-        self.chart.replace(chart_points(self.counts.read(), self.as_of or datetime.now(UTC)), batch)
+        self.chart.replace(chart_points(self.counts.read(), self.clock()), batch)
         return written
 
     def result(self) -> DataFrame:
-        return self.chart.read()
+        return clip_presets(self.chart.read(), self.clock())
+
+    def view(self) -> DataFrame:
+        """The timelines of all presets, from the running minute counts as they stand now."""
+        return preset_timelines(self.counts.read(), self.clock())

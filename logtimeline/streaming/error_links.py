@@ -5,27 +5,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtimeline.functions.clock import SECOND, bucket_number, interval
-from logtimeline.functions.messages import ALLOWED_DELAY, is_punctual
+from logtimeline.functions.clock import bucket_number, interval
 from logtimeline.operators.matching import ANSWER_TOLERANCE
 from logtimeline.operators.traffic import SERVER_ERRORS, parsed_failures, requests_with_status
 from logtimeline.sources.filesystem import Folder
-from logtimeline.sources.tables import Batch, Table
+from logtimeline.sources.tables import MAX_PARTS, Batch, Table
 from logtimeline.sources.topic_store import MESSAGE_KEY
+from logtimeline.streaming.clock import watermarked
 from logtimeline.streaming.job import StreamJob
-from logtimeline.workspace import materialize
+from logtimeline.workspace import discard, materialize
 
 _ERROR = (*MESSAGE_KEY, "moment", "page", "status_code")
-
-# Spark drops a row that is exactly on the watermark, where a punctual message can be.
-_WATERMARK = interval(ALLOWED_DELAY + SECOND)
+_LAST_WRITE = Batch("end of stream")
 
 
 class ErrorLinksJob(StreamJob):
     """Appends to `links` each punctual server error with each failure of its site and page.
 
     A failure must follow within the tolerance. An error without any is written alone once the
-    watermark shows that none can come, and both sides then leave the state.
+    watermark shows that none can come, and both sides then leave the state. Any punctual message
+    moves the watermark.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = ANSWER_TOLERANCE):
@@ -37,31 +36,29 @@ class ErrorLinksJob(StreamJob):
             "topic string, partition_no bigint, msg_offset bigint, moment timestamp, page string, "
             "status_code int, failure_partition_no bigint, failure_offset bigint, detail string, "
             "delay_us bigint",
+            max_parts=MAX_PARTS,
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
+        if self.links.holds(_LAST_WRITE):
+            raise RuntimeError("A settled job would write its last errors again; use a new folder")
         # With a time slot in the join key, a failing page spreads over the state's partitions,
         # and a row is compared only with rows of the same few seconds.
         stamp = F.col("stamp_us")
         slot = bucket_number(stamp, self.tolerance)
-        punctual = source.where(is_punctual())
         errors = (
-            requests_with_status(punctual, SERVER_ERRORS)
+            requests_with_status(watermarked(source, "asked_at"), SERVER_ERRORS)
+            .withColumn("moment", F.col("asked_at"))
             .select(*_ERROR, "site", slot.alias("slot"))
-            .withWatermark("moment", _WATERMARK)
         )
-        failures = (
-            parsed_failures(punctual)
-            .select(
-                F.col("site").alias("failure_site"),
-                F.col("page").alias("failure_page"),
-                F.explode(F.array(slot - 1, slot)).alias("failure_slot"),
-                F.col("moment").alias("failed_at"),
-                F.col("partition_no").alias("failure_partition_no"),
-                F.col("msg_offset").alias("failure_offset"),
-                "detail",
-            )
-            .withWatermark("failed_at", _WATERMARK)
+        failures = parsed_failures(watermarked(source, "failed_at")).select(
+            F.col("site").alias("failure_site"),
+            F.col("page").alias("failure_page"),
+            F.explode(F.array(slot - 1, slot)).alias("failure_slot"),
+            "failed_at",
+            F.col("partition_no").alias("failure_partition_no"),
+            F.col("msg_offset").alias("failure_offset"),
+            "detail",
         )
         follows = F.expr(
             "site = failure_site AND page = failure_page AND slot = failure_slot"
@@ -75,13 +72,18 @@ class ErrorLinksJob(StreamJob):
     def write(self, rows: DataFrame, batch: Batch) -> bool:
         return self.links.append(rows, batch)
 
+    def settle(self) -> DataFrame:
+        """Once the stream has ended for good, append the errors that still wait, and return all."""
+        has_state = Folder(self.spark, f"{self.checkpoint}/commits").last_name("[0-9]*")
+        if has_state and not self.links.holds(_LAST_WRITE):
+            state = self.spark.read.format("statestore").option("joinSide", "left")
+            held = materialize(state.load(self.checkpoint).select("value.*").select(*_ERROR))
+            links = self.links.read()
+            paired = links.join(held, list(MESSAGE_KEY), "left_semi")
+            waiting = held.join(paired, list(MESSAGE_KEY), "left_anti")
+            self.links.append(links.limit(0).unionByName(waiting, True), _LAST_WRITE)
+            discard(held)
+        return self.result()
+
     def result(self) -> DataFrame:
-        """The stored rows, and as rows without a failure the errors that still wait for one."""
-        if not Folder(self.spark, f"{self.checkpoint}/commits").last_name("[0-9]*"):
-            return self.links.read()
-        state = self.spark.read.format("statestore").option("joinSide", "left")
-        held = materialize(state.load(self.checkpoint).select("value.*").select(*_ERROR))
-        links = self.links.read()
-        paired = links.join(held, list(MESSAGE_KEY), "left_semi")
-        waiting = held.join(paired, list(MESSAGE_KEY), "left_anti")
-        return links.unionByName(waiting, allowMissingColumns=True)
+        return self.links.read()

@@ -1,20 +1,29 @@
 """Keeping a copy of topics as Parquet, where batch jobs can read them long after the broker."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtimeline.functions.clock import MINUTE, bucket_number
 from logtimeline.sources.tables import Batch
-from logtimeline.sources.topic_store import MESSAGE_COLUMNS, TopicStore, stamp_day
+from logtimeline.sources.topic_store import MESSAGE_COLUMNS, MESSAGE_KEY, TopicStore, stamp_day
 from logtimeline.streaming.job import StreamJob
 from logtimeline.workspace import materialize
 
 
 class MirrorJob(StreamJob):
-    """Appends each message once to the store `topics`, under its own partition and offset."""
+    """Appends each message once to the store `topics`, under its own partition and offset.
+
+    The store lies in the job's folder, unless another `target` is named.
+    """
+
+    _sort_by = MESSAGE_KEY
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, target: str | None = None):
         super().__init__(spark, folder)
-        self.topics = TopicStore(spark, f"{folder}/topics")
+        self.topics = TopicStore(spark, target or f"{folder}/topics", sort_by=self._sort_by)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.select(*MESSAGE_COLUMNS)
@@ -33,12 +42,35 @@ class DropRedeliveriesJob(MirrorJob):
 
     A copy may come any time later, so no watermark could bound the state of `dropDuplicates`.
     The output itself is the memory instead: copies share their stamp, and a batch is compared
-    only with the payload digests stored for the days that it touches.
+    only with the payload digests stored for the minutes that it touches. Files are sorted by stamp,
+    so that Parquet's statistics let the scan skip the rest.
     """
 
+    _sort_by = ("stamp_us",)
+
     def write(self, rows: DataFrame, batch: Batch) -> bool:
+        if self.topics.holds(batch):
+            return False
         digest = F.unhex(F.coalesce(F.sha2("payload", 256), F.lit("")))
         distinct = rows.dropDuplicates(["topic", "stamp_us", "payload"])
         keyed = materialize(distinct.withColumns({"digest": digest, "stamp_day": stamp_day()}))
-        self.topics.insert_new(keyed, ["topic", "stamp_us", "digest"], batch)
-        return True
+        key = ["topic", "stamp_us", "digest"]
+        return self.topics.append(self.topics.unseen(keyed, key, touched_stamps(keyed)), batch)
+
+
+def touched_stamps(messages: DataFrame, max_ranges: int = 64) -> Column:
+    """A test for ranges that hold all the messages' stamps, and omit their widest gaps."""
+    stamp = F.col("stamp_us")
+    minutes = messages.groupBy(bucket_number(stamp, MINUTE)).agg(
+        F.min(stamp).alias("first"), F.max(stamp).alias("last")
+    )
+    in_order = Window.partitionBy(F.lit(0)).orderBy("first")
+    previous, following = F.lag("last").over(in_order), F.lead("first").over(in_order)
+    gaps = minutes.select(previous.alias("previous"), "first", "last", following.alias("following"))
+    is_outer = F.col("previous").isNull() | F.col("following").isNull()
+    width = F.col("first").cast("double") - F.col("previous")
+    cuts = sorted(gaps.orderBy(~is_outer, width.desc()).take(max_ranges), key=lambda gap: gap.first)
+    ends = [gap.previous for gap in cuts[1:]] + [gap.last for gap in cuts[-1:]]
+    return reduce(
+        or_, (stamp.between(gap.first, end) for gap, end in zip(cuts, ends)), F.lit(False)
+    )

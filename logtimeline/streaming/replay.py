@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +11,23 @@ from logtimeline.sources.filesystem import Folder
 from logtimeline.streaming.job import StreamJob
 from logtimeline.workspace import scratch_path
 
-MESSAGES_PER_WAVE = 2_000_000_000
 
+def replay(messages: DataFrame, job: StreamJob, waves: int) -> DataFrame:
+    """Run a job over history, restarting it for each wave of arrivals, and return its result.
 
-def replay(messages: DataFrame, job: StreamJob, min_waves: int = 2) -> DataFrame:
-    """Run a job over history, restarting it for each wave of arrivals, and return its result."""
-    for stream in arrival_waves(messages, even_cuts(messages, min_waves)):
+    A wave is one micro-batch. A job with a watermark drops more late messages the more there are.
+    """
+    for stream in arrival_waves(messages, even_cuts(messages, waves)):
         job.catch_up(stream)
     return job.result()
 
 
-def even_cuts(messages: DataFrame, min_waves: int) -> list[datetime]:
-    """Instants that cut the arrivals into equally long waves, more of them for more messages."""
+def even_cuts(messages: DataFrame, waves: int) -> list[datetime]:
+    """Instants that cut the arrivals into that many equally long waves."""
     arrival = F.unix_micros("arrived_at")
-    total, first, last = messages.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
-    waves = max(min_waves, ceil(total / MESSAGES_PER_WAVE)) if total else 1
+    first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return []
     offsets = (first + (last - first) * wave // waves for wave in range(1, waves))
     return [EPOCH + timedelta(microseconds=offset) for offset in offsets]
 

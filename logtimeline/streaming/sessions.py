@@ -9,7 +9,8 @@ from logtimeline.functions.clock import bucket_number, micros
 from logtimeline.functions.messages import ALLOWED_DELAY, is_punctual
 from logtimeline.operators.sessions import SESSION_GAP, label_sessions
 from logtimeline.operators.traffic import parsed_requests
-from logtimeline.sources.tables import Batch, Table
+from logtimeline.sources.tables import MAX_PARTS, Batch, Table
+from logtimeline.streaming.clock import with_ticks
 from logtimeline.streaming.job import StreamJob
 from logtimeline.workspace import materialize
 
@@ -20,9 +21,9 @@ _COUNTS = "requests bigint, server_errors bigint"
 class UserSessionsJob(StreamJob):
     """Keeps the sessions that may still grow in `open`, and appends the others to `closed`.
 
-    A session closes when no punctual request can extend it any more. Open ones have a row per
-    address. Unlike the state of `session_window`, that counts addresses exactly without holding
-    them in one row, spreads a busy account over tasks, and can be queried.
+    A session closes when the arrival of any message shows that no punctual request can extend it.
+    Open ones have a row per address. Unlike the state of `session_window`, that counts addresses
+    exactly without holding them in one row, spreads a busy account over tasks, and can be queried.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
@@ -32,38 +33,46 @@ class UserSessionsJob(StreamJob):
             spark,
             f"{folder}/open",
             "site string, user_name string, client_ip string, first_us bigint, last_us bigint, "
-            f"{_COUNTS}, arrived_us bigint",
+            f"{_COUNTS}",
         )
         self.closed = Table(
             spark,
             f"{folder}/closed",
             "site string, user_name string, started_at timestamp, ended_at timestamp, "
             f"{_COUNTS}, addresses bigint",
+            max_parts=MAX_PARTS,
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
         requests = parsed_requests(source.where(is_punctual()))
-        return requests.where(F.col("user_name").isNotNull()).select(
+        signed_in = requests.where(F.col("user_name").isNotNull()).select(
             *_USER,
             "client_ip",
             "stamp_us",
             F.lit(1).alias("requests"),
             F.col("is_server_error").cast("int").alias("server_errors"),
-            F.unix_micros("arrived_at").alias("arrived_us"),
         )
+        return with_ticks(signed_in, source)
 
     def write(self, rows: DataFrame, batch: Batch) -> bool:
         if self.open.holds(batch):
             return False
-        arrived = rows.groupBy(*_USER, "client_ip", bucket_number(F.col("stamp_us"), self.gap)).agg(
-            F.min("stamp_us").alias("first_us"), F.max("stamp_us").alias("last_us"), *_totals()
+        slot = bucket_number(F.col("stamp_us"), self.gap).alias("slot")
+        arrived = materialize(
+            rows.groupBy(*_USER, "client_ip", slot).agg(
+                F.min("stamp_us").alias("first_us"),
+                F.max("stamp_us").alias("last_us"),
+                F.max("arrived_us").alias("arrived_us"),
+                *_totals(),
+            )
         )
-        spans = materialize(arrived.select(self.open.schema.names).unionByName(self.open.read()))
+        requests = arrived.where(F.col("user_name").isNotNull()).select(self.open.schema.names)
+        spans = requests.unionByName(self.open.read())
         bounds = (F.col("started_us").alias("first_us"), F.col("ended_us").alias("last_us"))
         labelled = label_sessions(spans, _USER, self.gap)
         sessions = materialize(labelled.groupBy(*_USER, "client_ip", *bounds).agg(*_totals()))
 
-        latest_arrival = sessions.agg(F.max("arrived_us")).first()[0] or 0
+        latest_arrival = arrived.agg(F.max("arrived_us")).first()[0] or 0
         is_over = F.col("last_us") < latest_arrival - micros(ALLOWED_DELAY + self.gap)
         # `open` is written last: until then, a replayed batch starts from the same sessions.
         self.closed.append(_summaries(sessions.where(is_over)), batch)
@@ -76,14 +85,10 @@ class UserSessionsJob(StreamJob):
 
 
 def _totals() -> list[Column]:
-    return [
-        F.sum("requests").alias("requests"),
-        F.sum("server_errors").alias("server_errors"),
-        F.max("arrived_us").alias("arrived_us"),
-    ]
+    return [F.sum(name).alias(name) for name in ("requests", "server_errors")]
 
 
 def _summaries(sessions: DataFrame) -> DataFrame:
     started, ended = F.timestamp_micros("first_us"), F.timestamp_micros("last_us")
     whole = sessions.groupBy(*_USER, started.alias("started_at"), ended.alias("ended_at"))
-    return whole.agg(*_totals(), F.count("*").alias("addresses")).drop("arrived_us")
+    return whole.agg(*_totals(), F.count("*").alias("addresses"))

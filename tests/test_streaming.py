@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from logtimeline.functions.clock import micros
 from logtimeline.functions.messages import ALLOWED_DELAY
 from logtimeline.queries import streams
 from logtimeline.sources.archive import SCHEMAS
@@ -17,7 +18,7 @@ from logtimeline.streaming.consumers import ConsumerGroupsJob
 from logtimeline.streaming.counts import ChartFeedJob, CountsJob, read_counts
 from logtimeline.streaming.error_links import ErrorLinksJob
 from logtimeline.streaming.failure_rate import FailureRateJob
-from logtimeline.streaming.mirror import DropRedeliveriesJob
+from logtimeline.streaming.mirror import DropRedeliveriesJob, touched_stamps
 from logtimeline.streaming.sessions import UserSessionsJob
 from tests.builders import NOON, at, frame, messages, request, response, write_log
 from tests.comparison import rows, sql_rows
@@ -115,6 +116,14 @@ def test_the_chart_is_replaced_after_each_batch(feed):
     assert [n for *_, n in last_hour(job)] == [2, 0, 0, 1]
 
 
+def test_the_chart_moves_with_the_clock_while_no_message_comes(feed):
+    now = NOON
+    job = feed.run(ChartFeedJob, request(0), request(60), request(-30 * 86_400), clock=lambda: now)
+    now = at(3661)
+    assert rows(job.result().where("preset = '1h' AND n > 0"), "range_end") == [(at(120),)]
+    assert rows(job.view(), "preset", "requests") == [("1d", 2), ("1h", 1), ("1m", 2), ("7d", 2)]
+
+
 def test_groups_get_their_messages_once_and_move_on(spark, feed):
     commits = [("back", "requests", 0, 9, at(0)), ("back", "requests", 0, 1, at(1))]
     commits += [("new", "requests", 5, 7, at(0)), ("other", "audit", 0, 0, at(0))]
@@ -150,6 +159,24 @@ def test_copies_are_remembered_across_a_restart(feed):
     assert rows(job.result(), "payload") == [(None,), (b"",), (request(0)[1].encode(),)]
 
 
+def test_a_small_batch_is_compared_only_with_the_minutes_that_it_touches(spark, feed, capsys):
+    seconds = range(40_000, 0, -10)
+    store = feed.run(
+        DropRedeliveriesJob, *(("audit", "x", at(second)) for second in seconds)
+    ).topics
+    stamps = [row.stamp_us for row in store.read().collect()]
+    assert stamps == sorted(stamps)
+
+    batch = messages(
+        spark, [("audit", "x", at(second)) for second in (10, 30, 100, 20_000, 39_000)]
+    )
+    searched = store.read().where(touched_stamps(batch, max_ranges=3))
+    expected = [*range(10, 101, 10), 20_000, 39_000]
+    assert rows(searched, "stamp_us") == [(micros(at(second)),) for second in expected]
+    searched.explain("formatted")
+    assert f"LessThanOrEqual(stamp_us,{micros(at(100))})" in capsys.readouterr().out
+
+
 def test_one_message_of_each_set_of_copies_in_the_archive_is_kept(spark, archive):
     query = "SELECT topic, partition_no, msg_offset, stamp_us, payload FROM topic_messages"
     content = {row[:3]: (row[0], *row[3:]) for row in sql_rows(archive, query)}
@@ -162,12 +189,36 @@ def test_errors_wait_for_failures_and_are_then_released(feed):
     feed.run(ErrorLinksJob, response(10, level="ERROR"), request(5, "alone", 500))
     job = feed.run(ErrorLinksJob, (*request(0, status=500), at(600)), crash=True)
     expected = [("alone", None), ("item", 10**7)]
+    assert rows(job.result(), "page") == [("item",)]
+
+    job = feed.run(ErrorLinksJob, request(700, "next", 500), ("audit", "unrelated", at(701)))
     assert rows(job.result(), "page", "delay_us") == expected
-    assert rows(job.links.read(), "page") == [("item",)]
+    assert (state_rows(job, joinSide="left"), state_rows(job, joinSide="right")) == (1, 0)
+
+    for _ in range(2):
+        job.settle()
+    assert rows(job.links.read(), "page", "delay_us") == [*expected, ("next", None)]
+
+
+def test_unrelated_traffic_releases_a_lone_error(feed):
+    job = feed.run(ErrorLinksJob, request(0, status=500), ("audit", "unrelated", at(700)))
+    assert rows(job.links.read(), "page", "delay_us") == [("item", None)]
+
+
+def test_unrelated_traffic_closes_a_session(feed):
+    job = feed.run(UserSessionsJob, request(0, user="ann"), ("audit", "unrelated", at(2400)))
+    assert job.closed.read().isEmpty()
+    job = feed.run(UserSessionsJob, ("audit", "unrelated", at(2401)))
+    assert rows(job.closed.read(), "user_name") == [("ann",)] and job.open.read().isEmpty()
+
 
-    job = feed.run(ErrorLinksJob, request(9000, "next", 500), response(9000, level="ERROR"))
-    assert rows(job.links.read(), "page", "delay_us") == expected
-    assert state_rows(job, joinSide="left") == 1
+def test_an_application_that_fails_and_dies_raises_an_alert(feed):
+    assert feed.run(FailureAlertsJob, *[response(0, level="ERROR")] * 9).result().isEmpty()
+    job = feed.run(FailureAlertsJob, request(900, status=503), crash=True)
+    assert rows(job.result()) == [("", at(300), None, 9, 9)]
+    job = feed.run(FailureAlertsJob, request(1200, status=503))
+    assert rows(job.result()) == [("", at(300), at(600), 9, 9)]
+    assert rows(job.windows.read(), "site") == [(None,)]
 
 
 def test_a_request_out_of_order_joins_two_open_sessions(feed):
