@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtimeline.functions.text import once, strip
-from logtimeline.workspace import materialize
+from logtimeline.workspace import discard, materialize
 
 WILDCARD = "<*>"
 
@@ -56,13 +56,15 @@ def generalize_shapes(shapes: DataFrame, min_variants: int) -> DataFrame:
     learned = materialize(shapes.withColumn("pattern", F.col("shape")))
     # Every pass turns words into wildcards and none back, so the passes come to an end.
     while True:
-        merges = materialize(_best_merges(learned.select("pattern").distinct(), min_variants))
+        merges = _best_merges(learned.select("pattern").distinct(), min_variants)
         if merges.isEmpty():
+            discard(merges)
             return learned
-        merged = learned.join(merges, "pattern", "left")
+        previous, merged = learned, learned.join(merges, "pattern", "left")
         learned = materialize(
             merged.withColumn("pattern", F.coalesce("wider", "pattern")).drop("wider")
         )
+        discard(previous, merges)
 
 
 def _best_merges(patterns: DataFrame, min_variants: int) -> DataFrame:
@@ -94,7 +96,7 @@ def _best_merges(patterns: DataFrame, min_variants: int) -> DataFrame:
         .where((F.col("variants") >= min_variants) | F.col("known"))
     )
     blanked = F.transform("pieces", lambda piece: F.when(piece == word, WILDCARD).otherwise(piece))
-    return (
+    merges = materialize(
         candidates.where(word != WILDCARD)
         .join(supported, "wider_id")
         .groupBy("id")
@@ -102,6 +104,8 @@ def _best_merges(patterns: DataFrame, min_variants: int) -> DataFrame:
         .join(cut, "id")
         .select("pattern", F.array_join(blanked, _JOINT).alias("wider"))
     )
+    discard(candidates)
+    return merges
 
 
 def _is_word(piece: Column) -> Column:

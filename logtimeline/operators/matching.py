@@ -7,45 +7,37 @@ from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import MINUTE, SECOND, bucket_number, micros
 from logtimeline.sources.topic_store import MESSAGE_KEY
-from logtimeline.workspace import materialize
 
 # How long after a request the application may log its response.
 ANSWER_TOLERANCE = 10 * SECOND
 
-_INSTANT = ["site", "page", "stamp_us"]
-
 
 def match_next_response(traffic: DataFrame, tolerance: timedelta = ANSWER_TOLERANCE) -> DataFrame:
     """Attach to each request the earliest response for its site and page within the tolerance.
 
-    A response may match many requests. This as-of join makes no candidate pairs: it walks
-    backwards through the distinct instants of short time blocks, each of which also sees the
-    first responses of the next. A busy page thus spreads over as many tasks as it has blocks.
+    A response may match many requests. This as-of join takes one shuffle and makes no candidate
+    pairs: it walks backwards through short time blocks, each of which also sees the first responses
+    of the next. A busy page thus spreads over as many tasks as it has blocks.
     """
-    rows = materialize(
-        traffic.select(*MESSAGE_KEY, *_INSTANT, "is_request", "status_code", "log_level")
-    )
-    stamp, response = F.col("stamp_us"), F.col("response")
-    candidate = F.when(~F.col("is_request"), F.struct("stamp_us", *MESSAGE_KEY, "log_level"))
-    instants = rows.groupBy(_INSTANT).agg(
-        F.min(candidate).alias("response"), F.bool_or("is_request").alias("asked")
-    )
-
+    stamp, is_request, response = F.col("stamp_us"), F.col("is_request"), F.col("response")
     length = max(MINUTE, tolerance)
-    own_block = bucket_number(stamp, length)
-    reach = F.when(response.isNotNull(), stamp - micros(tolerance)).otherwise(stamp)
-    blocks = F.explode(F.sequence(bucket_number(reach, length), own_block))
-    later = Window.partitionBy("site", "page", "block").orderBy(stamp.desc())
-    delay = response["stamp_us"] - stamp
-    matches = (
-        instants.withColumn("block", blocks)
-        .withColumn("response", F.last("response", ignorenulls=True).over(later))
-        .where(F.col("asked") & (F.col("block") == own_block) & (delay <= micros(tolerance)))
-        .select(*_INSTANT, "response")
+    reach = F.when(is_request, stamp).otherwise(stamp - micros(tolerance))
+    blocks = F.explode(F.sequence(bucket_number(reach, length), bucket_number(stamp, length)))
+
+    # Within an instant, the responses come before the requests, and the least of them last.
+    backwards = (
+        Window.partitionBy("block", "site", "page")
+        .orderBy(stamp.desc(), is_request, *map(F.desc, MESSAGE_KEY))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    candidate = F.when(~is_request, F.struct("stamp_us", "partition_no", "msg_offset", "log_level"))
+    delay = response["stamp_us"] - stamp
     return (
-        rows.where("is_request")
-        .join(matches.hint("merge"), _INSTANT, "left")
+        traffic.select(*MESSAGE_KEY, "site", "page", stamp, is_request, "status_code", "log_level")
+        .withColumn("block", blocks)
+        .withColumn("response", F.last(candidate, ignorenulls=True).over(backwards))
+        .where(is_request)
+        .withColumn("response", F.when(delay <= micros(tolerance), response))
         .select(
             *MESSAGE_KEY,
             "page",

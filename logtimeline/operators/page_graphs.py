@@ -1,151 +1,101 @@
 """PageRank and shortest paths in each site's graph of links from `source` to `target` pages.
 
-Both need many small steps. A site whose links are counted to be few is solved within one task,
-where a step costs microseconds. Larger sites go through joins, one Spark job per step.
+Both take many steps of one join and one aggregate. A step reads the one before it only once, so
+several are chained in one plan before the result is written and tested.
 """
 
-import sys
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import count, groupby
-from operator import itemgetter
+from itertools import count
 
-import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtimeline.operators.row_streams import map_row_stream
-from logtimeline.workspace import discard, materialize, spread
+from logtimeline.sources.tables import Batch, Table
+from logtimeline.workspace import discard, materialize, scratch_path
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+STEPS_PER_WRITE = 10
 
-LINKS_PER_TASK = 500_000
+_PAGE = ["site", "page"]
+_WRITER = "search"
 
 
 def page_rank(
     links: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-11,
-    links_per_task: int = LINKS_PER_TASK,
+    tolerance: float = 1e-9,
+    steps_per_write: int = STEPS_PER_WRITE,
 ) -> DataFrame:
     """The `score` of each `site` and `page`, for distinct links with a `weight`.
 
     Pages without outgoing links pass their score evenly to all pages. A site's scores add up to
     1, and their errors to at most `tolerance`.
+
+    One walk starts at every page and follows links until it is damped or finds none. The scores
+    are the shares of the walks' visits, so no step needs a total over the site.
     """
-    settled = tolerance * (1 - damping) / damping
-    return _solve_by_size(
-        links.select("site", "source", "target", "weight"),
-        links_per_task,
-        partial(_rank_in_task, damping=damping, settled=settled),
-        partial(_rank_by_joins, damping=damping, settled=settled),
-        "site string, page string, score double",
+    pages = links.select("site", F.explode(F.array("source", "target")).alias("page")).distinct()
+    walks = materialize(pages.withColumns({"arriving": F.lit(1.0), "visits": F.lit(1.0)}))
+    sent = materialize(links.groupBy("site", "source").agg(F.sum("weight").alias("sent")))
+    onward = links.join(sent, ["site", "source"]).select(
+        "site", "source", "target", damping * F.col("weight") / F.col("sent"), F.lit(0.0)
     )
+    # A page's move to itself carries no walk, but keeps the visits that it has had.
+    staying = walks.selectExpr("site", "page", "page AS target", "0D AS share", "1D AS kept")
+    moves = materialize(staying.union(onward))
+
+    arriving = F.sum(F.col("arriving") * F.col("share"))
+    visits = F.sum(F.col("visits") * F.col("kept")) + arriving
+    error = 2 * damping / (1 - damping) * F.sum("arriving") / F.sum("visits")
+    while walks.groupBy("site").agg(error.alias("error")).where(F.col("error") > tolerance).first():
+        previous = walks
+        for _ in range(steps_per_write):
+            arrivals = walks.join(moves, _PAGE).groupBy("site", F.col("target").alias("page"))
+            walks = arrivals.agg(arriving.alias("arriving"), visits.alias("visits"))
+        walks = materialize(walks)
+        discard(previous)
+    discard(sent, moves)
+    totals = materialize(walks.groupBy("site").agg(F.sum("visits").alias("total")))
+    return walks.join(totals, "site").selectExpr(*_PAGE, "visits / total AS score")
 
 
-def shortest_paths(links: DataFrame, start: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def shortest_paths(
+    links: DataFrame, start: str, steps_per_write: int = STEPS_PER_WRITE
+) -> DataFrame:
     """The other pages that distinct links lead to from each site's page `start`.
 
-    `depth` is the fewest links, and `via_page` the least page before it on such a path.
+    `depth` is the fewest links, and `via_page` the least page before it on such a path. Each write
+    appends only the pages that are new.
     """
-    return _solve_by_size(
-        links.select("site", "source", "target").where(F.col("target") != start),
-        links_per_task,
-        partial(_search_in_task, start=start),
-        partial(_search_by_joins, start=start),
-        "site string, page string, depth int, via_page string",
+    links = links.selectExpr("site", "source AS page", "target").where(F.col("target") != start)
+    reached = Table(links.sparkSession, scratch_path(links.sparkSession, "reached"))
+    origins = links.where(F.col("page") == start).select(*_PAGE).distinct()
+    found = origins.withColumns({"depth": F.lit(0), "via_page": F.lit(None).cast("string")})
+    unexplored = links
+    for known_depth in count(0, steps_per_write):
+        last_depth = known_depth + steps_per_write
+        for depth in range(known_depth, last_depth):
+            found = _one_click_further(found, unexplored, depth)
+        reached.append(found.where(F.col("depth") > known_depth), Batch(_WRITER, last_depth))
+        found = reached.read_last_batch(_WRITER).where(F.col("depth") == last_depth)
+        if found.isEmpty():
+            return reached.read()
+        seen = reached.read().selectExpr("site", "page AS target")
+        unexplored = links.join(seen, ["site", "target"], "left_anti")
+
+
+def _one_click_further(found: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """Add the targets of the pages at `depth`, unless a shorter path to them is among `found`."""
+    is_followed = F.expr(f"a.site = b.site AND a.page = b.page AND depth = {depth}")
+    paths = F.expr(
+        """array(
+            named_struct('reached', a.page, 'path', (depth, via_page)),
+            named_struct('reached', target, 'path', (depth + 1 AS depth, a.page AS via_page)))"""
     )
-
-
-def _solve_by_size(
-    links: DataFrame,
-    limit: int,
-    in_task: Callable[[Iterable[tuple]], Iterator[tuple]],
-    by_joins: Callable[[DataFrame], DataFrame],
-    schema: str,
-) -> DataFrame:
-    sizes = links.groupBy("site").count()
-    large_sites = [row.site for row in sizes.where(F.col("count") > limit).collect()]
-    is_large = F.col("site").isin(large_sites)
-    small = spread(links.where(~is_large), "site").sortWithinPartitions("site", "source", "target")
-    solved = map_row_stream(small, in_task, schema)
-    return solved.unionByName(by_joins(links.where(is_large))) if large_sites else solved
-
-
-def _rank_in_task(links: Iterable[tuple], damping: float, settled: float) -> Iterator[tuple]:
-    for site, rows in groupby(links, itemgetter(0)):
-        numbers = defaultdict(count().__next__)
-        sources, targets, weights = np.array(
-            [(numbers[source], numbers[target], weight) for _, source, target, weight in rows]
-        ).T
-        size = len(numbers)
-        shares = weights / np.bincount(sources, weights, size)[sources]
-        scores, change = np.full(size, 1 / size), np.inf
-        while change > settled:
-            inflow = damping * np.bincount(targets, scores[sources] * shares, size)
-            previous, scores = scores, inflow + (1 - inflow.sum()) / size
-            change = np.abs(scores - previous).sum()
-        for page, score in zip(numbers, scores.tolist()):
-            yield site, page, score
-
-
-def _rank_by_joins(links: DataFrame, damping: float, settled: float) -> DataFrame:
-    sent = materialize(links.groupBy("site", "source").agg(F.sum("weight").alias("sent")))
-    shares = materialize(
-        links.join(sent, ["site", "source"]).select(
-            "site", F.col("source").alias("page"), "target", F.expr("weight / sent AS share")
-        )
+    return (
+        found.alias("a")
+        .join(links.alias("b"), is_followed, "left")
+        .select("a.site", F.inline(paths))
+        .where(F.col("reached").isNotNull())
+        .groupBy("site", F.col("reached").alias("page"))
+        .agg(F.min("path").alias("path"))
+        .select(*_PAGE, "path.*")
     )
-
-    pages = links.select("site", F.explode(F.array("source", "target")).alias("page")).distinct()
-    flows = materialize(pages.withColumns({"inflow": F.lit(0.0), "change": F.lit(1.0)}))
-    while True:
-        # What did not flow along a link is shared evenly among the pages. Large sites are few.
-        rest = ((1 - F.sum("inflow")) / F.count("*")).alias("rest")
-        sites = flows.groupBy("site").agg(rest, F.sum(F.abs("change")).alias("change")).collect()
-        rests = F.create_map(*(F.lit(value) for row in sites for value in (row.site, row.rest)))
-        scores = flows.withColumn("score", F.col("inflow") + rests[F.col("site")])
-        if all(2 * row.change <= settled for row in sites):
-            return scores.select("site", "page", "score")
-
-        inflow = damping * F.col("score") * F.col("share")
-        passed = scores.join(shares, ["site", "page"]).select("site", "target", inflow, inflow)
-        held = flows.selectExpr("site", "page", "0D AS inflow", "-inflow AS change")
-        totals = (F.sum(name).alias(name) for name in ("inflow", "change"))
-        spent, flows = flows, materialize(held.union(passed).groupBy("site", "page").agg(*totals))
-        discard(spent)
-
-
-def _search_in_task(links: Iterable[tuple], start: str) -> Iterator[tuple]:
-    for site, rows in groupby(links, itemgetter(0)):
-        targets = defaultdict(list)
-        for _, source, target in rows:
-            targets[source].append(target)
-        seen, frontier, depth = set(), [start], 0
-        while frontier:
-            sources, frontier, depth = sorted(frontier), [], depth + 1
-            for source in sources:
-                for page in targets[source]:
-                    if page not in seen:
-                        seen.add(page)
-                        frontier.append(page)
-                        yield site, page, depth, source
-
-
-def _search_by_joins(links: DataFrame, start: str) -> DataFrame:
-    def targets_of(followed: DataFrame, depth: int) -> DataFrame:
-        return followed.groupBy("site", F.col("target").alias("page")).agg(
-            F.lit(depth).alias("depth"), F.min("source").alias("via_page")
-        )
-
-    reached = materialize(targets_of(links.where(F.col("source") == start), 1))
-    for depth in count(1):
-        frontier = reached.where(F.col("depth") == depth).selectExpr("site", "page AS source")
-        if frontier.isEmpty():
-            return reached
-        found = targets_of(links.join(frontier, ["site", "source"], "left_semi"), depth + 1)
-        new = found.join(reached, ["site", "page"], "left_anti")
-        previous, reached = reached, materialize(reached.unionByName(new))
-        discard(previous)

@@ -1,6 +1,9 @@
 """Pairing requests and responses one to one, first come first served.
 
-Each pairing depends on all earlier ones of its page, yet a busy page must not go to one task.
+A pause longer than the tolerance empties a page's queue. Most stretches between such pauses have
+one or two instants, and their pairs follow from a formula. The rest are contended.
+
+There each pairing depends on all earlier ones, yet a busy page must not go to one task.
 So time is cut into blocks, and each block also gets the requests of the last seconds before it.
 All it then needs from the past is a number: how many of those were already answered. The number
 that a block hands on is a clamped shift of the one it was handed,
@@ -21,12 +24,13 @@ from itertools import groupby
 from operator import itemgetter
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import MINUTE, bucket_number, micros
 from logtimeline.operators.matching import ANSWER_TOLERANCE
 from logtimeline.operators.row_streams import map_row_stream
+from logtimeline.workspace import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,11 +44,48 @@ def pair_delays(
 ) -> DataFrame:
     """Count the `pairs` by `site`, `page` and `delay_us`; a delay may have several rows.
 
-    `instants` has the numbers of `requests` and `responses` per site, page and `stamp_us`, and
-    is read twice. Each request takes the earliest free response within the tolerance.
+    `instants` has the numbers of `requests` and `responses` per site, page and `stamp_us`. Each
+    request takes the earliest free response within the tolerance.
     """
     if block <= tolerance:
         raise ValueError("A block must be longer than the tolerance")
+    placed = materialize(_with_simple_pairs(instants, micros(tolerance), block))
+    simple = placed.select("site", "page", F.inline("simple_pairs")).where("pairs > 0")
+    contended = placed.where(F.col("simple_pairs").isNull())
+    return simple.union(_queued_pairs(contended, tolerance, block))
+
+
+def _with_simple_pairs(instants: DataFrame, reach: int, block: timedelta) -> DataFrame:
+    """Add the `simple_pairs` that end at each instant, null in a stretch of three or more."""
+    stamp = F.col("stamp_us")
+    in_order = Window.partitionBy("block_no", "site", "page").orderBy(stamp)
+    # An instant needs to see two neighbours on either side, so blocks overlap by that far.
+    numbers = F.sequence(*(bucket_number(stamp + side * 2 * reach, block) for side in (-1, 1)))
+
+    def neighbour(value: Column, places: int) -> Column:
+        return F.lead(value, places).over(in_order) if places else value
+
+    def is_joined(place: int) -> Column:
+        pause = neighbour(stamp, place + 1) - neighbour(stamp, place)
+        return F.coalesce(pause <= reach, F.lit(False))
+
+    is_contended = F.greatest(*(is_joined(place) & is_joined(place + 1) for place in (-2, -1, 0)))
+    left_over = F.when(is_joined(-1), neighbour(F.col("requests") - F.col("responses"), -1))
+    waited = F.least(F.greatest(left_over, F.lit(0)), "responses")
+    at_once = F.least("requests", F.col("responses") - waited)
+    pairs = F.array(
+        F.struct((stamp - neighbour(stamp, -1)).alias("delay_us"), waited.alias("pairs")),
+        F.struct(F.lit(0).alias("delay_us"), at_once.alias("pairs")),
+    )
+    return (
+        instants.select("site", "page", "stamp_us", "requests", "responses")
+        .withColumn("block_no", F.explode(numbers))
+        .withColumn("simple_pairs", F.when(~is_contended, pairs))
+        .where(F.col("block_no") == bucket_number(stamp, block))
+    )
+
+
+def _queued_pairs(instants: DataFrame, tolerance: timedelta, block: timedelta) -> DataFrame:
     length, reach = micros(block), micros(tolerance)
     stamp = F.col("stamp_us")
     last_chance = F.when(F.col("requests") > 0, stamp + reach).otherwise(stamp)

@@ -120,6 +120,7 @@ def test_pairing_in_blocks_equals_one_queue(spark, block_seconds):
     random, instants, expected = Random(block_seconds), [], Counter()
     for page in map(str, range(60)):
         pauses = random.choices([1, 10**6, 10**6, 2 * 10**6 - 1, random.choice([1, 10**7])], k=150)
+        pauses = [pause + (int(page) % 3 == 0) * random.choice([0, 10**7]) for pause in pauses]
         most_asked, most_answered = random.randint(1, 4), random.randint(1, 4)
         requests, responses = [], []
         for stamp in accumulate(pauses, initial=10**15):
@@ -146,20 +147,20 @@ def test_components_follow_long_chains(spark, edges_in_memory):
     assert rows(found) == sorted(expected)
 
 
-def test_ranks_of_large_and_small_sites_solve_the_equations(spark):
+def test_ranks_solve_the_equations(spark):
     random = Random(5)
     pairs = {(random.choice("abcdef"), random.choice("bcdefgh")) for _ in range(25)}
     links = [("large", *pair, random.randint(1, 5)) for pair in sorted(pairs)]
     links.append(("small", "a", "b", 1))
-    found = page_rank(frame(spark, LINKS, links), damping=0.2, tolerance=1e-9, links_per_task=5)
+    found = page_rank(frame(spark, LINKS, links), damping=0.2, steps_per_write=4)
     assert_same_rows(rows(found), list(solved_ranks(links, damping=0.2)))
 
 
-@pytest.mark.parametrize("links_per_task", [2, 1000])
-def test_paths_are_shortest_and_take_the_least_page(spark, links_per_task):
+@pytest.mark.parametrize("steps_per_write", [1, 3])
+def test_paths_are_shortest_and_take_the_least_page(spark, steps_per_write):
     steps = "index>b index>a a>c b>c c>d d>a d>index d>e e>e far>e".split()
     links = [("large", *step.split(">"), 1) for step in steps] + [("small", "index", "z", 1)]
-    found = shortest_paths(frame(spark, LINKS, links), "index", links_per_task)
+    found = shortest_paths(frame(spark, LINKS, links), "index", steps_per_write)
     assert rows(found) == sorted(relaxed_paths(links))
 
 
