@@ -18,7 +18,7 @@ from logtimeline.functions.uris import split_uri
 ACCESS_LINE = (
     r'[^ ]+ - [^ ]+ \[[^\]]+\] "[A-Z]+ /[^ "]* [^ "]+" \d{3} (?:\d{1,12}|-)(?: "[^"]*" "[^"]*")?'
 )
-ACCESS_TIME = rf"\d\d/\p{{L}}{{3}}/[12]\d{{3}}:\d\d?:\d\d:\d\d {OFFSET}"
+ACCESS_TIME = rf"\d\d/[^/ ]+/[12]\d{{3}}:\d\d?:\d\d:\d\d {OFFSET}"
 
 _END_OF_TIME = '] "'
 

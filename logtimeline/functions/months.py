@@ -1,8 +1,13 @@
-"""Month names, as web servers write them in access logs."""
+"""Month names, as web servers write them in access logs.
+
+A *language* is a key of `MONTH_NAMES`, or any twelve names with a space between them.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logtimeline.functions.text import after
+
 # Abbreviated month names by language, January first.
 MONTH_NAMES = {
     "en": "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec",
@@ -11,11 +16,18 @@ MONTH_NAMES = {
 }
 
 
+def month_names(language: str) -> list[str]:
+    """The twelve names of a language."""
+    names = MONTH_NAMES.get(language, language).split(" ")
+    if len(names) != 12:
+        known = ", ".join(MONTH_NAMES)
+        raise ValueError(f"Unknown month language {language!r}; give {known} or twelve names")
+    return names
+
+
 def month_name(day: Column, language: str) -> Column:
     """The name of a date's month."""
-    if language not in MONTH_NAMES:
-        raise ValueError(f"Unknown month language {language!r}; choose from {list(MONTH_NAMES)}")
-    return F.element_at(F.split(F.lit(MONTH_NAMES[language]), " "), F.month(day))
+    return F.element_at(F.lit(month_names(language)), F.month(day))
 
 
 def numeric_date(text: Column, language: Column | None = None) -> Column:
@@ -23,14 +35,33 @@ def numeric_date(text: Column, language: Column | None = None) -> Column:
 
     A missing or unknown language means English. An unknown month becomes 0, which is no date.
     """
-    names = _lower_names("en")
+    month, dash = _month_number(text, language).cast("string"), F.lit("-")
+    year = F.substring(F.substring_index(text, "/", -1), 1, 4)
+    return F.concat(year, dash, month, dash, F.substring(text, 1, 2))
+
+
+def with_english_months(tokens: Column, language: Column) -> Column:
+    """Translate the month of each token that starts with `dd/Mon/` in the language."""
+    english = F.lit(month_names("en"))
+
+    def translated(token: Column) -> Column:
+        name = F.get(english, (_month_number(token, language) - 1).cast("int"))
+        rewritten = F.concat(F.substring(token, 1, 3), name, F.lit("/"), after(token, "/", 2))
+        return F.coalesce(F.when(F.substring(token, 3, 1) == "/", rewritten), token)
+
+    return F.when(language != "en", F.transform(tokens, translated)).otherwise(tokens)
+
+
+def _month_number(date: Column, language: Column | None) -> Column:
+    names = _lower_names(F.lit(MONTH_NAMES["en"]))
     if language is not None:
-        for code in MONTH_NAMES:
-            names = F.when(language == code, _lower_names(code)).otherwise(names)
-    month = F.array_position(names, F.lower(F.substring(text, 4, 3))).cast("string")
-    dash = F.lit("-")
-    return F.concat(F.substring(text, 8, 4), dash, month, dash, F.substring(text, 1, 2))
+        listed = _lower_names(language)
+        names = F.when(language.contains(" ") & (F.size(listed) == 12), listed).otherwise(names)
+        for code, known in MONTH_NAMES.items():
+            names = F.when(language == code, _lower_names(F.lit(known))).otherwise(names)
+    written = F.substring_index(F.substring_index(date, "/", 2), "/", -1)
+    return F.array_position(names, F.lower(written))
 
 
-def _lower_names(language: str) -> Column:
-    return F.split(F.lit(MONTH_NAMES[language].lower()), " ")
+def _lower_names(names: Column) -> Column:
+    return F.split(F.lower(names), " ")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from logtimeline.functions.layouts import (
     fits_layout,
-    has_layout,
     layout_of,
     time_at,
     time_positions,
     time_tokens,
 )
+from logtimeline.functions.months import with_english_months
 from logtimeline.functions.text import once, strip
 
 
@@ -19,21 +19,24 @@ def with_layout(lines: DataFrame, name: str = "layout") -> DataFrame:
     return _layouts(_with_tokens(lines, F.col("line_text")), name)
 
 
-def detect_time_layout(lines: DataFrame, files: DataFrame) -> DataFrame:
+def detect_time_layout(lines: DataFrame, files: DataFrame, head_lines: int = 32) -> DataFrame:
     """Per directory, the `layout` of the first line that has one when its files are replayed.
 
-    Each file's lines are reduced to that line's tokens first, so no text is shuffled.
+    Only the given files are looked at, and beyond their first `head_lines` only those that have
+    shown no layout by then. Lines are reduced by a hash aggregate, so no text is sorted or
+    shuffled.
     """
-    first = (
-        _with_tokens(lines, F.col("line_text"))
-        .where(has_layout(F.col("tokens")))
-        .groupBy("file_id")
-        .agg(F.min_by("tokens", "line_no").alias("tokens"))
-        .join(files, "file_id")
-        .groupBy("dir_id")
-        .agg(F.min_by("tokens", "replay_no").alias("tokens"))
-    )
-    return _layouts(first, "layout")
+    files = files.select("file_id", "dir_id", "replay_no")
+
+    def layouts_in(some_files: DataFrame, part: Column) -> DataFrame:
+        found = with_layout(lines.where(part).join(some_files, "file_id")).dropna(subset="layout")
+        return found.groupBy(*files.columns, "layout").agg(F.min("line_no").alias("line_no"))
+
+    in_head = F.col("line_no") <= head_lines
+    early = layouts_in(files, in_head)
+    late = layouts_in(files.join(early.select("file_id"), "file_id", "left_anti"), ~in_head)
+    first = F.min_by("layout", F.struct("replay_no", "line_no"))
+    return early.union(late).groupBy("dir_id").agg(first.alias("layout"))
 
 
 def parse_event_time(lines: DataFrame) -> DataFrame:
@@ -47,16 +50,23 @@ def parse_event_time(lines: DataFrame) -> DataFrame:
 
 
 def parse_own_time(
-    rows: DataFrame, text: Column | None = None, zone: Column | None = None
+    rows: DataFrame,
+    text: Column | None = None,
+    zone: Column | None = None,
+    language: Column | None = None,
 ) -> DataFrame:
     """Like `parse_event_time`, but each line by its own layout, so that formats may be mixed.
 
     Also adds `has_offset`. The text and zone default to the columns `line_text` and `host_zone`.
+    Months may be named in English, or in a row's `language`.
     """
     text = F.col("line_text") if text is None else text
     zone = F.col("host_zone") if zone is None else zone
+    rows = _with_tokens(rows, text)
+    if language is not None:
+        rows = rows.withColumn("tokens", once(with_english_months(F.col("tokens"), language)))
     return (
-        _with_positions(_with_tokens(rows, text))
+        _with_positions(rows)
         .withColumn("logged_at", once(time_at(F.col("tokens"), F.col("positions"), zone)))
         .withColumn("has_offset", F.col("positions.offset_at").isNotNull())
         .drop("tokens", "positions")

@@ -75,7 +75,7 @@ def replayed_lines(spark: SparkSession, archive: str) -> DataFrame:
 def directory_layouts(spark: SparkSession, archive: str) -> DataFrame:
     """The time layout that the next ingest finds for each directory."""
     source = read_logs(spark, archive)
-    files = log_files.files_to_ingest(source, _marks(spark, archive))
+    files = materialize(log_files.files_to_ingest(source, _marks(spark, archive)))
     layouts = detect_time_layout(source.read_lines(files), files)
     return layouts.withColumn("layout", layout_text(F.col("layout")))
 

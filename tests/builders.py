@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logtimeline.functions.clock import micros
+from logtimeline.sources.archive import SCHEMAS
+from logtimeline.sources.log_source import LogSource
 from logtimeline.sources.topic_store import MESSAGE_SCHEMA
 from tests.comparison import rows
 
@@ -56,6 +58,15 @@ def messages(spark: SparkSession, sent: Iterable[tuple], first_offset: int = 0)
     return frame(spark, MESSAGE_SCHEMA, values)
 
 
+def log_source(spark: SparkSession, dirs: Iterable[tuple], files: list[tuple]) -> LogSource:
+    """Files from directory, name and lines. File `n` has the id `n`, and was modified `at(n)`."""
+    entries = [(n, dir_id, name, True, at(n)) for n, (dir_id, name, _) in enumerate(files)]
+    numbered = [(n, *line) for n, (*_, texts) in enumerate(files) for line in enumerate(texts, 1)]
+    lines = frame(spark, SCHEMAS["log_lines"], numbered)
+    listed = frame(spark, SCHEMAS["log_files"], entries)
+    return LogSource(frame(spark, SCHEMAS["log_dirs"], dirs), listed, lambda _: lines)
+
+
 def write_log(file: Path, lines: Iterable[str], modified: datetime, mode: str = "w") -> None:
     file.parent.mkdir(parents=True, exist_ok=True)
     with file.open(mode, encoding="utf-8") as stream:

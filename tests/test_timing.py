@@ -17,7 +17,7 @@ from logtimeline.operators.timing import (
     with_layout,
 )
 from logtimeline.sources.archive import SCHEMAS
-from tests.builders import frame, request, response
+from tests.builders import frame, log_source, request, response
 from tests.comparison import rows
 
 TIMES = {
@@ -91,7 +91,18 @@ def test_the_shortcut_for_usual_formats_changes_no_layout(spark):
     assert all(quick == thorough for quick, thorough in found)
 
 
-@pytest.mark.parametrize("minutes, language", [(0, "en"), (330, "de"), (-180, "pt")])
+def test_a_layout_is_found_however_deep_in_the_first_file(spark):
+    files = [(1, "a.log.1", ["banner"] * 99 + [request(0)[1]]), (1, "a.log", [response(0)[1]])]
+    source = log_source(spark, [], [*files, (1, "unchosen.log", ["2024-01-15"])])
+    chosen = source.entries.where("file_id < 2").withColumn("replay_no", F.col("file_id"))
+    layouts = detect_time_layout(source.read_lines(chosen), chosen)
+    assert rows(layouts.select(layout_text(F.col("layout")))) == [("3:dmy_hms 4:offset",)]
+
+
+FRENCH = "janv. févr. mars avr. mai juin juil. août sept. oct. nov. déc."
+
+
+@pytest.mark.parametrize("minutes, language", [(0, "en"), (330, "de"), (-180, "pt"), (60, FRENCH)])
 def test_access_lines_parse_back_to_their_records(spark, minutes, language):
     times = [datetime(2024, month, 1, 1, 2, 3) for month in range(1, 13)]
     tails = [(None, None), (None, "probe/1 (x)"), ("https://far.test/", "probe")] * 4
