@@ -2,24 +2,29 @@
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from inspect import getdoc
 from os.path import abspath, isfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtimeline.functions.clock import wall_clock
+from logtimeline.functions.file_names import LOG_PATTERN
 from logtimeline.functions.levels import DEFAULT_RULE, LevelRule
+from logtimeline.functions.months import month_names
 from logtimeline.operators.filters import LEVEL_MODES, RETENTION_DAYS
 from logtimeline.operators.log_files import FILES_PER_RUN
-from logtimeline.operators.messages import decode_messages, rename_topics
+from logtimeline.operators.messages import decode_messages, rename_topics, select_topics
+from logtimeline.plans.follow import Follower
 from logtimeline.plans.ingest import ingest_logs
 from logtimeline.plans.inspection import preview_topics
-from logtimeline.plans.maintenance import enforce_retention
+from logtimeline.plans.maintenance import maintain_store
 from logtimeline.plans.timeline import DEFAULT_PRESET, PRESETS, request_response_timeline
 from logtimeline.queries.catalog import all_queries
 from logtimeline.session import build_session
-from logtimeline.sources.kafka import TIME_SOURCES
+from logtimeline.sources.kafka import TIME_SOURCES, is_kafka
 from logtimeline.sources.log_folders import open_log_folders, route_table
+from logtimeline.sources.log_source import LogSource
 from logtimeline.sources.topic_store import TopicStore
 from logtimeline.sources.topics import read_topic, read_topic_stream
 from logtimeline.streaming.alerts import FailureAlertsJob
@@ -63,11 +68,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.orderBy(result.columns[:3]).show(options.rows, truncate=False)
 
 
-def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
+def _folders(spark: SparkSession, options: Namespace) -> LogSource:
     routes = {path if "://" in path else abspath(path): topic for path, topic in options.routes}
+    return open_log_folders(route_table(spark, routes, options.zone, options.months), options.files)
+
+
+def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
+    return Follower(spark, options.into).run(_folders(spark, options))
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return ingest_logs(
         spark,
-        open_log_folders(route_table(spark, routes, options.zone)),
+        _folders(spark, options),
         options.into,
         files_per_run=None if options.all_files else FILES_PER_RUN,
         idle_mark=options.as_of if options.move_idle_marks else None,
@@ -98,11 +111,11 @@ def _maintain(spark: SparkSession, options: Namespace) -> DataFrame:
     store = TopicStore(spark, options.store)
     if not store.version():
         raise FileNotFoundError(f"No topic store at {options.store}")
-    store.compact()
-    report = enforce_retention(store, options.as_of, options.days)
-    for folder in store.obsolete_folders():
+    upkeep = maintain_store(store, options.as_of, options.days)
+    print(f"{upkeep.freed_bytes} bytes freed, {upkeep.waiting_bytes} bytes awaiting removal")
+    for folder in store.removable_folders():
         print(f"obsolete: {options.store}/{folder}")
-    return report
+    return upkeep.partitions
 
 
 def _job(spark: SparkSession, options: Namespace, **counting) -> StreamJob:
@@ -111,17 +124,26 @@ def _job(spark: SparkSession, options: Namespace, **counting) -> StreamJob:
 
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.job == "counts":
+        # The retention counts back from start-up. The chart sees to that itself.
+        options.as_of = options.as_of or wall_clock()
     counting = ("as_of", "rule", "level_mode", "lateness")
     job = _job(spark, options, **{name: getattr(options, name) for name in counting})
-    messages = read_topic_stream(
-        spark, options.location, options.topics, options.time_from, job.checkpoint
-    )
-    job.start(rename_topics(messages, dict(options.alias)), options.every).awaitTermination()
+
+    def run(messages: DataFrame) -> None:
+        job.start(rename_topics(messages, dict(options.alias)), options.every).awaitTermination()
+
+    location, topics = options.location, options.topics
+    if options.every is None and not is_kafka(location):
+        with TopicStore(spark, location).reading(job.checkpoint) as messages:
+            run(select_topics(messages, topics))
+    else:
+        run(read_topic_stream(spark, location, topics, options.time_from, job.checkpoint))
     return job.result()
 
 
 def _show(spark: SparkSession, options: Namespace) -> DataFrame:
-    return _job(spark, options).result()
+    return _job(spark, options, as_of=options.as_of).result()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -134,12 +156,17 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="logtimeline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    now = datetime.now(UTC)
+    now = wall_clock()
 
     common = ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, if spark-submit names none")
     common.add_argument("--output", help="write the whole result to this new Parquet folder")
     common.add_argument("--rows", type=int, default=100, help="how many rows to show otherwise")
+    folders = ArgumentParser(add_help=False)
+    folders.add_argument("routes", type=_pair, nargs="+", metavar="FOLDER=TOPIC")
+    folders.add_argument("--into", required=True, help="where to keep topics and progress")
+    folders.add_argument("--zone", default="UTC", help="the zone of lines without an offset")
+    folders.add_argument("--files", default=LOG_PATTERN, help="a shell pattern for the file names")
     topics = ArgumentParser(add_help=False)
     topics.add_argument("location", help="a topic store's folder, or kafka://host:port")
     topics.add_argument("--topics", help="comma-separated names; all topics by default")
@@ -155,14 +182,13 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    ingest = command("ingest", _ingest, "publish the new lines of log folders")
-    ingest.add_argument("routes", type=_pair, nargs="+", metavar="FOLDER=TOPIC")
-    ingest.add_argument("--into", required=True, help="where topics, rejects and marks are kept")
-    ingest.add_argument("--zone", default="UTC", help="the zone of lines without an offset")
+    follow = command("follow", _follow, "publish the lines that were not read yet", folders)
+    follow.add_argument("--months", type=_months, default="en", help="en, de, pt, or twelve names")
+    ingest = command("ingest", _ingest, "publish the lines after each folder's mark", folders)
     ingest.add_argument("--all-files", action="store_true", help="read every rotation")
     ingest.add_argument("--move-idle-marks", action="store_true", help="to the present time")
     ingest.add_argument("--forward-to", help="also send the messages to kafka://host:port")
-    ingest.set_defaults(as_of=now)
+    ingest.set_defaults(as_of=now, months="en")
 
     timeline = command("timeline", _timeline, "chart requests against responses", counting)
     timeline.add_argument("--preset", choices=PRESETS, default=DEFAULT_PRESET)
@@ -182,9 +208,9 @@ def _parser() -> ArgumentParser:
     for added in (stream, show):
         added.add_argument("job", choices=JOBS)
         added.add_argument("folder", help="where the job keeps its progress and tables")
+        added.add_argument("--as-of", type=datetime.fromisoformat, help="a fixed clock for counts")
     stream.add_argument("--every", type=_seconds, help="keep running, with these seconds per batch")
     stream.add_argument("--lateness", type=_seconds, help="close minutes after so many seconds")
-    stream.add_argument("--as-of", type=datetime.fromisoformat, help="a fixed clock for counting")
 
     query = command("query", _query, "run a ready-made query on a log archive")
     query.add_argument("name")
@@ -206,5 +232,13 @@ def _rule(path: str) -> LevelRule:
     return LevelRule.from_toml(path)
 
 
+def _months(language: str) -> str:
+    try:
+        month_names(language)
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from error
+    return language
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))

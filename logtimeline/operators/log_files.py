@@ -1,9 +1,10 @@
 """Choosing the files to read from watched directories, and routing their lines to topics."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import known_zone
+from logtimeline.functions.file_names import is_log_file
 from logtimeline.operators.marks import changed_since_mark, with_marks
 from logtimeline.sources.log_source import LogSource
 from logtimeline.workspace import materialize
@@ -12,12 +13,6 @@ from logtimeline.workspace import materialize
 FILES_PER_RUN = 3
 
 
-def is_log_file() -> Column:
-    """Whether a directory entry is a regular file that is not hidden and has `log` in its name."""
-    name = F.col("file_name")
-    return F.col("is_regular") & name.contains("log") & ~name.startswith(".")
-
-
 def directory_routes(dirs: DataFrame) -> DataFrame:
     """Each directory's topic, host, month language and a `host_zone` that is safe to use."""
     zone = known_zone(F.col("host_zone")).alias("host_zone")
@@ -26,7 +21,9 @@ def directory_routes(dirs: DataFrame) -> DataFrame:
 
 def all_log_files(source: LogSource) -> DataFrame:
     """The log files of the known directories, each with its directory's route."""
-    return source.entries.where(is_log_file()).join(directory_routes(source.dirs), "dir_id")
+    return source.entries.where(is_log_file(source.pattern)).join(
+        directory_routes(source.dirs), "dir_id"
+    )
 
 
 def list_log_files(source: LogSource, marks: DataFrame) -> DataFrame:

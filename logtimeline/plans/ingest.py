@@ -1,18 +1,27 @@
 """Incremental ingest: publish the new lines of rotating log files to their directory's topic."""
 
+import warnings
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtimeline.functions.file_names import is_log_file
 from logtimeline.functions.messages import payload_text
 from logtimeline.functions.text import strip
-from logtimeline.operators.log_files import FILES_PER_RUN, files_to_ingest, route_topics
+from logtimeline.operators.log_files import (
+    FILES_PER_RUN,
+    files_to_ingest,
+    list_log_files,
+    route_topics,
+)
 from logtimeline.operators.marks import advance_mark, ingest_summary, newer_than_mark
 from logtimeline.operators.messages import encode_messages
 from logtimeline.operators.running import with_preceding
 from logtimeline.operators.timing import detect_time_layout, parse_event_time, untimed_lines
+from logtimeline.sources.file_registry import FileRegistry
 from logtimeline.sources.log_folders import open_log_folders, route_table
 from logtimeline.sources.log_source import LogSource
 from logtimeline.sources.tables import Batch, KeyedTable, Table
@@ -36,13 +45,23 @@ def ingest_logs(
 ) -> DataFrame:
     """Run the ingest once over live log folders, and return its report.
 
-    `routes` maps folders to topics. For many hosts, or zones other than UTC, pass what
-    `open_log_folders` makes of a table of directories. A missing folder fails the run before
-    anything is written.
+    `routes` maps folders to topics. For many hosts, zones other than UTC or other file names, pass
+    what `open_log_folders` makes of a table of directories. A missing folder fails the run before
+    anything is written, and changed files beyond `files_per_run` give a warning.
     """
-    if not isinstance(routes, LogSource):
-        routes = open_log_folders(route_table(spark, routes))
-    return Ingest(routes, folder, files_per_run, forward_to).run(idle_mark)
+    ingest = Ingest(open_routes(spark, routes), folder, files_per_run, forward_to)
+    if unread := ingest.files_left_behind():
+        warnings.warn(
+            f"{unread} changed log file(s) lie beyond the limit of {files_per_run} per directory, "
+            "and the marks may move past their lines. Lift the limit, or follow the files instead.",
+            stacklevel=2,
+        )
+    return ingest.run(idle_mark)
+
+
+def open_routes(spark: SparkSession, routes: Routes) -> LogSource:
+    """List the folders of a mapping to topics, unless they are a source already."""
+    return routes if isinstance(routes, LogSource) else open_log_folders(route_table(spark, routes))
 
 
 def marks_table(dirs: DataFrame, folder: str) -> KeyedTable:
@@ -104,10 +123,10 @@ class Ingest:
 
     def publish(self) -> None:
         """Store the lines after the marks as messages, and the lines without a time as rejects."""
-        run = self._open_run()
-        files = materialize(files_to_ingest(self.source, self.marks.read(), self.files_per_run))
+        run, source = self._open_run(), self._identified_source()
+        files = materialize(files_to_ingest(source, self.marks.read(), self.files_per_run))
         timed = materialize(
-            timed_replay(self.source, files)
+            timed_replay(source, files)
             .where(F.coalesce(newer_than_mark(), F.lit(True)))
             .select(*_LINE, "topic", "replay_no", "mark_s", "layout", "logged_at", "line_text")
         )
@@ -142,6 +161,22 @@ class Ingest:
         self.marks.upsert(moved.withColumnRenamed("new_mark", "mark_s"), self._open_run())
         return report
 
+    def files_left_behind(self) -> int:
+        """How many files that changed since their mark the next run would not read."""
+        if self.files_per_run is None:
+            return 0
+        changed = list_log_files(self.source, self.marks.read()).groupBy("dir_id").count()
+        excess = F.greatest(F.col("count") - self.files_per_run, F.lit(0))
+        return changed.agg(F.sum(excess)).first()[0] or 0
+
+    def _identified_source(self) -> LogSource:
+        """The source with file ids under which a reject is known again after a rotation."""
+        if not self.source.is_live:
+            return self.source
+        registry = FileRegistry(self.source.dirs.sparkSession, f"{self.folder}/files")
+        files = self.source.entries.where(is_log_file(self.source.pattern))
+        return replace(self.source, entries=registry.identify(files))
+
     def _open_run(self) -> Batch:
         return Batch(_WRITER, (self.marks.last_batch(_WRITER) or 0) + 1)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import epoch_seconds
+from logtimeline.functions.file_names import is_log_file
 from logtimeline.functions.layouts import layout_text
 from logtimeline.functions.messages import payload_text
 from logtimeline.functions.text import once, strip
@@ -11,7 +12,6 @@ from logtimeline.operators.log_files import (
     FILES_PER_RUN,
     all_log_files,
     files_to_ingest,
-    is_log_file,
     routed_lines,
 )
 from logtimeline.operators.marks import changed_since_mark, newer_than_mark, with_marks
@@ -32,7 +32,7 @@ def ingest_plan(source: LogSource, marks: DataFrame, k: int | None = FILES_PER_R
     sizes = source.read_lines(source.entries).groupBy("file_id").count()
     decision = (
         F.when(F.col("topic").isNull(), "unrouted")
-        .when(~is_log_file(), "not_log")
+        .when(~is_log_file(source.pattern), "not_log")
         .when(~changed_since_mark(), "too_old")
         .when(F.col("replay_no").isNull(), "over_limit")
         .otherwise("read")

@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtimeline.functions.file_names import LOG_PATTERN, is_rotation
+from logtimeline.functions.months import month_names
 from logtimeline.sources.log_source import LogSource
 from logtimeline.workspace import materialize, spread
 
@@ -24,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPLIT_BYTES = 8 << 20
 
+_TO_READ = ("file_id", "folder", "listed_as", "file_bytes", "read_bytes", "read_lines")
 _LISTING = (
     "dir_path string, file_name string, is_regular boolean, modified_us bigint, file_bytes bigint"
 )
@@ -41,7 +44,11 @@ _LISTING_TYPES = pa.schema(
 def route_table(
     spark: SparkSession, routes: Mapping[str, str], zone: str = "UTC", language: str = "en"
 ) -> DataFrame:
-    """Directories from a mapping of folder to topic. Each is identified by its folder."""
+    """Directories from a mapping of folder to topic. Each is identified by its folder.
+
+    `language` is `en`, `de` or `pt`, or the twelve month names with a space between them.
+    """
+    month_names(language)
     if zone not in available_timezones():
         raise LookupError(f"Unknown time zone {zone!r}")
     rows = [(str(path), None, str(path), topic, zone, language) for path, topic in routes.items()]
@@ -49,9 +56,9 @@ def route_table(
     return spark.createDataFrame(rows, ", ".join(f"{name} string" for name in names))
 
 
-def open_log_folders(dirs: DataFrame) -> LogSource:
+def open_log_folders(dirs: DataFrame, pattern: str = LOG_PATTERN) -> LogSource:
     """List the folders now. However often files are read, it is up to the size they have now."""
-    return LogSource(dirs, list_entries(dirs), read_log_lines)
+    return LogSource(dirs, list_entries(dirs), read_log_lines, pattern, is_live=True)
 
 
 def list_entries(dirs: DataFrame) -> DataFrame:
@@ -68,6 +75,7 @@ def list_entries(dirs: DataFrame) -> DataFrame:
         "is_regular",
         F.timestamp_micros("modified_us").alias("modified_at"),
         F.col("dir_path").alias("folder"),
+        F.col("file_name").alias("listed_as"),
         "file_bytes",
     )
 
@@ -76,12 +84,19 @@ def read_log_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFram
     """One row per line of the listed files, as `file_id`, `line_no` and `line_text`.
 
     Large files are read in splits by several tasks, after a first pass has counted the lines
-    before each split. Bytes that are not UTF-8 become U+FFFD.
+    before each split. Bytes that are not UTF-8 become U+FFFD. A last line without its line end
+    may be half written, so it is left out unless the file is a rotation.
+
+    Files that come with `read_bytes` and `read_lines` are continued from there.
     """
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("file_bytes") - 1, F.lit(split_bytes))
+    if "read_bytes" not in files.columns:
+        files = files.withColumns({"read_bytes": F.lit(0).cast("bigint"), "read_lines": F.lit(0)})
+    starts = F.sequence("read_bytes", F.col("file_bytes") - 1, F.lit(split_bytes))
     splits = (
-        files.where(F.col("file_bytes") > 0)
-        .select("file_id", "folder", "file_name", "file_bytes", F.explode(starts).alias("start"))
+        files.where(F.col("file_bytes") > F.col("read_bytes"))
+        .withColumn("is_closed", is_rotation())
+        .select(*_TO_READ, "is_closed")
+        .withColumn("start", F.explode(starts))
         .withColumn("end", F.least(F.col("start") + split_bytes, "file_bytes"))
     )
     followed = spread(splits.where(F.col("end") < F.col("file_bytes")), "file_id", "start")
@@ -90,11 +105,21 @@ def read_log_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFram
         "breaks", F.sum("breaks").over(Window.partitionBy("file_id").orderBy("start"))
     )
     splits = splits.join(breaks_before, ["file_id", "start"], "left")
-    return spread(splits, "start", "folder", "file_name").mapInArrow(
+    return spread(splits, "start", "folder", "listed_as").mapInArrow(
         _read_splits, "file_id string, line_no bigint, line_text string"
     )
 
 
+def open_listed(entry: Mapping) -> pa.NativeFile:
+    """Open a file by `folder` and `listed_as`, unless it has lost some of its `file_bytes`."""
+    system, path = fs.FileSystem.from_uri(entry["folder"])
+    file = system.open_input_file(f"{path}/{entry['listed_as']}")
+    if file.size() < entry["file_bytes"]:
+        file.close()
+        raise OSError(f"{path}/{entry['listed_as']} was rotated or cut after it was listed")
+    return file
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
@@ -120,10 +145,7 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _read_split(split: dict, to_line_end: bool) -> bytes:
-    system, path = fs.FileSystem.from_uri(split["folder"])
-    with system.open_input_file(f"{path}/{split['file_name']}") as file:
-        if file.size() < split["file_bytes"]:
-            raise OSError(f"{split['file_id']} was rotated or cut after it was listed")
+    with open_listed(split) as file:
         file.seek(split["start"])
         content = file.read(split["end"] - split["start"])
         if to_line_end and split["end"] < split["file_bytes"]:
@@ -141,11 +163,13 @@ def _count_breaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split in _rows(batches):
         text = _read_split(split, to_line_end=True).decode(errors="replace")
-        lines = text.replace("\r\n", "\n").removesuffix("\n").split("\n")
-        first = 1
-        if split["start"]:
+        *lines, unterminated = text.replace("\r\n", "\n").split("\n")
+        if unterminated and split["is_closed"]:
+            lines.append(unterminated)
+        first = split["read_lines"] + 1
+        if split["start"] > split["read_bytes"]:
             # The line that is under way where a split starts belongs to the split before.
-            lines, first = lines[1:], split["breaks"] + 2
+            lines, first = lines[1:], first + split["breaks"] + 1
         yield pa.record_batch(
             {
                 "file_id": pa.repeat(split["file_id"], len(lines)),

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from logtimeline.functions.file_names import LOG_PATTERN
+
 
 @dataclass(frozen=True)
 class LogSource:
@@ -15,8 +17,12 @@ class LogSource:
         entries: `file_id`, `dir_id`, `file_name`, `is_regular` and `modified_at`.
         read_lines: from rows of `entries` to `file_id`, `line_no` and `line_text` of at least
             those files.
+        pattern: the shell pattern that the names of log files match.
+        is_live: whether the entries are files in folders, which may grow and be renamed.
     """
 
     dirs: DataFrame
     entries: DataFrame
     read_lines: Callable[[DataFrame], DataFrame]
+    pattern: str = LOG_PATTERN
+    is_live: bool = False

@@ -1,10 +1,10 @@
 """Publishing closed log files as they land. No mark is needed, so late lines are never lost."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtimeline.functions.text import strip
-from logtimeline.operators.log_files import directory_routes, is_log_file
+from logtimeline.operators.log_files import directory_routes
 from logtimeline.operators.messages import encode_messages, label_messages
 from logtimeline.operators.series import count_per_window
 from logtimeline.operators.timing import parse_own_time, untimed_lines
@@ -14,11 +14,6 @@ from logtimeline.streaming.job import StreamJob
 from logtimeline.workspace import materialize
 
 
-def is_closed_file() -> Column:
-    """Whether a directory entry is a rotation, to which nothing is written any more."""
-    return is_log_file() & F.col("file_name").rlike(r"\d\z")
-
-
 def stream_log_lines(spark: SparkSession, landing: str) -> DataFrame:
     """The lines of the files that land anywhere under a folder, with their `file_path`.
 

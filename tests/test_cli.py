@@ -38,10 +38,20 @@ def test_from_folders_to_a_chart(spark, run, tmp_path):
     assert "|requests " in streamed
     assert run("show", "counts", tmp_path / "counts") == streamed
 
-    assert "obsolete: " in run("maintain", topics)
+    assert "|responses" not in run("stream", topics, "counts", tmp_path / "retained today")
+
+    maintained = run("maintain", topics)
+    assert maintained.startswith("0 bytes freed, ") and "obsolete: " in maintained
     assert "responses" not in run("dump", topics)
 
 
+def test_folders_are_followed(run, tmp_path):
+    write_log(tmp_path / "web" / "hits.txt", [request(0)[1].replace("Mar", "Mär")], NOON)
+    options = ("--into", tmp_path / "state", "--files", "*.txt", "--months", "de")
+    run("follow", f"{tmp_path}/web=requests", *options)
+    assert "15/Mär/2024" in run("dump", tmp_path / "state" / "topics")
+
+
 def test_queries_are_listed_and_run(run, archive):
     assert "topic_sizes: Each topic's" in run("list")
     assert "eu-oak-requests" in run("query", "topic_sizes", archive)
@@ -54,6 +64,7 @@ def test_queries_are_listed_and_run(run, archive):
         ("dump nowhere", "No topic store"),
         ("ingest logs --into state", "joined by '='"),
         ("ingest logs=requests --into state --zone Europe/Berlim", "Unknown time zone"),
+        ("follow logs=requests --into state --months xx", "Unknown month language"),
         ("timeline store --rule misspelt.toml", "no such file"),
     ],
 )

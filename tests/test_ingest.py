@@ -6,8 +6,10 @@ import pytest
 
 from logtimeline.functions.clock import micros
 from logtimeline.plans.files_to_chart import chart_log_folders
+from logtimeline.plans.follow import Follower
 from logtimeline.plans.ingest import Ingest, ingest_logs
 from logtimeline.sources.log_folders import open_log_folders, read_log_lines, route_table
+from logtimeline.sources.tables import Table
 from logtimeline.sources.topic_store import TopicStore
 from logtimeline.sources.topics import read_topic
 from tests.builders import at, request, response, write_log
@@ -61,6 +63,23 @@ def test_each_line_is_published_once_across_reruns_and_rotation(ingest, logs):
     write_log(logs / "a.log", lines(5), at(5))
     ingest().run()
     assert published(rerun) == [(1, 2), (1, 1), (1, 3), (1, 3), (3, 4), (3, 5)]
+    assert rows(rerun.rejects.read(), "line_text") == [("# opened",), ("at shop.cart",)]
+
+
+def test_a_line_written_in_two_halves_is_published_once_and_whole(ingest, logs):
+    first, second = lines(1, 5)
+    for content in (f"{first}\n{second[:24]}", f"{first}\n{second}\n"):
+        (logs / "a.log").write_text(content)
+        job = ingest()
+        job.run()
+    assert rows(job.topics.read(), "payload") == [(first.encode(),), (second.encode(),)]
+
+
+def test_files_left_behind_give_a_warning(spark, logs, tmp_path):
+    for number in range(5):
+        write_log(logs / f"a.log.{number}", lines(number), at(9))
+    with pytest.warns(UserWarning, match="2 changed log file"):
+        ingest_logs(spark, {logs: "responses"}, str(tmp_path / "state"))
 
 
 def test_a_stopped_run_loses_nothing_although_the_file_grows(ingest, logs):
@@ -115,11 +134,13 @@ def test_line_numbers_do_not_depend_on_splits(spark, logs, split_bytes):
     random = Random(split_bytes)
     # The stray bytes are made up, to stand for a damaged file.
     pieces = [b"\n", b"\n", b"\r\n", b"word", "é😀".encode(), b"\xff", b"x" * 20]
-    contents = {f"{n}.log": b"".join(random.choices(pieces, k=n)) for n in range(30)}
+    names = [f"{n}.log{suffix}" for n in range(30) for suffix in ("", ".1")]
+    contents = {name: b"".join(random.choices(pieces, k=n // 2)) for n, name in enumerate(names)}
     expected = []
     for name, content in contents.items():
         (logs / name).write_bytes(content)
-        texts = content.decode(errors="replace").splitlines()
+        whole = content if name.endswith(".1") else content[: content.rfind(b"\n") + 1]
+        texts = whole.decode(errors="replace").splitlines()
         expected += [(f"{logs}/{name}", number, text) for number, text in enumerate(texts, 1)]
     source = open_log_folders(route_table(spark, {logs: "responses"}))
     assert rows(read_log_lines(source.entries, split_bytes)) == sorted(expected)
@@ -146,3 +167,56 @@ def test_folders_are_charted_incrementally(spark, logs, tmp_path):
     assert chart() == [(at(60), 1, 1)]
     write_log(tmp_path / "http" / "access.log", [request(9)[1], request(120)[1]], at(120), "a")
     assert chart() == [(at(60), 2, 1), (at(120), 0, 0), (at(180), 1, 0)]
+
+
+def followed(follower):
+    stored = rows(follower.topics.read(), "run_no", "stamp_us", "line_no")
+    return [(run, (stamp - micros(at(0))) // 10**6, number) for run, stamp, number in stored]
+
+
+def test_following_takes_every_line_once_while_files_grow_and_rotate(spark, logs, tmp_path):
+    def run():
+        follower = Follower(spark, str(tmp_path / "state"))
+        return follower, rows(follower.run({logs: "responses"}), "published", "rejected")
+
+    write_log(logs / "a.log.1", ["# opened", *lines(7, 7)], at(7))
+    (logs / "a.log").write_text(f"# opened\n{lines(7)[0]}\n{lines(1)[0][:25]}")
+    assert run()[1] == [(3, 2)]
+
+    (logs / "a.log.1").rename(logs / "a.log.2")
+    write_log(logs / "a.log.1", ["# opened", *lines(7, 1)], at(8))
+    write_log(logs / "a.log", ["# opened", *lines(9)], at(9))
+    assert run()[1] == [(2, 1)]
+
+    follower, taken = run()
+    assert taken == []
+    assert followed(follower) == [(1, 7, 2), (1, 7, 2), (1, 7, 3), (2, 1, 3), (2, 9, 2)]
+    assert rows(follower.rejects.read(), "run_no") == [(1,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("failing", ["topics", "progress"])
+def test_a_stopped_follower_neither_loses_nor_repeats(spark, logs, tmp_path, monkeypatch, failing):
+    def commit(table, *arguments, real=Table._commit, **options):
+        if table.folder.path.endswith(f"/{failing}"):
+            raise OSError("lost power")
+        return real(table, *arguments, **options)
+
+    follower = Follower(spark, str(tmp_path / "state"))
+    write_log(logs / "a.log", ["# opened", *lines(1)], at(1))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost power"):
+        patch.setattr(Table, "_commit", commit)
+        follower.run({logs: "responses"})
+    write_log(logs / "a.log", lines(2), at(2), mode="a")
+    (logs / "a.log").rename(logs / "a.log.1")
+    follower.run({logs: "responses"})
+    assert [taken[1:] for taken in followed(follower)] == [(1, 2), (2, 3)]
+    assert follower.rejects.read().count() == 1
+
+
+def test_file_names_and_month_names_can_be_chosen(spark, logs, tmp_path):
+    write_log(logs / "web.txt", [request(0)[1].replace("Mar", "III"), request(1)[1]], at(1))
+    write_log(logs / "web.txt.log", [request(2)[1]], at(2))
+    dirs = route_table(spark, {logs: "requests"}, language="I II III IV V VI VII VIII IX X XI XII")
+    follower = Follower(spark, str(tmp_path / "state"))
+    follower.run(open_log_folders(dirs, pattern="*.txt"))
+    assert followed(follower) == [(1, 0, 1), (1, 1, 2)]
