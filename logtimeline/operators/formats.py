@@ -41,23 +41,31 @@ class Converted(NamedTuple):
 
 def parse_access_lines(lines: DataFrame) -> Converted:
     """Requests from Common and Combined lines, with month names in the row's `month_lang`."""
-    line, time = F.col("line"), access_time(F.col("written"), F.col("month_lang"))
-    timed, rejects = _parse(lines, F.when(is_access_line(line), written_access_time(line)), time)
-    fields = (value.alias(name) for name, value in access_fields(line).items())
-    return Converted(timed.select(*_LINE, "logged_at", *fields), rejects)
+    return _divided(screen_access_lines(lines))
 
 
 def parse_app_lines(lines: DataFrame) -> Converted:
     """Responses from application lines, whose times are local to the row's `host_zone`."""
+    return _divided(screen_app_lines(lines))
+
+
+def screen_access_lines(lines: DataFrame) -> DataFrame:
+    """Both results of `parse_access_lines` from one pass. Only rejects have a text and `reason`."""
+    line, time = F.col("line"), access_time(F.col("written"), F.col("month_lang"))
+    timed = _screen(lines, F.when(is_access_line(line), written_access_time(line)), time)
+    return timed.withColumns(access_fields(line)).drop("line")
+
+
+def screen_app_lines(lines: DataFrame) -> DataFrame:
+    """Both results of `parse_app_lines` from one pass. Only rejects have a text and `reason`."""
     line, time = F.col("line"), to_utc(F.col("written"), F.col("host_zone"))
-    timed, rejects = _parse(lines, F.when(is_app_line(line), written_app_time(line)), time)
-    responses = (
+    timed = _screen(lines, F.when(is_app_line(line), written_app_time(line)), time)
+    return (
         timed.withColumns(app_fields(line))
         .withColumns(split_detail(F.col("detail")))
-        .withColumn("outcome", classify_outcome(F.col("log_level")))
-        .select(*_LINE, "logged_at", "log_level", "outcome", "page", "message", "param")
+        .withColumn("outcome", F.when(line.isNotNull(), classify_outcome(F.col("log_level"))))
+        .select(*timed.drop("line").columns, "log_level", "outcome", "page", "message", "param")
     )
-    return Converted(responses, rejects)
 
 
 def format_access_lines(
@@ -76,17 +84,31 @@ def format_app_lines(records: DataFrame) -> Converted:
     return _format(records, fault, utc_day(F.col("logged_at")), app_line())
 
 
-def _parse(lines: DataFrame, written: Column, time: Column) -> Converted:
-    """Add the stripped `line`, its `written` time, null if malformed, and that as `logged_at`."""
+def _screen(lines: DataFrame, written: Column, time: Column) -> DataFrame:
+    """Lines with a time as the stripped `line`, and the others as `line_text` and `reason`.
+
+    `written` is the text of the time, null in a malformed line, and `time` is read from it.
+    """
     timed = (
         lines.withColumn("line", once(strip(F.col("line_text"))))
         .withColumn("written", once(written))
         .withColumn("logged_at", once(time))
     )
-    reason = F.when(F.col("written").isNull(), "malformed").otherwise("bad_time").alias("reason")
+    reason = F.when(F.col("written").isNull(), "malformed").otherwise("bad_time")
     untimed = F.col("logged_at").isNull()
-    rejects = timed.where(untimed).select(*_LINE, "line_text", reason)
-    return Converted(timed.where(~untimed), rejects)
+    return timed.select(
+        *_LINE,
+        "logged_at",
+        F.when(~untimed, F.col("line")).alias("line"),
+        F.when(untimed, F.col("line_text")).alias("line_text"),
+        F.when(untimed, reason).alias("reason"),
+    )
+
+
+def _divided(screened: DataFrame) -> Converted:
+    is_rejected = F.col("reason").isNotNull()
+    rejects = screened.where(is_rejected).select(*_LINE, "line_text", "reason")
+    return Converted(screened.where(~is_rejected).drop("line_text", "reason"), rejects)
 
 
 def _format(records: DataFrame, fault: Column, day: Column, line: Column) -> Converted:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from logtimeline.operators.formats import Converted, format_access_lines, format_app_lines
 from logtimeline.sources.tables import Table
+from logtimeline.workspace import materialize
 
 
 def write_access_logs(
@@ -26,7 +27,7 @@ def write_log_files(formatted: Converted, folder: str) -> DataFrame:
     A busy day is split into several files. An earlier export in `folder` is an error, not
     overwritten. Returns the lines with their `record_id` and `log_day`.
     """
-    lines, rejects = formatted
+    lines, rejects = materialize(formatted.rows), formatted.rejects
     ordered = lines.hint("rebalance", "log_day").sortWithinPartitions(
         "log_day", "logged_at", "record_id"
     )

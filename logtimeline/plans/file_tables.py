@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from logtimeline.functions.clock import epoch_seconds, utc_day
 from logtimeline.functions.messages import REQUESTS, RESPONSES, in_series
 from logtimeline.functions.text import strip
-from logtimeline.operators.formats import Converted, parse_access_lines, parse_app_lines
+from logtimeline.operators.formats import screen_access_lines, screen_app_lines
 from logtimeline.operators.log_files import all_log_files, routed_lines
 from logtimeline.operators.timing import parse_own_time, untimed_lines
 from logtimeline.sources.log_source import LogSource
-from logtimeline.sources.tables import Table
+from logtimeline.sources.tables import ScreenedTable, Table
 from logtimeline.workspace import discard, materialize
 
 _LINE = ("file_id", "line_no")
@@ -54,21 +54,18 @@ def backfill_events(source: LogSource, folder: str) -> DataFrame:
 
 
 def load_access_logs(source: LogSource, folder: str) -> DataFrame:
-    """Load the files of the request topics into `requests` and `rejected_requests`."""
-    return _load_series(source, folder, REQUESTS, parse_access_lines)
+    """Load the files of the request topics into the screened table `requests`."""
+    return _load_series(source, folder, REQUESTS, screen_access_lines)
 
 
 def load_app_logs(source: LogSource, folder: str) -> DataFrame:
-    """Load the files of the response topics into `responses` and `rejected_responses`."""
-    return _load_series(source, folder, RESPONSES, parse_app_lines)
+    """Load the files of the response topics into the screened table `responses`."""
+    return _load_series(source, folder, RESPONSES, screen_app_lines)
 
 
 def _load_series(
-    source: LogSource, folder: str, series: str, parse: Callable[[DataFrame], Converted]
+    source: LogSource, folder: str, series: str, screen: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    spark = source.dirs.sparkSession
-    rows, rejects = parse(routed_lines(source, all_log_files(source).where(in_series(series))))
-    Table(spark, f"{folder}/rejected_{series}").replace(rejects)
-    table = Table(spark, f"{folder}/{series}")
-    table.replace(rows)
-    return table.read()
+    table = ScreenedTable(source.dirs.sparkSession, f"{folder}/{series}")
+    table.replace(screen(routed_lines(source, all_log_files(source).where(in_series(series)))))
+    return table.accepted().drop("line_text")
