@@ -15,6 +15,7 @@ def with_preceding(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     block_positions: int = BLOCK_POSITIONS,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add aggregates over the rows that come before each row in its group.
 
@@ -26,6 +27,7 @@ def with_preceding(
     Args:
         sums: for each new column, the value whose earlier sum it holds, 0 if none.
         maxima: for each new column, the value whose earlier maximum it holds, null if none.
+        ties: the columns that order rows of the same position.
     """
     sums, maxima = sums or {}, maxima or {}
     *sections, position = order
@@ -44,7 +46,7 @@ def with_preceding(
         )
     )
 
-    earlier_rows = _preceding([*keys, *block], [position])
+    earlier_rows = _preceding([*keys, *block], [position, *ties])
     running = {name: F.col(name) + _or_zero(totals[name].over(earlier_rows)) for name in sums}
     running |= {name: F.greatest(name, totals[name].over(earlier_rows)) for name in maxima}
     # The window needs the rows shuffled by block anyway, so the join shares that shuffle.

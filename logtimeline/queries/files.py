@@ -9,8 +9,10 @@ from logtimeline.operators.log_files import routed_lines
 from logtimeline.operators.messages import encode_messages
 from logtimeline.operators.timing import parse_own_time
 from logtimeline.plans.file_tables import backfill_events, load_access_logs, load_app_logs
+from logtimeline.plans.host_logs import write_host_logs
 from logtimeline.reports.file_audits import file_layouts, line_disorder, reconciliation
 from logtimeline.reports.file_search import search_with_context, stack_traces
+from logtimeline.reports.hosts import host_outliers
 from logtimeline.sources.archive import read_logs, read_messages, read_table
 from logtimeline.sources.topics import read_topic, write_topic
 from logtimeline.workspace import scratch_path
@@ -33,6 +35,16 @@ def parse_app_logs(spark: SparkSession, archive: str) -> DataFrame:
     return load_app_logs(read_logs(spark, archive), scratch_path(spark, "app-logs"))
 
 
+def merge_host_logs(spark: SparkSession, archive: str) -> DataFrame:
+    """Write each host's logs, over all directories and rotations, as one log in order of time."""
+    return write_host_logs(read_logs(spark, archive), scratch_path(spark, "host-logs"))
+
+
+def find_outlier_hosts(spark: SparkSession, archive: str) -> DataFrame:
+    """The hosts that fail more, or answer less, than the other hosts of their site."""
+    return host_outliers(read_logs(spark, archive))
+
+
 def detect_time_layouts(spark: SparkSession, archive: str) -> DataFrame:
     """Where and how each log file writes its times, and how many lines depart from that."""
     return file_layouts(read_logs(spark, archive))

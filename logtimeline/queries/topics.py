@@ -20,6 +20,7 @@ from logtimeline.operators.messages import (
 from logtimeline.operators.positions import committed_positions, resume_topic
 from logtimeline.plans import loading, maintenance
 from logtimeline.plans.inspection import preview_topics
+from logtimeline.plans.json_fields import load_json_fields
 from logtimeline.queries.settings import ARCHIVE_TIME
 from logtimeline.reports import broker, level_rules
 from logtimeline.sources.archive import read_messages, read_table, stored_copy
@@ -108,6 +109,11 @@ def load_request_table(
     return loading.load_requests(messages.where(~arrived_before(loaded_at - DAY)), folder)
 
 
+def load_json_messages(spark: SparkSession, archive: str) -> DataFrame:
+    """Load the JSON records of all topics into a table of fields, and quarantine broken ones."""
+    return load_json_fields(read_messages(spark, archive), scratch_path(spark, "json-fields"))
+
+
 def stored_topics(spark: SparkSession, archive: str, topics: Topics = None) -> DataFrame:
     """Copy the topics to a topic store, and read them from there as log events."""
     return decode_messages(read_topic(spark, stored_copy(spark, archive).folder.path, topics))

@@ -15,6 +15,8 @@ from logtimeline.operators.traffic import (
 )
 from logtimeline.queries.settings import ARCHIVE_TIME
 from logtimeline.reports import answering, estimates, failures, load, navigation, visitors
+from logtimeline.reports.error_slices import suspect_slices
+from logtimeline.reports.retries import retry_chains
 from logtimeline.sources.archive import read_messages
 from logtimeline.sources.tables import Table
 from logtimeline.workspace import scratch_path
@@ -66,6 +68,16 @@ def failure_signatures(
     return failures.signatures(parsed_failures(read_messages(spark, archive)), as_of)
 
 
+def explain_server_errors(spark: SparkSession, archive: str) -> DataFrame:
+    """The simplest combinations of request fields in which each day's server errors gather."""
+    return suspect_slices(parsed_requests(read_messages(spark, archive)))
+
+
+def trace_retry_chains(spark: SparkSession, archive: str) -> DataFrame:
+    """How clients repeated a request after a server error, and whether they got through."""
+    return retry_chains(parsed_requests(read_messages(spark, archive)))
+
+
 def rolling_availability(spark: SparkSession, archive: str) -> DataFrame:
     """Each site's share of requests without a server error over the trailing hour, day and week."""
     return failures.availability(parsed_requests(read_messages(spark, archive)))

@@ -4,13 +4,15 @@ import pytest
 
 from logtimeline.functions.levels import LevelRule
 from logtimeline.plans import exports, file_tables, loading, maintenance
+from logtimeline.plans.host_logs import write_host_logs
 from logtimeline.plans.inspection import preview_topics
+from logtimeline.plans.json_fields import load_json_fields
 from logtimeline.plans.publishing import publish_calls
 from logtimeline.sources.archive import SCHEMAS, read_logs, read_messages, read_table
-from logtimeline.sources.tables import Batch, Table
+from logtimeline.sources.tables import Batch, ScreenedTable, Table, TextTable
 from logtimeline.sources.topic_store import TopicStore
 from logtimeline.sources.topics import read_topic
-from tests.builders import at, frame, messages, request, response
+from tests.builders import at, frame, log_source, messages, request, response
 from tests.comparison import rows, sql_rows
 
 
@@ -31,7 +33,7 @@ def test_backfill_accounts_for_every_line_also_when_rerun(spark, data_dir, tmp_p
 )
 def test_each_line_is_loaded_or_quarantined(spark, archive, tmp_path, load, series):
     loaded = load(read_logs(spark, archive), str(tmp_path))
-    rejects = Table(spark, tmp_path / f"rejected_{series}").read()
+    rejects = ScreenedTable(spark, tmp_path / series).rejected()
     query = f"SELECT file_id, line_no FROM file_lines WHERE series = '{series}'"
     assert rows(loaded.unionByName(rejects, True), "file_id", "line_no") == sql_rows(archive, query)
 
@@ -108,3 +110,38 @@ def test_inspection_takes_topics_size_and_rule(spark):
     assert rows(shown, "log_level", "accepted") == [("[ERROR]", True), ("[INFO]", False)]
     with pytest.raises(LookupError):
         preview_topics(sent, ["response"])
+
+
+def test_json_records_become_fields_and_broken_ones_are_quarantined(spark, tmp_path):
+    record = r' {"a": 1, "A": {"x/~": [true, null, "é\n\ud800", {}]}, "a": -2.5e1, "": []}' + "\xa0"
+    # These are made up to break one rule of JSON each.
+    broken = ['{"a": 1} x', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{"a": 1,}']
+    sent = [("audit", text, at(0)) for text in [record, *broken, "[1]", "x {}", "{}", None]]
+    fields = load_json_fields(messages(spark, sent), str(tmp_path))
+    assert rows(fields, "field_path", "json_type", "text_value", "number_value") == [
+        ("/A/x~1~0/0", "boolean", "true", None),
+        ("/A/x~1~0/1", "null", None, None),
+        ("/A/x~1~0/2", "string", "é\n�", None),
+        ("/a", "number", None, -25.0),
+    ]
+    quarantined = rows(ScreenedTable(spark, tmp_path).rejected(), "msg_offset", "payload")
+    assert [payload.decode() for _, payload in quarantined] == broken
+
+
+def test_a_hosts_logs_are_interleaved_with_their_stack_traces(spark, tmp_path):
+    late, early = response(9)[1], response(1, level="ERROR")[1]
+    between = request(5)[1].replace("Mar", "Mär")
+    source = log_source(
+        spark,
+        dirs=[
+            (1, "oak", "/app", "responses", None, None), (2, "oak", "/web", "requests", None, "de")
+        ],
+        files=[(1, "a.log", ["# opened", late, early, "\tat shop.cart"]), (2, "b.log", [between])],
+    )
+    for _ in range(2):
+        merged = rows(write_host_logs(source, str(tmp_path)), "seq", "line_text")
+    expected = ["# opened", early, "\tat shop.cart", between, late]
+    assert merged == list(enumerate(expected, 1))
+    assert TextTable(spark, tmp_path / "logs").read().count() == len(expected)
+    files = sorted(tmp_path.glob("logs/*2/host_name=oak/*.txt"))
+    assert "".join(file.read_text("utf-8") for file in files).splitlines() == expected
