@@ -46,9 +46,8 @@ def _chain_pieces(requests: DataFrame, reach: int, block: timedelta) -> DataFram
     """Each block's runs of `retries`, from the `first` attempt that they repeat to the `last`."""
     stamp, attempt, previous = F.col("stamp_us"), F.col("attempt"), F.col("previous")
     status = F.col("status_code")
-    # The next block also sees the server errors that its first attempts may be retries of.
-    felt_until = F.when(F.col("is_server_error"), stamp + reach).otherwise(stamp)
-    numbers = F.sequence(bucket_number(stamp, block), bucket_number(felt_until, block))
+    # A block also sees the last attempts before it, which its first ones may follow.
+    numbers = F.sequence(bucket_number(stamp, block), bucket_number(stamp + reach, block))
     attempts = requests.withColumn("agent", F.coalesce("agent", F.lit("-"))).select(
         *_REQUEST,
         F.struct(stamp, (-status).alias("minus_status")).alias("attempt"),

@@ -342,10 +342,12 @@ def test_a_slice_is_suspect_from_three_times_the_risk(requests, others, expected
 def test_retries_chain_across_blocks(requests, block):
     storm = [request(60 * minute, status=503) for minute in range(-5, 6)] * 2 + [request(300)]
     given_up = [request(1000, status=500), request(1001, status=500), request(1061 + TICK)]
-    found = retry_chains(requests(*storm, *given_up), block=block)
+    over_before_the_hour = [request(3590, status=500), request(3595), request(3600)]
+    found = retry_chains(requests(*storm, *given_up, *over_before_the_hour), block=block)
     assert rows(found, "started_at", "ended_at", "retries", "last_status", "recovered") == [
         (at(-300), at(300), 11, 200, True),
         (at(1000), at(1001), 1, 500, False),
+        (at(3590), at(3595), 1, 200, True),
     ]
 
 
