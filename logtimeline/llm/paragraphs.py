@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from logtimeline.llm.batches import map_slices, ranges
 from logtimeline.llm.frames import DOCUMENT_KEY, in_blocks, keyed
 from logtimeline.llm.minhash import band_keys, similar_members, tune_bands
-from logtimeline.llm.spans import cut_repeats, with_span_words
+from logtimeline.llm.spans import cut_repeats, repeats_by_document, with_span_words
 from logtimeline.llm.words import Words
 from logtimeline.operators.components import connected_components
 from logtimeline.workspace import discard, materialize
@@ -75,9 +75,7 @@ def remove_repeated_paragraphs(
     repeated = materialize(
         claims.groupBy(*_DIGEST).agg(*_rank_range()).where("first_rank < last_rank")
     )
-    repeats = materialize(
-        units.join(repeated, _DIGEST).select(*DOCUMENT_KEY, "start", "end", "first_rank")
-    )
+    repeats = repeats_by_document(units.join(repeated, _DIGEST))
     discard(clustered, units, repeated)
     return cut_repeats(docs, repeats, rules.min_words)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logtimeline.llm.batches import list_bounds, map_slices, per_row
 from logtimeline.llm.frames import DOCUMENT_KEY, fields, keyed, unpack_row, whole_row
 from logtimeline.llm.words import Words
+from logtimeline.workspace import materialize
 
 _CUT_FIELDS = {
     "text": "binary",
@@ -22,17 +23,26 @@ _CUT_FIELDS = {
 
 def with_span_words(spans: DataFrame, docs: DataFrame) -> DataFrame:
     """Add `words`, joined by single spaces, to spans that carry their document's key."""
-    wanted = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("*")).alias("spans"))
+    wanted = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("*")).alias("spans"))
     texts = keyed(docs, "text").dropDuplicates(DOCUMENT_KEY).join(wanted, DOCUMENT_KEY)
     schema = ", ".join(f"{name} {kind}" for name, kind in [*spans.dtypes, ("words", "binary")])
     return map_slices(texts.select("text", "spans"), _read_spans, schema)
 
 
+def repeats_by_document(spans: DataFrame) -> DataFrame:
+    """Store spans, given with their document's key and the `first_rank` of any that has them.
+
+    A document gets one row, however often its own row is repeated.
+    """
+    span = F.struct("start", "end", (F.col("doc_rank") > F.col("first_rank")).alias("is_later"))
+    return materialize(spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("spans")))
+
+
 def cut_repeats(docs: DataFrame, repeats: DataFrame, min_words: int) -> DataFrame:
     """Cut each repeated span from all documents but the first that has it.
 
     Args:
-        repeats: spans with their document's key and the `first_rank` of any document that has them.
+        repeats: from `repeats_by_document`.
         min_words: touching spans are merged, and what is still shorter than this is ignored.
 
     Returns:
@@ -40,11 +50,9 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame, min_words: int) -> DataFram
         `shared_words` that some other document has too; and the `removed_words` that an earlier one
         has, with their `removed_spans`. A cut leaves a line break if it held one, else a blank.
     """
-    span = F.struct("start", "end", (F.col("doc_rank") > F.col("first_rank")).alias("is_later"))
-    spans = repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_list(span).alias("spans"))
     schema = ", ".join(f"{name} {kind}" for name, kind in _CUT_FIELDS.items())
     cut = per_row(partial(_cut_spans, min_words=min_words), schema, "row.text", "spans")
-    joined = keyed(docs, whole_row()).join(spans, DOCUMENT_KEY, "left")
+    joined = keyed(docs, whole_row()).join(repeats, DOCUMENT_KEY, "left")
     results = {name: F.col(name) for name in _CUT_FIELDS}
     results["text"] = F.coalesce(F.col("text").cast("string"), "row.text")
     return unpack_row(joined.select("row", fields(cut)), **results)

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtimeline.llm.batches import map_slices
-from logtimeline.llm.frames import DOCUMENT_KEY, keyed
-from logtimeline.llm.spans import cut_repeats, with_span_words
+from logtimeline.llm.frames import keyed
+from logtimeline.llm.spans import cut_repeats, repeats_by_document, with_span_words
 from logtimeline.llm.words import Words, dense_ids
 from logtimeline.workspace import discard, materialize
 
@@ -55,13 +55,8 @@ def remove_repeated_passages(
     )
     matches = materialize(_matches(contexts, min_words, anchor_words, suffixes_in_memory))
     start = F.col("start") + F.col("skipped")
-    repeats = materialize(
-        occurrences.join(matches, "digest").select(
-            *DOCUMENT_KEY, start.alias("start"), (
-                start + F.col("length")
-            ).alias("end"), "first_rank"
-        )
-    )
+    bounds = {"start": start, "end": start + F.col("length")}
+    repeats = repeats_by_document(occurrences.join(matches, "digest").withColumns(bounds))
     discard(shared, occurrences, contexts, matches)
     return cut_repeats(docs, repeats, min_words)
 
