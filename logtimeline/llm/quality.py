@@ -93,15 +93,14 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     base_failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
     is_good = probability >= KEEP_PROBABILITY
+    tier = F.when(probability >= HIGH_PROBABILITY, "high").when(is_good, "medium").otherwise("low")
     return unpack_row(
         _measured(docs, model),
         **{name: F.col(name) for name in _COUNTS},
         base_failed=base_failed,
         kept=~base_failed & is_good,
         probability=probability,
-        tier=F.when(~is_good, "low").when(
-            probability < HIGH_PROBABILITY, "medium"
-        ).otherwise("high"),
+        tier=tier,
     )
 
 

@@ -170,11 +170,7 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
-    named = rows.select(
-        F.col(id_column).cast("long").alias("id"), F.col("vector").cast(
-            "array<long>"
-        ).alias("vector")
-    )
+    named = rows.selectExpr(f"bigint({id_column}) AS id", "cast(vector AS array<long>) AS vector")
     whole = named.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     return materialize(whole.distinct().withColumn("hash", F.xxhash64("id", "vector")))
 

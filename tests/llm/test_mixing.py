@@ -71,17 +71,15 @@ def test_the_order_follows_the_schedules(spark):
         demand = np.interp(times, np.linspace(0, 1, len(weights)), weights)
         for time in (0.1, 0.3, 0.5, 0.8, 1):
             due = own[0].target * demand[times < time].sum() / demand.sum()
-            assert sum(
-                row["size"] for row in own if row.position < time
-            ) == pytest.approx(due, abs=4)
+            seen = sum(row["size"] for row in own if row.position < time)
+            assert seen == pytest.approx(due, abs=4)
         assert [row.epoch for row in own] == sorted(row.epoch for row in own)
 
 
 def test_odd_rows_are_placed_alike_however_they_are_partitioned(spark):
     given = [(*row, source) for row in odd_rows() for source in ("a", None)]
-    schedules, columns = [("a", [1.0, 2.0]), (None, [1.0])], (
-        "doc_id", "size", "taken", "positions"
-    )
+    schedules = [("a", [1.0, 2.0]), (None, [1.0])]
+    columns = ("doc_id", "size", "taken", "positions")
     placed = place(spark, given, schedules, budget=1.5)
     expected = rows(placed, *columns)
     assert_same_rows(
@@ -100,6 +98,5 @@ def test_odd_rows_are_placed_alike_however_they_are_partitioned(spark):
 def test_nothing_is_taken_from_nothing(spark):
     assert training_order(place(spark, [], [])).isEmpty()
     placed = place(spark, [(1, None, "a")], [("a", [1.0])])
-    assert rows(
-        training_order(placed, keep_unused=True), "target", "taken", "position"
-    ) == [(0, 0, None)]
+    unused = training_order(placed, keep_unused=True)
+    assert rows(unused, "target", "taken", "position") == [(0, 0, None)]

@@ -41,11 +41,8 @@ def test_bands_reach_the_recall_that_they_were_tuned_for():
     banding = tune_bands(0.8, 0.999)
     assert banding == (14, 4)
     shingles = np.random.default_rng(1).integers(0, 1 << 64, (4000, 50), np.uint64)
-    one, other = (
-        band_keys(
-            part.ravel(), np.full(4000, 45), banding
-        ) for part in (shingles[:, :45], shingles[:, 5:])
-    )
+    one = band_keys(shingles[:, :45].ravel(), np.full(4000, 45), banding)
+    other = band_keys(shingles[:, 5:].ravel(), np.full(4000, 45), banding)
     assert (one == other).mean() == pytest.approx(0.8**4, abs=0.01)
     assert (one == other).any(axis=1).mean() > 0.997
     with pytest.raises(ValueError):
