@@ -59,25 +59,26 @@ def fill_gaps(
 ) -> DataFrame:
     """Add a row of zeros for each empty bucket between the first and last one, and none outside.
 
-    Rows of the same bucket are added up. The timeline is read once, with no join: a subtotal row
-    learns its extent and unfolds into the zeros, in pieces, since one stray stamp can stretch
-    the extent over centuries.
+    Rows of the same bucket are added up. The timeline is read once, with no join: each bucket
+    unfolds into the zeros up to the next, in pieces, since one stray stamp can open a gap of
+    centuries. A task orders the buckets of a `by` value, which grow with time but not with traffic.
     """
     measures = _measures(timeline, [*by, at])
-    is_bucket = F.grouping(at) == 0
-    spans = timeline.groupingSets([[*by, at], [*by]], *by, at).agg(
-        *(F.when(is_bucket, F.sum(name)).otherwise(0).alias(name) for name in measures),
-        F.unix_micros(F.min(at)).alias("first_us"),
-        F.unix_micros(F.max(at)).alias("last_us"),
-    )
-    step = micros_column(grain).cast("bigint")
+    buckets = timeline.groupBy(*by, at).agg(*(F.sum(name).alias(name) for name in measures))
+    own, step = F.unix_micros(at), micros_column(grain).cast("bigint")
+    following = F.lead(own).over(Window.partitionBy(*by).orderBy(at))
     piece = step * _BUCKETS_PER_PIECE
     piece_end = F.least("last_us", F.col("piece_us") + piece - 1)
+    is_own = F.col("bucket_us") == own
     return (
-        spans.withColumn("piece_us", F.explode(F.sequence("first_us", "last_us", piece)))
+        buckets.withColumn("last_us", F.greatest(following - step, own))
+        .withColumn("piece_us", F.explode(F.sequence(own, "last_us", piece)))
         .withColumn("bucket_us", F.explode(F.sequence("piece_us", piece_end, step)))
-        .groupBy(*by, F.timestamp_micros("bucket_us").alias(at))
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .select(
+            *by,
+            F.timestamp_micros("bucket_us").alias(at),
+            *(F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in measures),
+        )
     )
 
 

@@ -68,13 +68,12 @@ def request_response_timeline(
     first_shown = horizon + (EPOCH - horizon) % grain
     # A minute is labelled by its end, so a bucket's messages begin a minute before it.
     start = first_shown - MINUTE
-    counts = minute_counts(stamped_from(messages, start), as_of, rule, level_mode)
-    older = _counted_events(stamped_before(messages, start), as_of, rule, level_mode)
-    if not older.isEmpty():
-        zero = (F.lit(REQUESTS), instant(first_shown), F.lit(0))
-        counts = counts.select(
-            F.inline(F.array(F.struct("*"), F.struct(*zero).cast(counts.schema)))
-        )
+    events = _counted_events(messages, as_of, rule, level_mode)
+    # There are two counts per minute whatever the traffic, so no later step needs a shuffle.
+    counts = count_per_window(stamped_from(events, start), by=["series"]).coalesce(1)
+    if not stamped_before(events, start).isEmpty():
+        zero = F.struct(F.lit(REQUESTS), instant(first_shown), F.lit(0)).cast(counts.schema)
+        counts = counts.select(F.inline(F.array(F.struct("*"), zero)))
     return chart(counts, as_of, preset)
 
 
