@@ -12,6 +12,7 @@ from logtimeline.functions.layouts import (
 )
 from logtimeline.functions.months import with_english_months
 from logtimeline.functions.text import once, strip
+from logtimeline.workspace import materialize
 
 
 def with_layout(lines: DataFrame, name: str = "layout") -> DataFrame:
@@ -22,21 +23,32 @@ def with_layout(lines: DataFrame, name: str = "layout") -> DataFrame:
 def detect_time_layout(lines: DataFrame, files: DataFrame, head_lines: int = 32) -> DataFrame:
     """Per directory, the `layout` of the first line that has one when its files are replayed.
 
-    Only the given files are looked at, and beyond their first `head_lines` only those that have
-    shown no layout by then. Lines are reduced by a hash aggregate, so no text is sorted or
+    Only the first `head_lines` of the given files are tokenized, and the rest only of those that
+    have shown no layout by then. Lines are reduced by a hash aggregate, so no text is sorted or
     shuffled.
     """
-    files = files.select("file_id", "dir_id", "replay_no")
-
-    def layouts_in(some_files: DataFrame, part: Column) -> DataFrame:
-        found = with_layout(lines.where(part).join(some_files, "file_id")).dropna(subset="layout")
-        return found.groupBy(*files.columns, "layout").agg(F.min("line_no").alias("line_no"))
-
+    file, layout = ["file_id", "dir_id", "replay_no"], F.col("layout")
     in_head = F.col("line_no") <= head_lines
-    early = layouts_in(files, in_head)
-    late = layouts_in(files.join(early.select("file_id"), "file_id", "left_anti"), ~in_head)
-    first = F.min_by("layout", F.struct("replay_no", "line_no"))
-    return early.union(late).groupBy("dir_id").agg(first.alias("layout"))
+
+    def first_layouts(some_files: DataFrame, is_read: Column) -> DataFrame:
+        chosen = lines.join(some_files.select(file), "file_id")
+        return (
+            with_layout(chosen.withColumn("line_text", once(F.when(is_read, F.col("line_text")))))
+            .groupBy(*file, layout)
+            .agg(F.min("line_no").alias("line_no"), F.bool_or(~in_head).alias("is_long"))
+            .groupBy(file)
+            .agg(
+                F.min_by(layout, F.when(layout.isNotNull(), F.col("line_no"))).alias("layout"),
+                F.bool_or("is_long").alias("is_long"),
+            )
+        )
+
+    found = materialize(first_layouts(files, in_head))
+    undecided = found.where(layout.isNull() & F.col("is_long"))
+    if not undecided.isEmpty():
+        found = materialize(found.union(first_layouts(undecided, ~in_head)))
+    first = F.min_by(layout, "replay_no").alias("layout")
+    return found.where(layout.isNotNull()).groupBy("dir_id").agg(first)
 
 
 def parse_event_time(lines: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def timed_replay(source: LogSource, files: DataFrame) -> DataFrame:
     """The lines of the chosen files, timed under the first layout that their directory shows."""
     lines = source.read_lines(files)
     layouts = detect_time_layout(lines, files)
-    return parse_event_time(route_topics(lines, materialize(files.join(layouts, "dir_id", "left"))))
+    return parse_event_time(route_topics(lines, files).join(layouts, "dir_id", "left"))
 
 
 def new_lines(timed: DataFrame) -> DataFrame:
