@@ -23,18 +23,14 @@ def host_outliers(source: LogSource, min_errors: int = 5, min_responses: int = 1
     """
 
     def of_peers(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy("site", "log_day")) - F.col(name)
+        total = F.sum(name).over(Window.partitionBy("site", "log_day"))
+        return (total - F.col(name)).cast("decimal(19)")
 
     # Both sides of a comparison are multiplied by the peers' requests, so that nothing is rounded.
-    scale = of_peers("requests").cast("decimal(19)")
-    errors, responses = (
-        of_peers(name).cast("decimal(19)") * F.col("requests") for name in (
-            "server_errors", "responses"
-        )
-    )
-    is_failing = (F.col("server_errors") >= min_errors) & (
-        F.col("server_errors") * scale > 3 * errors
-    )
+    scale, own_errors = of_peers("requests"), F.col("server_errors")
+    errors = of_peers("server_errors") * F.col("requests")
+    responses = of_peers("responses") * F.col("requests")
+    is_failing = (own_errors >= min_errors) & (own_errors * scale > 3 * errors)
     is_quiet = (responses >= min_responses * scale) & (responses > 2 * F.col("responses") * scale)
     verdict = F.when(scale == 0, "alone").when(is_failing, "failing").when(is_quiet, "quiet")
     return _host_days(source).withColumns(

@@ -69,8 +69,8 @@ def touched_stamps(messages: DataFrame, max_ranges: int = 64) -> Column:
     gaps = minutes.select(previous.alias("previous"), "first", "last", following.alias("following"))
     is_outer = F.col("previous").isNull() | F.col("following").isNull()
     width = F.col("first").cast("double") - F.col("previous")
-    cuts = sorted(gaps.orderBy(~is_outer, width.desc()).take(max_ranges), key=lambda gap: gap.first)
+    widest = gaps.orderBy(~is_outer, width.desc()).take(max(max_ranges, 2))
+    cuts = sorted(widest, key=lambda gap: gap.first)
     ends = [gap.previous for gap in cuts[1:]] + [gap.last for gap in cuts[-1:]]
-    return reduce(
-        or_, (stamp.between(gap.first, end) for gap, end in zip(cuts, ends)), F.lit(False)
-    )
+    ranges = (stamp.between(gap.first, end) for gap, end in zip(cuts, ends))
+    return reduce(or_, ranges, F.lit(False))

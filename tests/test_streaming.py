@@ -160,10 +160,8 @@ def test_copies_are_remembered_across_a_restart(feed):
 
 
 def test_a_small_batch_is_compared_only_with_the_minutes_that_it_touches(spark, feed, capsys):
-    seconds = range(40_000, 0, -10)
-    store = feed.run(
-        DropRedeliveriesJob, *(("audit", "x", at(second)) for second in seconds)
-    ).topics
+    newest_first = [("audit", "x", at(second)) for second in range(40_000, 0, -10)]
+    store = feed.run(DropRedeliveriesJob, *newest_first).topics
     stamps = [row.stamp_us for row in store.read().collect()]
     assert stamps == sorted(stamps)
 
