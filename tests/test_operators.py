@@ -152,7 +152,7 @@ def test_ranks_solve_the_equations(spark):
     pairs = {(random.choice("abcdef"), random.choice("bcdefgh")) for _ in range(25)}
     links = [("large", *pair, random.randint(1, 5)) for pair in sorted(pairs)]
     links.append(("small", "a", "b", 1))
-    found = page_rank(frame(spark, LINKS, links), damping=0.2, steps_per_write=4)
+    found = page_rank(frame(spark, LINKS, links), damping=0.2, tolerance=1e-9, steps_per_write=4)
     assert_same_rows(rows(found), list(solved_ranks(links, damping=0.2)))
 
 
