@@ -20,7 +20,7 @@ def with_layout(lines: DataFrame, name: str = "layout") -> DataFrame:
     return _layouts(_with_tokens(lines, F.col("line_text")), name)
 
 
-def detect_time_layout(lines: DataFrame, files: DataFrame, head_lines: int = 32) -> DataFrame:
+def detect_time_layout(lines: DataFrame, files: DataFrame, head_lines: int = 1024) -> DataFrame:
     """Per directory, the `layout` of the first line that has one when its files are replayed.
 
     Only the first `head_lines` of the given files are tokenized, and the rest only of those that

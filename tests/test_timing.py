@@ -95,7 +95,7 @@ def test_a_layout_is_found_however_deep_in_the_first_file(spark):
     files = [(1, "a.log.1", ["banner"] * 99 + [request(0)[1]]), (1, "a.log", [response(0)[1]])]
     source = log_source(spark, [], [*files, (1, "unchosen.log", ["2024-01-15"])])
     chosen = source.entries.where("file_id < 2").withColumn("replay_no", F.col("file_id"))
-    layouts = detect_time_layout(source.read_lines(chosen), chosen)
+    layouts = detect_time_layout(source.read_lines(chosen), chosen, head_lines=32)
     assert rows(layouts.select(layout_text(F.col("layout")))) == [("3:dmy_hms 4:offset",)]
 
 
