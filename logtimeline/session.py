@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One ingest run has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark describes a plan for its listeners after every adaptive step, by default at length.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,6 +23,10 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "256k",
+    # Local folders are listed faster than a job that lists them can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # No job adds classes to its session, so none needs a class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The default writes a checksum file beside each file, which doubles the cost of small ones.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
