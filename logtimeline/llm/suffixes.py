@@ -10,6 +10,7 @@ before sorting, so boilerplate that millions of documents share costs a single e
 """
 
 from functools import partial
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -55,19 +56,22 @@ def remove_repeated_passages(
     )
     matches = materialize(_matches(contexts, min_words, anchor_words, suffixes_in_memory))
     start = F.col("start") + F.col("skipped")
-    bounds = {"start": start, "end": start + F.col("length")}
+    bounds = {"start": start, "end": start + F.col("length") + F.col("slide")}
     repeats = repeats_by_document(occurrences.join(matches, "digest").withColumns(bounds))
     discard(shared, occurrences, contexts, matches)
     return cut_repeats(docs, repeats, min_words)
 
 
 def _suffixes_at_shared_anchors(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """The contexts, with their `lead` of words before the anchor, of anchors in two documents."""
+    """The contexts, with their `lead` of words before the anchor, of anchors in two documents.
+
+    A context that recurs at once stands for all its occurrences up to `slide` words further on.
+    """
     suffixes = materialize(
         map_slices(
             keyed(docs, "text"),
             partial(_retain_suffixes, min_words=min_words, anchor_words=anchor_words),
-            "doc_rank long, text_hash long, anchor long, start int, end int, lead int",
+            "doc_rank long, text_hash long, anchor long, start int, end int, lead int, slide int",
         )
     )
     anchors = _with_rank_range(suffixes, "doc_rank", "doc_rank", "anchor")
@@ -134,8 +138,21 @@ def _retain_suffixes(
     anchors, starts, ends = words.minimisers(min_words, anchor_words)
     rows, places = words.locate(starts)
     keys = words.window_hashes(anchor_words)[anchors].view(np.int64)
+
+    # In text that stutters, every window has an anchor of its own, but all have the same context.
+    is_new = np.ones(len(anchors) + 1, bool)
+    alike = np.flatnonzero((keys[1:] == keys[:-1]) & (rows[1:] == rows[:-1]))
+    earlier, later = (words.phrases(starts[some], ends[some]) for some in (alike, alike + 1))
+    is_new[alike + 1] = list(map(ne, earlier, later))
+    first, last = np.flatnonzero(is_new[:-1]), np.flatnonzero(is_new[1:])
     return [
-        ranks.take(rows), hashes.take(rows), keys, places, places + ends - starts, anchors - starts
+        ranks.take(rows[first]),
+        hashes.take(rows[first]),
+        keys[first],
+        places[first],
+        (places + ends - starts)[first],
+        (anchors - starts)[first],
+        starts[last] - starts[first],
     ]
 
 

@@ -37,6 +37,9 @@ def test_dense_repeats_are_found_exactly(spark, anchor_words, in_memory):
     texts = [
         chance.choices(["a", "b", "a\x01"], [5, 4, 1], k=chance.randrange(60)) for _ in range(90)
     ]
+    for text in texts[::3]:
+        place = chance.randint(0, len(text))
+        text[place:place] = chance.choices("ab", k=chance.randint(1, 4)) * chance.randrange(4, 25)
     given = list(enumerate(map(" ".join, texts)))
     result = remove_repeated_passages(documents(spark, given), 10, anchor_words, in_memory)
     assert_equals_a_search_of_all_windows(result, given, 10)
