@@ -48,13 +48,16 @@ def decompose(
     if max_tokens < 1 or max_tokens.bit_count() != 1:
         raise ValueError("max_tokens must be a power of two")
     types = arrow_schema(_PIECES)
+    # A worker keeps a broadcast value from task to task, and with it the encoder's cache.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def cut_into_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = per_worker.value.setdefault("encoder", encoder).encode
         lengths = max_tokens >> np.arange(max_tokens.bit_length())
         seen = np.zeros(len(lengths), np.int64)
         for batch in batches:
             for part in slices(batch, _SLICE_BYTES):
-                ids, bounds = encoder.encode(part["text"])
+                ids, bounds = encode(part["text"])
                 ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
                 rows, buckets = _binary_pieces(doc_tokens, lengths)
                 cuts = running_bounds(lengths[buckets])

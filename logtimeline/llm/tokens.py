@@ -1,20 +1,25 @@
 """Turning texts into token ids with a tokenizer file of the `tokenizers` library."""
 
+from collections.abc import Iterator
+from copy import deepcopy
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain, islice, pairwise
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from logtimeline.llm.batches import as_bytes, ranges, running_bounds
+from logtimeline.llm.batches import as_bytes, list_bounds, running_bounds
 from logtimeline.llm.words import Words
 
 TOKEN_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 256
+_ENDINGS = (punctuation + " ").encode()
+_PROBE = f"One  TWO,\tthree's\n\n4 {ascii_letters} \r\n" + " end".join(punctuation)
 
 
 class Encoder:
@@ -32,9 +37,6 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        return self._load()
-
-    def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -42,39 +44,64 @@ class Encoder:
 
 
 class WordEncoder(Encoder):
-    """The same ids several times faster, if the tokenizer splits at white space and drops it.
+    """The same ids several times faster, if the tokenizer ignores case and encodes word by word.
 
-    A text's ids are then those of its words, so a task encodes a word once and remembers it.
+    Such a tokenizer drops white space, and parts words from the punctuation after them. A text's
+    ids are then those of its words, so a task encodes each word once and remembers it. Words of
+    plain letters need no normalising or splitting, and go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer_file: str):
         super().__init__(tokenizer_file)
         self._known: dict[bytes, bytes] = {}
-        probe = "One  two,\tthree's\n\n4 five \r\n"
-        whole, *words = self._load().encode_batch([probe, *probe.split()], add_special_tokens=False)
-        if whole.ids != [token for word in words for token in word.ids]:
-            raise ValueError("This tokenizer encodes white space, so it needs a plain Encoder")
+        trial = deepcopy(self)
+        added = [token.content for token in trial._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *added])
+        if not np.array_equal(trial.encode(probe)[0], Encoder.encode(trial, probe)[0]):
+            raise ValueError("This tokenizer encodes case or white space; it needs a plain Encoder")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        self._learn([word for word in words.vocabulary if word not in self._known])
-        packed = [self._known[word] for word in words.vocabulary]
-        sizes = np.fromiter(map(len, packed), np.int64) // TOKEN_TYPE.itemsize
-        occurrences = words.window_ids(1)
-        places = ranges(running_bounds(sizes)[occurrences], sizes[occurrences])
-        ids = np.frombuffer(b"".join(packed), TOKEN_TYPE)[places]
-        return ids, running_bounds(sizes[occurrences])[words.bounds]
-
-    def _learn(self, words: list[bytes]) -> None:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            strings = b"".join(some).decode(errors="replace").split(" ")[:-1]
-            encoding = self._tokenizer.encode(
-                strings, is_pretokenized=True, add_special_tokens=False
-            )
-            packed = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            cuts = (bounds * TOKEN_TYPE.itemsize).tolist()
-            self._known.update(zip(some, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
+            # Frequent words were mostly met early.
+            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
+        packed = list(map(self._known.get, words.vocabulary))
+        unknown = [number for number, ids in enumerate(packed) if ids is None]
+        for number, ids in zip(unknown, self._learn([words.vocabulary[n] for n in unknown])):
+            packed[number] = ids
+
+        bounds = running_bounds(np.fromiter(map(len, packed), np.int64)) // TOKEN_TYPE.itemsize
+        by_word = pa.LargeListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), TOKEN_TYPE))
+        in_order = by_word.take(words.window_ids(1))
+        return in_order.flatten().to_numpy(), list_bounds(in_order)[words.bounds]
+
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of new words, each of which ends in a space."""
+        known, parts = self._known, list(map(_stem_and_ending, words))
+        new = {part for pair in parts for part in pair if part not in known}
+        plain = [part for part in new if part[:-1].isalpha()]
+        known.update(_encoded_words(self._model, plain))
+        known.update(_encoded_words(self._tokenizer, list(new.difference(plain))))
+        packed = [known[stem] + known[ending] for stem, ending in parts]
+        known.update(zip(words, packed))
+        return packed
+
+    @cached_property
+    def _model(self) -> Tokenizer:
+        return Tokenizer(self._tokenizer.model)
+
+
+def _stem_and_ending(word: bytes) -> tuple[bytes, bytes]:
+    """Part a word of ASCII letters from its punctuation, and lower its case. Others stay whole."""
+    stem = word.rstrip(_ENDINGS)
+    return (stem.lower() + b" ", word[len(stem) :]) if stem.isalpha() else (word, b" ")
+
+
+def _encoded_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    for some in batched(words, _WORDS_PER_CALL):
+        strings = b"".join(some).decode(errors="replace").split(" ")[:-1]
+        encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        packed = np.array(encoding.ids, TOKEN_TYPE).tobytes()
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+        cuts = pairwise((bounds * TOKEN_TYPE.itemsize).tolist())
+        yield from zip(some, [packed[start:end] for start, end in cuts])
