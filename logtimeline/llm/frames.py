@@ -20,6 +20,11 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(rank.alias("doc_rank"), F.xxhash64("text").alias("text_hash"), *columns)
 
 
+def rank_range(first: str = "first_rank", last: str = "last_rank") -> list[Column]:
+    """Aggregates for the first and the last document of a group, which differ if it is shared."""
+    return [F.min(first).alias("first_rank"), F.max(last).alias("last_rank")]
+
+
 def whole_row() -> Column:
     """All of the caller's columns as one struct, `row`, so that no working name can clash."""
     return F.struct("*").alias("row")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtimeline.llm.batches import map_slices, ranges
-from logtimeline.llm.frames import DOCUMENT_KEY, in_blocks, keyed
+from logtimeline.llm.frames import DOCUMENT_KEY, in_blocks, keyed, rank_range
 from logtimeline.llm.minhash import band_keys, similar_members, tune_bands
 from logtimeline.llm.spans import cut_repeats, repeats_by_document, with_span_words
 from logtimeline.llm.words import Words
@@ -73,7 +73,7 @@ def remove_repeated_paragraphs(
     units = materialize(map_slices(keyed(docs, "text"), partial(_all_units, rules=rules), _UNIT))
     claims = clustered.union(units.select(*_DIGEST, "doc_rank", "doc_rank"))
     repeated = materialize(
-        claims.groupBy(*_DIGEST).agg(*_rank_range()).where("first_rank < last_rank")
+        claims.groupBy(*_DIGEST).agg(*rank_range()).where("first_rank < last_rank")
     )
     repeats = repeats_by_document(units.join(repeated, _DIGEST))
     discard(clustered, units, repeated)
@@ -96,7 +96,7 @@ def _cluster_ranks(docs: DataFrame, rules: ParagraphRules) -> DataFrame:
         roots = materialize(connected_components(roots.union(_verified(tiles, candidates, rules))))
 
     members = _with_root(candidates, roots)
-    clusters = materialize(members.groupBy("root").agg(*_rank_range()))
+    clusters = materialize(members.groupBy("root").agg(*rank_range()))
     ranks = materialize(members.select("root", *_DIGEST).join(clusters, "root").drop("root"))
     discard(blocks, candidates, roots, clusters)
     return ranks
@@ -109,7 +109,7 @@ def _distinct_paragraphs(docs: DataFrame, rules: ParagraphRules) -> DataFrame:
     example = F.first(F.struct(*DOCUMENT_KEY, "start", "end", "bands")).alias("example")
     return (
         occurrences.groupBy(*_DIGEST)
-        .agg(example, *_rank_range("doc_rank", "doc_rank"))
+        .agg(example, *rank_range("doc_rank", "doc_rank"))
         .select(*_DIGEST, "first_rank", "last_rank", "example.*")
         .withColumns({"length": F.expr("end - start"), "node": F.monotonically_increasing_id()})
     )
@@ -161,10 +161,6 @@ def _load(rules: ParagraphRules) -> Column:
     return F.greatest(F.col("length") / rules.block_words, F.lit(1 / rules.block_paragraphs))
 
 
-def _rank_range(first: str = "first_rank", last: str = "last_rank") -> list[Column]:
-    return [F.min(first).alias("first_rank"), F.max(last).alias("last_rank")]
-
-
 def _banded_paragraphs(
     ranks: pa.Array, hashes: pa.Array, texts: pa.Array, rules: ParagraphRules
 ) -> list:

@@ -14,11 +14,12 @@ from operator import ne
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtimeline.llm.batches import map_slices
-from logtimeline.llm.frames import keyed
+from logtimeline.llm.frames import DOCUMENT_KEY, keyed, rank_range
 from logtimeline.llm.spans import cut_repeats, repeats_by_document, with_span_words
 from logtimeline.llm.words import Words, dense_ids
 from logtimeline.workspace import discard, materialize
@@ -27,6 +28,8 @@ MIN_WORDS = 50
 ANCHOR_WORDS = 16
 SUFFIXES_IN_MEMORY = 10_000
 
+_SUFFIX = """doc_rank long, text_hash long, anchor long, digest binary, start int, end int,
+    lead int, slide int"""
 _MATCH = "digest binary, skipped int, length int, first_rank long"
 
 
@@ -50,15 +53,11 @@ def remove_repeated_passages(
     if not 0 < anchor_words < min_words:
         raise ValueError("anchor_words must be positive and less than min_words")
     shared = _suffixes_at_shared_anchors(docs, min_words, anchor_words)
-    occurrences = materialize(with_span_words(shared, docs).withColumn("digest", _digest("words")))
-    contexts = materialize(
-        _with_rank_range(occurrences, "doc_rank", "doc_rank", "anchor", "digest", "lead", "words")
-    )
-    matches = materialize(_matches(contexts, min_words, anchor_words, suffixes_in_memory))
+    matches = _matches(shared, docs, min_words, anchor_words, suffixes_in_memory)
     start = F.col("start") + F.col("skipped")
     bounds = {"start": start, "end": start + F.col("length") + F.col("slide")}
-    repeats = repeats_by_document(occurrences.join(matches, "digest").withColumns(bounds))
-    discard(shared, occurrences, contexts, matches)
+    repeats = repeats_by_document(shared.join(matches, "digest").withColumns(bounds))
+    discard(shared, matches)
     return cut_repeats(docs, repeats, min_words)
 
 
@@ -67,24 +66,28 @@ def _suffixes_at_shared_anchors(docs: DataFrame, min_words: int, anchor_words: i
 
     A context that recurs at once stands for all its occurrences up to `slide` words further on.
     """
-    suffixes = materialize(
-        map_slices(
-            keyed(docs, "text"),
-            partial(_retain_suffixes, min_words=min_words, anchor_words=anchor_words),
-            "doc_rank long, text_hash long, anchor long, start int, end int, lead int, slide int",
-        )
-    )
-    anchors = _with_rank_range(suffixes, "doc_rank", "doc_rank", "anchor")
+    step = partial(_retain_suffixes, min_words=min_words, anchor_words=anchor_words)
+    suffixes = materialize(map_slices(keyed(docs, "text"), step, _SUFFIX))
+    anchors = suffixes.groupBy("anchor").agg(*rank_range("doc_rank", "doc_rank"))
     repeated = materialize(anchors.where("first_rank < last_rank").select("anchor"))
     shared = materialize(suffixes.join(repeated, "anchor", "left_semi"))
     discard(suffixes, repeated)
     return shared
 
 
-def _matches(contexts: DataFrame, min_words: int, anchor_words: int, limit: int) -> DataFrame:
-    """The parts of contexts that several documents have, with the first of those documents."""
+def _matches(
+    suffixes: DataFrame, docs: DataFrame, min_words: int, anchor_words: int, limit: int
+) -> DataFrame:
+    """The parts of contexts that several documents have, with the first of those documents.
+
+    Words are fetched only for the contexts that share their anchor with a different one.
+    """
+    example = F.first(F.struct(*DOCUMENT_KEY, "start", "end", "lead")).alias("example")
+    folded = suffixes.groupBy("anchor", "digest").agg(*rank_range("doc_rank", "doc_rank"), example)
+    contexts = materialize(folded.select("*", "example.*").drop("example"))
     sizes = materialize(contexts.groupBy("anchor").count().where("count > 1"))
-    contested = contexts.join(sizes, "anchor")
+    contested = materialize(with_span_words(contexts.join(sizes, "anchor"), docs))
+
     entry = F.struct("digest", "words", "lead", "first_rank", "last_rank")
     buckets = (
         contested.where(F.col("count") <= limit)
@@ -93,11 +96,13 @@ def _matches(contexts: DataFrame, min_words: int, anchor_words: int, limit: int)
     )
     step = partial(_compare_neighbours, min_words=min_words, anchor_words=anchor_words)
     sorted_matches = map_slices(buckets.select("entries"), step, _MATCH)
-    whole = contexts.where("first_rank < last_rank").select(
-        "digest", F.lit(0), F.size(_split("words")), "first_rank"
+    whole = contexts.where("first_rank < last_rank").selectExpr(
+        "digest", "0", "end - start", "first_rank"
     )
     crowded = _equal_windows(contested.where(F.col("count") > limit), min_words)
-    return sorted_matches.union(whole).union(crowded)
+    matches = materialize(sorted_matches.union(whole).union(crowded))
+    discard(contexts, sizes, contested)
+    return matches
 
 
 def _equal_windows(contexts: DataFrame, min_words: int) -> DataFrame:
@@ -107,30 +112,19 @@ def _equal_windows(contexts: DataFrame, min_words: int) -> DataFrame:
     then meet are equal, so an aggregate takes the place of the sort.
     """
     words, skipped = F.col("words"), F.col("skipped")
+    window = F.array_join(F.slice(words, skipped + 1, min_words), " ")
     windows = (
-        contexts.withColumn("words", _split("words"))
+        contexts.withColumn("words", F.split(words.cast("string"), " "))
         .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.size(words) - min_words)))
-        .withColumn("window", _digest(F.array_join(F.slice(words, skipped + 1, min_words), " ")))
+        .withColumn("window", F.unhex(F.sha2(window, 256)))
     )
     windows = materialize(windows.select("window", "digest", "skipped", "first_rank", "last_rank"))
-    classes = _with_rank_range(windows, "first_rank", "last_rank", "window")
+    classes = windows.groupBy("window").agg(*rank_range())
     repeated = materialize(classes.where("first_rank < last_rank"))
     matches = windows.select("window", "digest", "skipped").join(repeated, "window")
     return matches.select("digest", "skipped", F.lit(min_words), "first_rank")
 
 
-def _with_rank_range(rows: DataFrame, first: str, last: str, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.min(first).alias("first_rank"), F.max(last).alias("last_rank"))
-
-
-def _digest(words: Column | str) -> Column:
-    return F.substring(F.unhex(F.sha2(words, 256)), 1, 16)
-
-
-def _split(words: str) -> Column:
-    return F.split(F.col(words).cast("string"), " ")
-
-
 def _retain_suffixes(
     ranks: pa.Array, hashes: pa.Array, texts: pa.Array, min_words: int, anchor_words: int
 ) -> list:
@@ -138,17 +132,17 @@ def _retain_suffixes(
     anchors, starts, ends = words.minimisers(min_words, anchor_words)
     rows, places = words.locate(starts)
     keys = words.window_hashes(anchor_words)[anchors].view(np.int64)
+    digests = list(map(xxhash.xxh3_128_digest, words.phrases(starts, ends)))
 
     # In text that stutters, every window has an anchor of its own, but all have the same context.
     is_new = np.ones(len(anchors) + 1, bool)
-    alike = np.flatnonzero((keys[1:] == keys[:-1]) & (rows[1:] == rows[:-1]))
-    earlier, later = (words.phrases(starts[some], ends[some]) for some in (alike, alike + 1))
-    is_new[alike + 1] = list(map(ne, earlier, later))
+    is_new[1:-1] = np.fromiter(map(ne, digests, digests[1:]), bool) | (rows[1:] != rows[:-1])
     first, last = np.flatnonzero(is_new[:-1]), np.flatnonzero(is_new[1:])
     return [
         ranks.take(rows[first]),
         hashes.take(rows[first]),
         keys[first],
+        [digests[number] for number in first],
         places[first],
         (places + ends - starts)[first],
         (anchors - starts)[first],
