@@ -1,6 +1,7 @@
 """Turning texts into token ids with a tokenizer file of the `tokenizers` library."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from copy import deepcopy
 from functools import cached_property
 from itertools import batched, chain, islice, pairwise
@@ -18,8 +19,11 @@ TOKEN_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 256
+# The letters of Latin-1, and a word of them in UTF-8.
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LATIN_WORD = re.compile(rb"(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++")
 _ENDINGS = (punctuation + " ").encode()
-_PROBE = f"One  TWO,\tthree's\n\n4 {ascii_letters} \r\n" + " end".join(punctuation)
+_PROBE = f"One  TWO,\tthree's\n\n4 {_LATIN_LETTERS} é, \r\n" + " end".join(punctuation)
 
 
 class Encoder:
@@ -48,7 +52,7 @@ class WordEncoder(Encoder):
 
     Such a tokenizer drops white space, and parts words from the punctuation after them. A text's
     ids are then those of its words, so a task encodes each word once and remembers it. Words of
-    plain letters need no normalising or splitting, and go straight to the tokenizer's model.
+    Latin letters need no splitting, and go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -77,29 +81,42 @@ class WordEncoder(Encoder):
 
     def _learn(self, words: list[bytes]) -> list[bytes]:
         """The packed ids of new words, each of which ends in a space."""
-        known, parts = self._known, list(map(_stem_and_ending, words))
-        new = {part for pair in parts for part in pair if part not in known}
-        plain = [part for part in new if part[:-1].isalpha()]
-        known.update(_encoded_words(self._model, plain))
-        known.update(_encoded_words(self._tokenizer, list(new.difference(plain))))
-        packed = [known[stem] + known[ending] for stem, ending in parts]
-        known.update(zip(words, packed))
-        return packed
+        known, parts, others = self._known, {}, set()
+        for word in words:
+            stem = word.rstrip(_ENDINGS)
+            if stem.isalpha() or _LATIN_WORD.fullmatch(stem):
+                parts[word] = stem.lower() + b" ", word[len(stem) :]
+            else:
+                others.add(word)
+        stems = {stem for stem, _ in parts.values() if stem not in known}
+        others.update({ending for _, ending in parts.values()})
+        known.update(_encoded_words(self._model, stems, self._spellings))
+        known.update(_encoded_words(self._tokenizer, others, {}))
+        known.update({word: known[stem] + known[end] for word, (stem, end) in parts.items()})
+        return [known[word] for word in words]
 
     @cached_property
     def _model(self) -> Tokenizer:
         return Tokenizer(self._tokenizer.model)
 
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the tokenizer's first steps make of each Latin letter before its model sees it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelt(letter: str) -> str:
+            letter = normalizer.normalize_str(letter) if normalizer else letter
+            pieces = splitter.pre_tokenize_str(letter) if splitter else [(letter, None)]
+            return "".join(piece for piece, _ in pieces)
 
-def _stem_and_ending(word: bytes) -> tuple[bytes, bytes]:
-    """Part a word of ASCII letters from its punctuation, and lower its case. Others stay whole."""
-    stem = word.rstrip(_ENDINGS)
-    return (stem.lower() + b" ", word[len(stem) :]) if stem.isalpha() else (word, b" ")
+        return {ord(letter): spelt(letter) for letter in _LATIN_LETTERS}
 
 
-def _encoded_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+def _encoded_words(
+    tokenizer: Tokenizer, words: Iterable[bytes], spellings: dict[int, str]
+) -> Iterator[tuple[bytes, bytes]]:
     for some in batched(words, _WORDS_PER_CALL):
-        strings = b"".join(some).decode(errors="replace").split(" ")[:-1]
+        strings = b"".join(some).decode(errors="replace").translate(spellings).split(" ")[:-1]
         encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         packed = np.array(encoding.ids, TOKEN_TYPE).tobytes()
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))

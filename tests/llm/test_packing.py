@@ -1,4 +1,5 @@
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -36,6 +37,15 @@ def test_encoders_give_the_ids_of_the_library(monkeypatch, kind, name):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_cached_words_keep_their_ids_in_any_company(encoder):
+    chance = random.Random(6)
+    bits = [*"aBéÉßÿ×'.,!<|>7 \n\u0301\xa0", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
+    texts = ["".join(chance.choices(bits, k=12)) for _ in range(5000)]
+    library = Encoder(tokenizer_file(WORD_BPE))
+    for own, expected in zip(encoder.encode(pa.array(texts)), library.encode(pa.array(texts))):
+        assert np.array_equal(own, expected)
+
+
 def test_words_are_not_cached_for_a_tokenizer_that_encodes_white_space():
     with pytest.raises(ValueError):
         WordEncoder(tokenizer_file(BYTE_BPE))
