@@ -7,7 +7,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtimeline.llm.batches import as_bytes, per_row
@@ -30,21 +30,21 @@ def train_language_dictionaries(
 ) -> dict[str, bytes]:
     """For each `lang`, sample text to serve as its raw-content dictionary.
 
-    The sample is the middle `characters_per_text` of up to `texts_per_language` distinct texts,
-    drawn by their hashes. Rows without a language or without a letter teach nothing.
+    The sample is the middle `characters_per_text` of up to `texts_per_language` distinct texts:
+    hashes deal a language's texts to that many slots, and the least in each is drawn. Rows without
+    a language or without a letter teach nothing.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", "text", F.xxhash64("text").alias("draw")
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = labelled.select("lang", "draw").distinct().withColumn("rank", rank)
-    drawn = materialize(ranked.where(F.col("rank") <= texts_per_language))
-    if drawn.where("rank = 1").count() > MAX_LANGUAGES:
+    slot = F.pmod("draw", F.lit(texts_per_language)).alias("slot")
+    drawn = materialize(labelled.groupBy("lang", slot).agg(F.min("draw").alias("draw")))
+    if drawn.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"The documents have more than {MAX_LANGUAGES} languages")
 
     start = (F.greatest(F.length("text") - characters_per_text, F.lit(0)) / 2).cast("int") + 1
     middle = F.substring("text", start, characters_per_text).cast("binary")
-    samples = labelled.join(F.broadcast(drawn), ["lang", "draw"]).select("lang", "rank", middle)
+    samples = labelled.join(F.broadcast(drawn), ["lang", "draw"]).select("lang", "slot", middle)
     excerpts = defaultdict(list)
     for language, _, excerpt in sorted(samples.distinct().collect()):
         excerpts[language].append(_letters(excerpt))

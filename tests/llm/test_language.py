@@ -23,7 +23,7 @@ def speak(language, seed, count=40):
 
 @pytest.fixture(scope="module")
 def dictionaries(spark):
-    known = [(speak(language, seed), language) for language in SYLLABLES for seed in range(40)]
+    known = [(speak(language, seed), language) for language in SYLLABLES for seed in range(200)]
     copies = [known[0]] * 500
     useless = [(None, "dd"), ("12 34", "dd"), (speak("aa", "unlabelled"), None)]
     return train_language_dictionaries(table(spark, LABELLED, known + copies + useless), 30)
