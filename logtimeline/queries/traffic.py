@@ -9,7 +9,6 @@ from logtimeline.operators.traffic import (
     UNAUTHORIZED,
     parsed_failures,
     parsed_requests,
-    parsed_responses,
     parsed_traffic,
     requests_with_status,
 )
@@ -165,4 +164,4 @@ def approx_heavy_hitters(spark: SparkSession, archive: str) -> DataFrame:
 
 def sample_responses_by_level(spark: SparkSession, archive: str) -> DataFrame:
     """A repeatable sample of application lines for each topic and level."""
-    return estimates.level_samples(parsed_responses(read_messages(spark, archive)))
+    return estimates.level_samples(read_messages(spark, archive))

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import utc_day
+from logtimeline.functions.messages import RESPONSES, in_series, payload_text
+from logtimeline.functions.text import strip
+from logtimeline.operators.traffic import parsed_responses
 from logtimeline.sources.topic_store import MESSAGE_KEY
-from logtimeline.workspace import materialize
+from logtimeline.workspace import discard, materialize
 
 # 2^14 registers make a sketch of at most 16 KB, with a standard error below 1%.
 _SKETCH_BITS = 14
@@ -72,17 +75,27 @@ def heavy_hitters(
     )
 
 
-def level_samples(responses: DataFrame, size: int = 20) -> DataFrame:
-    """A repeatable sample of lines per topic and level, with the `weight` that each stands for."""
+def level_samples(messages: DataFrame, size: int = 20) -> DataFrame:
+    """A repeatable sample of responses per topic and level, with the `weight` that each stands for.
+
+    Each message is parsed once. The draw works on positions alone, and only the texts of the drawn
+    messages are fetched afterwards.
+    """
     stratum = ["topic", "log_level"]
+    positions = materialize(parsed_responses(messages).select(*MESSAGE_KEY, "log_level"))
     ticket = F.sha2(F.concat_ws(":", *(F.col(name).cast("string") for name in MESSAGE_KEY)), 256)
-    weights = responses.groupBy(stratum).agg(
+    weights = positions.groupBy(stratum).agg(
         (F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight")
     )
-    return (
-        responses.withColumn("ticket", ticket)
+    drawn = materialize(
+        positions.withColumn("ticket", ticket)
         .withColumn("sample_no", F.row_number().over(Window.partitionBy(stratum).orderBy("ticket")))
         .where(F.col("sample_no") <= size)
         .join(weights, stratum)
-        .select(*stratum, "sample_no", "partition_no", "msg_offset", "line_text", "weight")
+        .drop("ticket")
     )
+    discard(positions)
+    text = strip(payload_text(F.col("payload"))).alias("line_text")
+    payloads = messages.where(in_series(RESPONSES)).select(*MESSAGE_KEY, "payload")
+    fetched = payloads.join(drawn, list(MESSAGE_KEY))
+    return fetched.select(*stratum, "sample_no", "partition_no", "msg_offset", text, "weight")

@@ -6,12 +6,7 @@ import pytest
 
 from logtimeline.functions.clock import DAY, HOUR, MINUTE, SECOND, micros
 from logtimeline.functions.levels import LevelRule
-from logtimeline.operators.traffic import (
-    parsed_failures,
-    parsed_requests,
-    parsed_responses,
-    parsed_traffic,
-)
+from logtimeline.operators.traffic import parsed_failures, parsed_requests, parsed_traffic
 from logtimeline.plans import loading, timeline
 from logtimeline.reports import (
     answering,
@@ -298,8 +293,8 @@ def test_a_heavy_hitter_has_at_least_the_share(requests):
     assert rows(found) == [("uri", "/a", 10, 3), ("uri", "/b", 10, 2)]
 
 
-def test_samples_stand_for_their_level(traffic):
-    sent = traffic(*[response(0)] * 5, failure(0), parse=parsed_responses)
+def test_samples_stand_for_their_level(spark):
+    sent = messages(spark, [*[response(0)] * 5, failure(0), request(0)])
     found = rows(estimates.level_samples(sent, size=2), "log_level", "sample_no", "weight")
     assert found == [("ERROR", 1, 1.0), ("INFO", 1, 2.5), ("INFO", 2, 2.5)]
 
