@@ -72,18 +72,34 @@ def format_access_lines(
     records: DataFrame, offset: timedelta = timedelta(0), language: str = "en"
 ) -> Converted:
     """An access line for each distinct request record, and its `log_day` at the offset."""
+    return lines_and_rejects(screen_request_records(records, offset, language))
+
+
+def format_app_lines(records: DataFrame) -> Converted:
+    """An application line for each distinct response record, and its `log_day` in UTC."""
+    return lines_and_rejects(screen_response_records(records))
+
+
+def screen_request_records(records: DataFrame, offset: timedelta, language: str) -> DataFrame:
+    """Both results of `format_access_lines` from one pass. Each row is a `line` or a `reject`."""
     required = ("logged_at", "client_ip", "http_method", "uri", "protocol", "status_code")
     day = utc_day(shift(F.col("logged_at"), offset))
     return _format(records, _record_fault(records, required), day, access_line(offset, language))
 
 
-def format_app_lines(records: DataFrame) -> Converted:
-    """An application line for each distinct response record, and its `log_day` in UTC."""
+def screen_response_records(records: DataFrame) -> DataFrame:
+    """Both results of `format_app_lines` from one pass. Each row is a `line` or a `reject`."""
     fault = _record_fault(records, ("logged_at", "log_level", "uri"))
     fault = fault.when(~F.col("uri").startswith("/"), "relative_uri")
     return _format(records, fault, utc_day(F.col("logged_at")), app_line())
 
 
+def lines_and_rejects(screened: DataFrame) -> Converted:
+    """Divide screened records into their lines and the rejected records."""
+    lines = screened.where("is_good").select("line.*")
+    return Converted(lines, screened.where("NOT is_good").select("reject.*"))
+
+
 def _screen(lines: DataFrame, written: Column, time: Column) -> DataFrame:
     """Lines with a time as the stripped `line`, and the others as `line_text` and `reason`.
 
@@ -111,10 +127,14 @@ def _divided(screened: DataFrame) -> Converted:
     return Converted(screened.where(~is_rejected).drop("line_text", "reason"), rejects)
 
 
-def _format(records: DataFrame, fault: Column, day: Column, line: Column) -> Converted:
-    good = records.where(fault.isNull()).distinct()
-    rows = good.select("record_id", "logged_at", day.alias("log_day"), line.alias("line_text"))
-    return Converted(rows, records.where(fault.isNotNull()).distinct().withColumn("reason", fault))
+def _format(records: DataFrame, fault: Column, day: Column, line: Column) -> DataFrame:
+    judged, is_good = records.distinct().withColumn("reason", fault), F.col("reason").isNull()
+    written = F.struct("record_id", "logged_at", day.alias("log_day"), line.alias("line_text"))
+    return judged.select(
+        F.when(is_good, written).alias("line"),
+        F.when(~is_good, F.struct(*judged.columns)).alias("reject"),
+        is_good.alias("is_good"),
+    )
 
 
 def _record_fault(records: DataFrame, required: Sequence[str]) -> Column:

@@ -4,7 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from logtimeline.operators.formats import Converted, format_access_lines, format_app_lines
+from logtimeline.operators.formats import (
+    lines_and_rejects,
+    screen_request_records,
+    screen_response_records,
+)
 from logtimeline.sources.tables import Table
 from logtimeline.workspace import materialize
 
@@ -13,21 +17,21 @@ def write_access_logs(
     records: DataFrame, folder: str, offset: timedelta = timedelta(0), language: str = "en"
 ) -> DataFrame:
     """Write requests as access logs with times at `offset` and month names in `language`."""
-    return write_log_files(format_access_lines(records, offset, language), folder)
+    return write_log_files(screen_request_records(records, offset, language), folder)
 
 
 def write_app_logs(records: DataFrame, folder: str) -> DataFrame:
     """Write responses as application logs."""
-    return write_log_files(format_app_lines(records), folder)
+    return write_log_files(screen_response_records(records), folder)
 
 
-def write_log_files(formatted: Converted, folder: str) -> DataFrame:
+def write_log_files(screened: DataFrame, folder: str) -> DataFrame:
     """Write UTF-8 files in time order under `logs`, one folder per day, and the table `rejects`.
 
     A busy day is split into several files. An earlier export in `folder` is an error, not
-    overwritten. Returns the lines with their `record_id` and `log_day`.
+    overwritten. The records are read once. Returns the lines with their `record_id` and `log_day`.
     """
-    lines, rejects = materialize(formatted.rows), formatted.rejects
+    lines, rejects = lines_and_rejects(materialize(screened))
     ordered = lines.hint("rebalance", "log_day").sortWithinPartitions(
         "log_day", "logged_at", "record_id"
     )

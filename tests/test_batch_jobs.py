@@ -1,6 +1,7 @@
 """What the batch jobs leave behind: tables, quarantines and files, also after a rerun."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from logtimeline.functions.levels import LevelRule
 from logtimeline.plans import exports, file_tables, loading, maintenance
@@ -53,6 +54,27 @@ def test_exported_files_hold_the_lines_of_their_day(spark, archive, tmp_path):
         exports.write_app_logs(records, str(tmp_path))
 
 
+def test_an_export_reads_each_record_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted_uri(number):
+        reads.add(1)
+        return "/item" if number % 2 else "item"
+
+    uri = F.udf(counted_uri, "string").asNondeterministic()("id")
+    records = spark.range(10).select(
+        F.col("id").alias("record_id"),
+        F.timestamp_seconds("id").alias("logged_at"),
+        F.lit("INFO").alias("log_level"),
+        uri.alias("uri"),
+    )
+    lines = exports.write_app_logs(records, str(tmp_path))
+    assert rows(lines, "record_id") == [(n,) for n in (1, 3, 5, 7, 9)]
+    rejects = rows(Table(spark, tmp_path / "rejects").read(), "record_id", "uri", "reason")
+    assert rejects == [(n, "item", "relative_uri") for n in (0, 2, 4, 6, 8)]
+    assert reads.value == 10
+
+
 def test_unusable_calls_and_elements_are_quarantined(spark, tmp_path):
     line = ("text", None)
     values = [
