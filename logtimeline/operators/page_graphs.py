@@ -4,18 +4,27 @@ Both take many steps of one join and one aggregate. A step reads the one before
 several are chained in one plan before the result is written and tested.
 """
 
-from itertools import count
+import sys
+from itertools import accumulate, combinations_with_replacement, count
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtimeline.sources.tables import Batch, Table
 from logtimeline.workspace import discard, materialize, scratch_path
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STEPS_PER_WRITE = 10
 
 _PAGE = ["site", "page"]
 _WRITER = "search"
+# Steps soon resemble each other. This keeps their factors, and so the rounding errors, small.
+_RIDGE = 1e-10
+# A pass costs as much as a few steps, so it pays only if it eliminates a page per so many moves.
+_MOVES_PER_ELIMINATED_PAGE = 20
 
 
 def page_rank(
@@ -31,28 +40,32 @@ def page_rank(
 
     One walk starts at every page and follows links until it is damped or finds none. The scores
     are the shares of the walks' visits, so no step needs a total over the site.
+
+    Pages with few links are first eliminated from the equations, which is exact. Only the others
+    take part in the steps, and the visits of the eliminated pages then follow from theirs.
     """
-    pages = links.select("site", F.explode(F.array("source", "target")).alias("page")).distinct()
-    walks = materialize(pages.withColumns({"arriving": F.lit(1.0), "visits": F.lit(1.0)}))
-    sent = materialize(links.groupBy("site", "source").agg(F.sum("weight").alias("sent")))
-    onward = links.join(sent, ["site", "source"]).select(
-        "site", "source", "target", damping * F.col("weight") / F.col("sent"), F.lit(0.0)
+    links = links.select("site", "source", "target", "weight")
+    ends = links.unpivot(["site", "weight"], ["source", "target"], "end", "page")
+    sent = F.sum(F.when(F.col("end") == "source", F.col("weight"))).alias("sent")
+    pages = materialize(
+        ends.groupBy(*_PAGE).agg(sent).withColumn("id", F.monotonically_increasing_id())
+    )
+    onward = (
+        links.join(pages.withColumnRenamed("page", "source"), ["site", "source"])
+        .join(pages.selectExpr("site", "page AS target", "id AS next_id"), ["site", "target"])
+        .select("id", "next_id", damping * F.col("weight") / F.col("sent"), F.lit(0.0))
     )
-    # A page's move to itself carries no walk, but keeps the visits that it has had.
-    staying = walks.selectExpr("site", "page", "page AS target", "0D AS share", "1D AS kept")
-    moves = materialize(staying.union(onward))
-
-    arriving = F.sum(F.col("arriving") * F.col("share"))
-    visits = F.sum(F.col("visits") * F.col("kept")) + arriving
-    error = 2 * damping / (1 - damping) * F.sum("arriving") / F.sum("visits")
-    while walks.groupBy("site").agg(error.alias("error")).where(F.col("error") > tolerance).first():
-        previous = walks
-        for _ in range(steps_per_write):
-            arrivals = walks.join(moves, _PAGE).groupBy("site", F.col("target").alias("page"))
-            walks = arrivals.agg(arriving.alias("arriving"), visits.alias("visits"))
-        walks = materialize(walks)
-        discard(previous)
-    discard(sent, moves)
+    # Each page has one move to itself, which also holds the walks that start there.
+    staying = pages.selectExpr("id", "id AS next_id", "0D AS share", "1D AS starting")
+    moves, layers = _eliminate_sparse_pages(materialize(_merged(staying, onward)))
+
+    visits = _walk_until_settled(moves, pages, damping, tolerance, steps_per_write)
+    for layer in reversed(layers):
+        inflow = F.sum(F.expr("starting + share * coalesce(visits, 0)")).alias("visits")
+        restored = layer.join(visits, "id", "left").groupBy(F.col("next_id").alias("id"))
+        visits = visits.union(materialize(restored.agg(inflow)))
+    walks = materialize(pages.join(visits, "id").select(*_PAGE, "visits"))
+    discard(pages, moves, *layers)
     totals = materialize(walks.groupBy("site").agg(F.sum("visits").alias("total")))
     return walks.join(totals, "site").selectExpr(*_PAGE, "visits / total AS score")
 
@@ -82,6 +95,173 @@ def shortest_paths(
         unexplored = links.join(seen, ["site", "target"], "left_anti")
 
 
+def _merged(moves: DataFrame, more: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("share", "starting"))
+    return moves.union(more).groupBy("id", "next_id").agg(*sums)
+
+
+def _eliminate_sparse_pages(moves: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Replace the moves through pages by moves around them, for as long as that pays.
+
+    Returns the moves that remain, and for each pass the moves into the pages that it eliminated.
+    """
+    layers = []
+    while True:
+        sparse = _sparse_pages(moves, seed=len(layers))
+        if sparse.count() * _MOVES_PER_ELIMINATED_PAGE <= moves.count():
+            discard(sparse)
+            return moves, layers
+        # Ids compress so well that Spark would broadcast millions of them.
+        gone = sparse.hint("merge")
+        entered = gone.withColumnRenamed("id", "next_id")
+        layer = materialize(
+            moves.join(entered, "next_id").selectExpr(
+                "id", "next_id", "share * stays AS share", "starting * stays AS starting"
+            )
+        )
+        exits = moves.where("id != next_id").selectExpr(
+            "id AS next_id", "next_id AS exit_id", "share AS exit_share"
+        )
+        # The walks that started at an eliminated page now start at the pages after it.
+        around = layer.join(exits, "next_id").selectExpr(
+            "if(id = next_id, exit_id, id) AS id",
+            "exit_id",
+            "if(id = next_id, 0D, share * exit_share) AS share",
+            "starting * exit_share AS starting",
+        )
+        others = moves.join(entered, "next_id", "left_anti").join(gone, "id", "left_anti")
+        previous, moves = moves, materialize(_merged(others.select(*moves.columns), around))
+        discard(previous, sparse)
+        layers.append(layer)
+
+
+def _sparse_pages(moves: DataFrame, seed: int) -> DataFrame:
+    """Pages that can be eliminated together without adding moves: no two of them are linked.
+
+    `stays` is the visits that one arrival makes to a page, through the page's move to itself.
+    """
+    ends = moves.selectExpr(
+        "id = next_id AS is_loop", "share", "posexplode(array(id, next_id)) AS (side, id)"
+    )
+    degrees = ends.groupBy("id").agg(
+        F.expr("count_if(side = 0 AND NOT is_loop) AS outward"),
+        F.expr("count_if(side = 1 AND NOT is_loop) AS inward"),
+        F.expr("1 / (1 - max(if(is_loop, share, 0D))) AS stays"),
+    )
+    candidates = materialize(
+        degrees.where("inward * outward <= inward + outward").selectExpr(
+            "id", "stays", "inward * outward AS cost"
+        )
+    )
+    # The hash breaks ties evenly, so that a chain loses a third of its pages in each pass.
+    turns = candidates.select("id", F.struct("cost", F.hash("id", F.lit(seed)), "id").alias("turn"))
+    waiting = (
+        moves.where("id != next_id")
+        .join(turns.toDF("next_id", "next_turn").hint("merge"), "next_id")
+        .join(turns.hint("merge"), "id")
+        .select(F.greatest("turn", "next_turn")["id"].alias("id"))
+    )
+    sparse = materialize(candidates.join(waiting, "id", "left_anti").select("id", "stays"))
+    discard(candidates)
+    return sparse
+
+
+def _walk_until_settled(
+    moves: DataFrame, pages: DataFrame, damping: float, tolerance: float, steps_per_write: int
+) -> DataFrame:
+    """The `visits` of each `id` in the moves.
+
+    Walks that circle among pages fade only by the damping. So after each write a site goes on from
+    a blend of its latest steps in which they cancel out (reduced rank extrapolation). The walks
+    still under way bound the error, also that of the eliminated pages.
+    """
+    steps = [f"arrived_{step}" for step in range(steps_per_write + 1)]
+    is_rough = 2 * damping / (1 - damping) * F.col("under_way") > tolerance * F.col("total")
+    origins = moves.where("id = next_id").join(pages, "id")
+    walks = materialize(
+        origins.selectExpr("id", "site", "starting AS arriving", "starting AS visits")
+    )
+    previous = (walks,)
+    while True:
+        arrivals = materialize(_walk_on(walks, moves, steps))
+        discard(*previous)
+        blends = _best_blends(arrivals, steps)
+        walks, previous = _blended(arrivals, blends, steps), (arrivals, blends)
+        if blends.where(is_rough).isEmpty():
+            return walks.select("id", "visits")
+
+
+def _walk_on(walks: DataFrame, moves: DataFrame, steps: list[str]) -> DataFrame:
+    """Each page's `visits` so far, and its arrivals at each step. The first is the current one."""
+    moves = moves.withColumn("kept", F.expr("double(id = next_id)"))
+    arrivals = walks.select("id", F.col("arriving").alias(steps[0]))
+    for taken, step in enumerate(steps[1:], 1):
+        earlier = (F.expr(f"sum({name} * kept) AS {name}") for name in steps[:taken])
+        latest = F.expr(f"sum({steps[taken - 1]} * share) AS {step}")
+        moved = arrivals.join(moves, "id").groupBy(F.col("next_id").alias("id"))
+        arrivals = moved.agg(*earlier, latest)
+    return arrivals.join(walks.select("id", "site", "visits"), "id")
+
+
+def _blended(arrivals: DataFrame, blends: DataFrame, steps: list[str]) -> DataFrame:
+    """Blend the `arriving` and `visits` after each step by a site's `factors`, which sum to 1."""
+    arriving = [f"factors[{index}] * {step}" for index, step in enumerate(steps)]
+    gains = accumulate(steps[1:], "{} + {}".format)
+    visits = ["visits", *(f"factors[{index}] * ({gain})" for index, gain in enumerate(gains, 1))]
+    return arrivals.join(blends, "site").withColumns(
+        {"arriving": F.expr(" + ".join(arriving)), "visits": F.expr(" + ".join(visits))}
+    )
+
+
+def _best_blends(arrivals: DataFrame, steps: list[str]) -> DataFrame:
+    """Each site's `factors`, with the walks that they leave `under_way` and the `total` visits.
+
+    A site takes its last step alone unless the fitted blend leaves less under way. So whatever the
+    graph, the walks fade at least as fast as they are damped.
+    """
+    products = (F.expr(f"sum({a} * {b})") for a, b in combinations_with_replacement(steps, 2))
+    fit = F.udf(_cancelling_factors, "array<double>", useArrow=False)
+    sites = arrivals.groupBy("site").agg(F.array(*products).alias("products"))
+    fits = materialize(sites.select("site", fit("products", F.lit(len(steps))).alias("factors")))
+
+    last_visits = F.expr(" + ".join(["visits", *steps[1:]]))
+    outcomes = (
+        _blended(arrivals.withColumn("last_visits", last_visits), fits, steps)
+        .groupBy("site")
+        .agg(
+            F.sum(F.abs("arriving")).alias("under_way"),
+            F.sum("visits").alias("total"),
+            F.sum(F.abs(steps[-1])).alias("last_under_way"),
+            F.sum("last_visits").alias("last_total"),
+        )
+        .withColumn("last_factors", F.lit([float(step == steps[-1]) for step in steps]))
+    )
+    is_better = F.col("under_way") < F.col("last_under_way")
+    chosen = (
+        F.when(is_better, F.col(name)).otherwise(F.col(f"last_{name}")).alias(name)
+        for name in ("factors", "under_way", "total")
+    )
+    blends = materialize(outcomes.join(fits, "site").select("site", *chosen))
+    discard(fits)
+    return blends
+
+
+def _cancelling_factors(products: list[float], size: int) -> list[float] | None:
+    """The factors with sum 1 that blend `size` vectors to the shortest, given their dot products.
+
+    There are none if a vector has vanished, as nothing is then left to cancel.
+    """
+    gram = np.empty((size, size))
+    rows, columns = np.triu_indices(size)
+    gram[rows, columns] = gram[columns, rows] = products
+    if gram.diagonal().min() < np.finfo(float).tiny:
+        return None
+    lengths = np.sqrt(gram.diagonal())
+    cosines, scales = gram / np.outer(lengths, lengths), lengths.min() / lengths
+    factors = scales * np.linalg.solve(cosines + _RIDGE * np.eye(size), scales)
+    return (factors / factors.sum()).tolist()
+
+
 def _one_click_further(found: DataFrame, links: DataFrame, depth: int) -> DataFrame:
     """Add the targets of the pages at `depth`, unless a shorter path to them is among `found`."""
     is_followed = F.expr(f"a.site = b.site AND a.page = b.page AND depth = {depth}")

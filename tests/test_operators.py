@@ -5,7 +5,7 @@ Blocks and limits are set so small that every group spans many of them.
 
 import math
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 from random import Random
 
 import numpy as np
@@ -156,6 +156,54 @@ def test_ranks_solve_the_equations(spark):
     assert_same_rows(rows(found), list(solved_ranks(links, damping=0.2)))
 
 
+def assert_ranks_within(found, links, tolerance):
+    errors = Counter()
+    for got, wanted in zip(found, sorted(solved_ranks(links)), strict=True):
+        assert got[:2] == wanted[:2]
+        errors[got[0]] += abs(got[2] - wanted[2])
+    assert all(error <= tolerance for error in errors.values()), errors
+
+
+def test_ranks_of_circling_visitors_take_few_jobs(spark):
+    pairs = [*product("abc", "xyz"), *product("xyz", "mnop"), *product("mnop", "abc")]
+    links = [("oak", *pair, weight) for weight, pair in enumerate(pairs, 1)]
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "ranks")
+    try:
+        found = rows(page_rank(frame(spark, LINKS, links)))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_ranks_within(found, links, 1e-11)
+    # Damping alone takes over 150 steps, of at least one job each, to end these walks.
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("ranks")) < 150
+
+
+def test_ranks_of_thinly_linked_pages_are_exact_without_many_steps(spark):
+    pairs = [(str(page // 3), str(page)) for page in range(1, 40)]
+    links = [("oak", *pair, 3) for pair in pairs] + [("oak", b, a, 1) for a, b in pairs[::2]]
+    found = page_rank(frame(spark, LINKS, links), tolerance=0.5)
+    assert_ranks_within(rows(found), links, 1e-14)
+
+
+def test_ranks_keep_their_tolerance_on_sites_of_any_shape(spark):
+    random = Random(6)
+    shapes = {
+        "chain": [(page, page + 1) for page in range(60)],
+        "ring": [(page, (page + 1) % 23) for page in range(30)],
+        "star": [(page, 0) for page in range(1, 200)] + [(0, 1)],
+        "tangle": sorted({(random.randrange(80), random.randrange(90)) for _ in range(150)}),
+        "braid": [(page, (page + ahead) % 70) for page in range(70) for ahead in (1, 2, 3)],
+        "even": [(0, 1), (1, 0)],
+        "short": [(0, 1)],
+    }
+    links = [
+        (site, str(source), str(target), random.choice([1, 2, 1000]))
+        for site, pairs in shapes.items()
+        for source, target in pairs
+    ]
+    assert_ranks_within(rows(page_rank(frame(spark, LINKS, links))), links, 1e-11)
+
+
 @pytest.mark.parametrize("steps_per_write", [1, 3])
 def test_paths_are_shortest_and_take_the_least_page(spark, steps_per_write):
     steps = "index>b index>a a>c b>c c>d d>a d>index d>e e>e far>e".split()
