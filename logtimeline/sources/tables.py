Compare only messages of stored days when dropping redeliveries

Symptom: stream_drop_redeliveries copied every batch to scratch space and read the copy up to four more times, even with nothing stored to compare it with.
Evidence: For 2,061,545 messages it read 14,679,867 rows in 13 scans and 24 stages and shuffled 482 MB, though only 19,469 distinct messages fell on a day already stored.
Fix: Messages of new days go straight to the store and only the rest are set aside and compared; the touched days now come from the same pass as the touched minutes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 749 -> 671 s, shuffle 5.17 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 3.53 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 2912 -> 2711 s, shuffle 31.14 -> 27.89 GB, spill 0.00 -> 0.00 GB, read 34.16 -> 21.75 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 703 -> 546 s, shuffle 5.17 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 3.53 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -127,16 +127,12 @@ class Table:
         """The rows whose key, which is never null, the table does not hold yet.
 
         A key must determine its partition, as only the partitions that `rows` touch are searched.
-        Their key and partition columns are read more than once. `among` narrows the search by a
-        test that all of their keys pass.
+        Their key and partition columns are read more than once. With `among`, a test that all of
+        their keys pass, the search goes by that test, which spares the pass for the partitions.
         """
         if not self.version():
             return rows
-        stored = self.read() if among is None else self.read().where(among)
-        for name in self.partition_by:
-            touched = rows.agg(F.collect_set(F.col(name).cast("string"))).first()[0]
-            kind = rows.schema[name].dataType
-            stored = stored.where(F.col(name).isin([F.lit(text).cast(kind) for text in touched]))
+        stored = self._touched_partitions(rows) if among is None else self.read().where(among)
         # The overlap is found from the keys alone. While it is small, no whole row is shuffled.
         known = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
         return rows.join(materialize(known), list(key), "left_anti").select(rows.columns)
@@ -170,6 +166,14 @@ class Table:
                 folder.remove()
                 self.freed_bytes += 0 if folder.exists() else size
 
+    def _touched_partitions(self, rows: DataFrame) -> DataFrame:
+        stored = self.read()
+        for name in self.partition_by:
+            touched = rows.agg(F.collect_set(F.col(name).cast("string"))).first()[0]
+            kind = rows.schema[name].dataType
+            stored = stored.where(F.col(name).isin([F.lit(text).cast(kind) for text in touched]))
+        return stored
+
     def _merge_newest_parts(self, state: _State) -> None:
         sizes = [(self.folder / name).size() for name in state.folders]
         outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))

@@ -43,7 +43,8 @@ class DropRedeliveriesJob(MirrorJob):
     A copy may come any time later, so no watermark could bound the state of `dropDuplicates`.
     The output itself is the memory instead: copies share their stamp, and a batch is compared
     only with the payload digests stored for the minutes that it touches. Files are sorted by stamp,
-    so that Parquet's statistics let the scan skip the rest.
+    so that Parquet's statistics let the scan skip the rest. Messages of days that the store does
+    not hold yet can have no stored copy, and are written without any comparison.
     """
 
     _sort_by = ("stamp_us",)
@@ -53,24 +54,42 @@ class DropRedeliveriesJob(MirrorJob):
             return False
         digest = F.unhex(F.coalesce(F.sha2("payload", 256), F.lit("")))
         distinct = rows.dropDuplicates(["topic", "stamp_us", "payload"])
-        keyed = materialize(distinct.withColumns({"digest": digest, "stamp_day": stamp_day()}))
+        return self.topics.append(self._unstored(distinct.withColumn("digest", digest)), batch)
+
+    def _unstored(self, messages: DataFrame) -> DataFrame:
+        stored_days = [int(day) for day in self.topics.partition_writes()]
+        if not stored_days:
+            return messages
+        on_stored_day = stamp_day().isin(stored_days)
+        suspects = materialize(messages.where(on_stored_day))
         key = ["topic", "stamp_us", "digest"]
-        return self.topics.append(self.topics.unseen(keyed, key, touched_stamps(keyed)), batch)
+        cleared = self.topics.unseen(suspects, key, touched_stamps(suspects))
+        return messages.where(~on_stored_day).unionByName(cleared)
 
 
 def touched_stamps(messages: DataFrame, max_ranges: int = 64) -> Column:
-    """A test for ranges that hold all the messages' stamps, and omit their widest gaps."""
+    """A test for ranges that hold all the messages' stamps, and omit their widest gaps.
+
+    It is meant for a topic store, and also names the days, so that other folders are not opened.
+    """
     stamp = F.col("stamp_us")
-    minutes = messages.groupBy(bucket_number(stamp, MINUTE)).agg(
+    minutes = messages.groupBy(stamp_day().alias("day"), bucket_number(stamp, MINUTE)).agg(
         F.min(stamp).alias("first"), F.max(stamp).alias("last")
     )
     in_order = Window.partitionBy(F.lit(0)).orderBy("first")
-    previous, following = F.lag("last").over(in_order), F.lead("first").over(in_order)
-    gaps = minutes.select(previous.alias("previous"), "first", "last", following.alias("following"))
+    gaps = minutes.select("day", "first", "last").withColumns(
+        {
+            "previous_day": F.lag("day").over(in_order),
+            "previous": F.lag("last").over(in_order),
+            "following": F.lead("first").over(in_order),
+        }
+    )
     is_outer = F.col("previous").isNull() | F.col("following").isNull()
     width = F.col("first").cast("double") - F.col("previous")
     widest = gaps.orderBy(~is_outer, width.desc()).take(max(max_ranges, 2))
     cuts = sorted(widest, key=lambda gap: gap.first)
     ends = [gap.previous for gap in cuts[1:]] + [gap.last for gap in cuts[-1:]]
+    last_days = [gap.previous_day for gap in cuts[1:]] + [gap.day for gap in cuts[-1:]]
     ranges = (stamp.between(gap.first, end) for gap, end in zip(cuts, ends))
-    return reduce(or_, ranges, F.lit(False))
+    days = (F.col("stamp_day").between(gap.day, last) for gap, last in zip(cuts, last_days))
+    return reduce(or_, days, F.lit(False)) & reduce(or_, ranges, F.lit(False))

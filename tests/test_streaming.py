@@ -10,7 +10,8 @@ from logtimeline.functions.clock import micros
 from logtimeline.functions.messages import ALLOWED_DELAY
 from logtimeline.queries import streams
 from logtimeline.sources.archive import SCHEMAS
-from logtimeline.sources.topic_store import TopicStore
+from logtimeline.sources.topic_store import MESSAGE_SCHEMA, TopicStore
+from logtimeline.streaming import mirror
 from logtimeline.streaming.alerts import FailureAlertsJob
 from logtimeline.streaming.clients import LastSeenJob
 from logtimeline.streaming.closed_files import ClosedFilesJob, stream_log_lines
@@ -20,6 +21,7 @@ from logtimeline.streaming.error_links import ErrorLinksJob
 from logtimeline.streaming.failure_rate import FailureRateJob
 from logtimeline.streaming.mirror import DropRedeliveriesJob, touched_stamps
 from logtimeline.streaming.sessions import UserSessionsJob
+from logtimeline.workspace import materialize
 from tests.builders import NOON, at, frame, messages, request, response, write_log
 from tests.comparison import rows, sql_rows
 
@@ -175,6 +177,40 @@ def test_a_small_batch_is_compared_only_with_the_minutes_that_it_touches(spark,
     assert f"LessThanOrEqual(stamp_us,{micros(at(100))})" in capsys.readouterr().out
 
 
+def test_only_messages_of_stored_days_are_set_aside_for_comparison(feed, monkeypatch):
+    set_aside = []
+
+    def noting(suspects):
+        set_aside.append(rows(suspects, "payload"))
+        return materialize(suspects)
+
+    monkeypatch.setattr(mirror, "materialize", noting)
+    copy, next_day = ("audit", "copy", NOON), ("audit", "next day", at(86_400))
+    feed.run(DropRedeliveriesJob, copy)
+    job = feed.run(DropRedeliveriesJob, copy, ("audit", "late", NOON), next_day, next_day)
+    assert set_aside == [[(b"copy",), (b"late",)]]
+    assert rows(job.result(), "payload") == [(b"copy",), (b"late",), (b"next day",)]
+
+
+def test_the_search_for_copies_opens_no_file_of_an_untouched_day(feed):
+    first, between, last = (("audit", "x", at(day * 86_400)) for day in range(3))
+    store = feed.run(DropRedeliveriesJob, first, between, last).topics
+    # The damage is made up for the test, so that any read of this day fails.
+    sorted(Path(store.folder.path).rglob("*.parquet"))[1].write_text("not Parquet")
+    feed.run(DropRedeliveriesJob, first, last, ("audit", "y", NOON))
+    added = store.spark.read.parquet(f"{store.folder.path}/table_version=0000000002")
+    assert rows(added, "payload") == [(b"y",)]
+
+
+def test_odd_messages_are_kept_once_on_new_and_on_stored_days(spark, feed):
+    stamps, payloads = (-(2**62), -1, 0, micros(NOON), 2**63 - 1), (None, b"", b" ")
+    odd = [("audit", 0, 7, payload, stamp, NOON) for payload in payloads for stamp in stamps]
+    for sent in (odd[:2] * 2, odd * 2, [], odd):
+        feed.store.append(frame(spark, MESSAGE_SCHEMA, sent))
+        job = feed.run(DropRedeliveriesJob)
+    assert rows(job.result()) == odd
+
+
 def test_one_message_of_each_set_of_copies_in_the_archive_is_kept(spark, archive):
     query = "SELECT topic, partition_no, msg_offset, stamp_us, payload FROM topic_messages"
     content = {row[:3]: (row[0], *row[3:]) for row in sql_rows(archive, query)}
