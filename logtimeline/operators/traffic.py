@@ -21,6 +21,8 @@ from logtimeline.operators.messages import label_messages
 SERVER_ERRORS = range(500, 1000)
 UNAUTHORIZED = range(401, 402)
 
+_FAILURE_SIGNS = [f"[{level}]" for level in FAILURE_LEVELS]
+
 
 def parsed_requests(messages: DataFrame) -> DataFrame:
     """The requests, with the fields of an access line and `is_server_error`."""
@@ -44,16 +46,25 @@ def parsed_responses(messages: DataFrame) -> DataFrame:
 
 def requests_with_status(messages: DataFrame, statuses: range) -> DataFrame:
     """The `parsed_requests` with a status in a range, such as `SERVER_ERRORS`."""
-    digits = 3 if len(statuses) == 1 else 1
-    signs = sorted({'" ' + f"{status:03}"[:digits] for status in statuses})
-    requests = parsed_requests(_containing(messages, signs))
+    requests = parsed_requests(_containing(messages, _status_signs(statuses)))
     return requests.where(F.col("status_code").between(statuses[0], statuses[-1]))
 
 
 def parsed_failures(messages: DataFrame) -> DataFrame:
     """The `parsed_responses` that are failures."""
-    signs = [f"[{level}]" for level in FAILURE_LEVELS]
-    return parsed_responses(_containing(messages, signs)).where("is_failure")
+    return parsed_responses(_containing(messages, _FAILURE_SIGNS)).where("is_failure")
+
+
+def possible_faults(messages: DataFrame) -> DataFrame:
+    """The messages that may be server errors or failures, from one scan and not yet parsed.
+
+    Those that prove to be so get the same `site` and `page` here as from parsing.
+    """
+    line, is_request = F.col("line_text"), in_series(REQUESTS)
+    error, failure = _contains_any(_status_signs(SERVER_ERRORS)), _contains_any(_FAILURE_SIGNS)
+    suspects = messages.where(F.when(is_request, error).otherwise(failure))
+    page = F.when(is_request, access_fields(line)["page"]).otherwise(app_fields(line)["page"])
+    return _dated_lines(suspects, REQUESTS, RESPONSES).withColumn("page", page)
 
 
 def parsed_traffic(messages: DataFrame) -> DataFrame:
@@ -88,10 +99,19 @@ def total_bytes() -> Column:
     return F.sum(F.coalesce("bytes_sent", F.lit(0))).alias("total_bytes")
 
 
+def _status_signs(statuses: range) -> list[str]:
+    digits = 3 if len(statuses) == 1 else 1
+    return sorted({'" ' + f"{status:03}"[:digits] for status in statuses})
+
+
 def _containing(messages: DataFrame, texts: list[str]) -> DataFrame:
     """Rule out most messages by a search of their bytes, which costs far less than parsing."""
+    return messages.where(_contains_any(texts))
+
+
+def _contains_any(texts: list[str]) -> Column:
     raw = F.col("payload").cast("string")
-    return messages.where(reduce(or_, map(raw.contains, texts)))
+    return reduce(or_, map(raw.contains, texts))
 
 
 def _dated_lines(messages: DataFrame, *series: str) -> DataFrame:

@@ -1,13 +1,21 @@
 """Linking server errors to the application failures logged just after them, as both stream in."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtimeline.functions.clock import bucket_number, interval
+from logtimeline.functions.messages import REQUESTS, in_series
 from logtimeline.operators.matching import ANSWER_TOLERANCE
-from logtimeline.operators.traffic import SERVER_ERRORS, parsed_failures, requests_with_status
+from logtimeline.operators.traffic import (
+    SERVER_ERRORS,
+    parsed_failures,
+    possible_faults,
+    requests_with_status,
+)
 from logtimeline.sources.filesystem import Folder
 from logtimeline.sources.tables import MAX_PARTS, Batch, Table
 from logtimeline.sources.topic_store import MESSAGE_KEY
@@ -42,20 +50,20 @@ class ErrorLinksJob(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         if self.links.holds(_LAST_WRITE):
             raise RuntimeError("A settled job would write its last errors again; use a new folder")
-        # With a time slot in the join key, a failing page spreads over the state's partitions,
-        # and a row is compared only with rows of the same few seconds.
-        stamp = F.col("stamp_us")
-        slot = bucket_number(stamp, self.tolerance)
-        errors = (
-            requests_with_status(watermarked(source, "asked_at"), SERVER_ERRORS)
-            .withColumn("moment", F.col("asked_at"))
-            .select(*_ERROR, "site", slot.alias("slot"))
+        faults = self._by_join_key(source)
+        errors = requests_with_status(faults, SERVER_ERRORS).select(
+            *MESSAGE_KEY,
+            F.col("happened_at").alias("moment"),
+            F.col("key_page").alias("page"),
+            "status_code",
+            F.col("key_site").alias("site"),
+            "slot",
         )
-        failures = parsed_failures(watermarked(source, "failed_at")).select(
-            F.col("site").alias("failure_site"),
-            F.col("page").alias("failure_page"),
-            F.explode(F.array(slot - 1, slot)).alias("failure_slot"),
-            "failed_at",
+        failures = parsed_failures(faults).select(
+            F.col("key_site").alias("failure_site"),
+            F.col("key_page").alias("failure_page"),
+            F.col("slot").alias("failure_slot"),
+            F.col("happened_at").alias("failed_at"),
             F.col("partition_no").alias("failure_partition_no"),
             F.col("msg_offset").alias("failure_offset"),
             "detail",
@@ -87,3 +95,18 @@ class ErrorLinksJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.links.read()
+
+    def _by_join_key(self, source: DataFrame) -> DataFrame:
+        """The messages for both sides of the join, from one scan and one shuffle on its key."""
+        # With a time slot in the join key, a failing page spreads over the state's partitions,
+        # and a row is compared only with rows of the same few seconds.
+        slot = bucket_number(F.col("stamp_us"), self.tolerance)
+        slots = F.when(in_series(REQUESTS), F.array(slot)).otherwise(F.array(slot - 1, slot))
+        key = {"key_site": F.col("site"), "key_page": F.col("page"), "slot": F.explode(slots)}
+        compared, message = [*key, "happened_at"], [*MESSAGE_KEY, "payload", "stamp_us"]
+        faults = possible_faults(watermarked(source, "happened_at")).withColumns(key)
+        # The sides share the shuffle only if Spark pushes no filter of either below it. So the
+        # join's null checks are made for both, and a generator keeps the other filters above.
+        shuffled = faults.select(*compared, *message).repartition(*key)
+        known = shuffled.where(reduce(and_, map(F.isnotnull, compared)))
+        return known.select(*compared, F.inline(F.array(F.struct(*message))))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from logtimeline.functions.clock import micros
-from logtimeline.functions.messages import ALLOWED_DELAY
+from logtimeline.functions.messages import ALLOWED_DELAY, SERIES
 from logtimeline.queries import streams
 from logtimeline.sources.archive import SCHEMAS
 from logtimeline.sources.topic_store import MESSAGE_SCHEMA, TopicStore
@@ -234,6 +234,28 @@ def test_errors_wait_for_failures_and_are_then_released(feed):
     assert rows(job.links.read(), "page", "delay_us") == [*expected, ("next", None)]
 
 
+def test_both_sides_of_the_join_share_one_read_and_one_shuffle(spark, feed, capsys):
+    feed.send(request(9, status=500), request(10), response(11, level="ERROR"))
+    job = ErrorLinksJob(spark, feed.folder)
+    query = job.start(feed.store.stream())
+    query.awaitTermination()
+    assert rows(job.result(), "page", "delay_us") == [("item", 2 * 10**6)]
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    query.explain()
+    assert capsys.readouterr().out.count("- Exchange ") == 1
+
+
+def test_copies_pair_and_messages_that_only_resemble_faults_do_not(spark, feed):
+    error, failure = request(0, "", 500), response(1, "index", "ERROR")
+    feed.store.append(messages(spark, [error, failure]))
+    # The damaged and misplaced lines are made up for the test.
+    odd = [(topic, text, NOON) for topic in SERIES for text in (None, "", '" 500', "[ERROR]")]
+    odd += [("responses", *error[1:]), ("requests", *failure[1:]), (None, *failure[1:])]
+    odd += [("oak-responses", *failure[1:]), request(0, "[ERROR]"), response(1, "[ERROR]")]
+    links = feed.run(ErrorLinksJob, error, failure, *odd).settle()
+    assert rows(links, "msg_offset", "page", "failure_offset") == [(0, "index", 1)] * 4
+
+
 def test_unrelated_traffic_releases_a_lone_error(feed):
     job = feed.run(ErrorLinksJob, request(0, status=500), ("audit", "unrelated", at(700)))
     assert rows(job.links.read(), "page", "delay_us") == [("item", None)]
