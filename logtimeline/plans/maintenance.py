@@ -66,7 +66,7 @@ def enforce_retention(store: TopicStore, as_of: datetime, days: int = RETENTION_
         .groupBy(_PARTITION)
         .agg(F.count("*").alias("expired"), F.sum(payload_bytes()).alias("freed_bytes"))
     )
-    store.expire(cutoff)
+    store.expire(cutoff, found=lost)
     kept = (
         store.read()
         .groupBy(_PARTITION)

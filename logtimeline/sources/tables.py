@@ -114,14 +114,19 @@ class Table:
 
     def rewrite_partitions(
         self, chosen: Callable[[str], bool], change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions whose value, as text, is `chosen` by a `change` of their rows."""
+    ) -> int | None:
+        """Replace the partitions whose value, as text, is `chosen` by a `change` of their rows.
+
+        Return the version that this made, or None if no partition was chosen.
+        """
         state = self._state()
         kept, replaced = [], []
         for folder in self._live_partitions(state):
             (replaced if chosen(_partition_value(folder)) else kept).append(folder)
-        if replaced:
-            self._commit(state, change(self._scan(state, replaced).drop(VERSION)), None, kept)
+        if not replaced:
+            return None
+        self._commit(state, change(self._scan(state, replaced).drop(VERSION)), None, kept)
+        return state.version + 1
 
     def unseen(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> DataFrame:
         """The rows whose key, which is never null, the table does not hold yet.

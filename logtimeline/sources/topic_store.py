@@ -24,6 +24,7 @@ MESSAGE_COLUMNS = (*MESSAGE_KEY, "payload", "stamp_us", "arrived_at")
 _ROW_BITS = 33
 _STREAM_START_FILE = "topic_store_start.json"
 _CONSUMERS = "_consumers"
+_REWRITES = "_rewrites"
 
 
 class TopicStore(Table):
@@ -66,7 +67,11 @@ class TopicStore(Table):
         version = F.col(VERSION)
         present = version.between(first_live, start["version"])
         added = (version > start["version"]) & F.col("rewritten").isNull()
-        return reader.parquet(self.folder.path).where(present | added).select(*MESSAGE_COLUMNS)
+        # Rewrites that are known by now are skipped unread. Later ones are told by their rows.
+        rewrites = map(int, (self.folder / _REWRITES).names())
+        repeated = version.isin([number for number in rewrites if number > start["version"]])
+        wanted = ~repeated & (present | added)
+        return reader.parquet(self.folder.path).where(wanted).select(*MESSAGE_COLUMNS)
 
     @contextmanager
     def reading(self, checkpoint: str) -> Iterator[DataFrame]:
@@ -99,13 +104,14 @@ class TopicStore(Table):
         old_days = self.read().where(F.col("stamp_day") <= stamp_day_of(cutoff))
         return old_days.where(F.col("stamp_us") <= micros(cutoff))
 
-    def expire(self, cutoff: datetime) -> bool:
+    def expire(self, cutoff: datetime, found: DataFrame | None = None) -> bool:
         """Delete the expired messages, and return whether there were any.
 
         Earlier days are dropped whole, so only the day of the cutoff is rewritten. Its old files
-        stay while a consumer may have yet to read the kept messages in them.
+        stay while a consumer may have yet to read the kept messages in them. A caller that has
+        just summed up the `expired` messages passes that as `found`, to spare a second search.
         """
-        if self.expired(cutoff).isEmpty():
+        if (self.expired(cutoff) if found is None else found).isEmpty():
             return False
         last_day = stamp_day_of(cutoff)
         survives = (F.col("stamp_day") == last_day) & (F.col("stamp_us") > micros(cutoff))
@@ -124,7 +130,9 @@ class TopicStore(Table):
 
     def _rewrite(self, days: Callable[[str], bool], kept: Column) -> None:
         marked = {"rewritten": F.lit(True)}
-        self.rewrite_partitions(days, lambda rows: rows.where(kept).withColumns(marked))
+        version = self.rewrite_partitions(days, lambda rows: rows.where(kept).withColumns(marked))
+        if version:
+            (self.folder / _REWRITES / f"{version:010}").create()
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         headers = [name for name in rows.columns if name not in MESSAGE_COLUMNS]

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -200,6 +201,43 @@ def test_compaction_changes_nothing_for_readers_and_streams(spark, tmp_path):
     assert mirrored(store, tmp_path / "lagging") == mirrored(store, tmp_path / "late") == [0, 1, 2]
 
 
+def test_a_restarted_stream_does_not_read_what_maintenance_rewrote(spark, tmp_path):
+    store, job = TopicStore(spark, tmp_path / "store"), MirrorJob(spark, str(tmp_path / "lagging"))
+    store.append(messages(spark, [("requests", "x", at(-1))]))
+    job.catch_up(store.stream(job.checkpoint))
+    odd = messages(spark, [("requests", None, at(1)), (None, "", NOON + DAY)], first_offset=1)
+    for sent in (odd, odd.limit(0), odd):
+        store.append(sent)
+    maintain_store(store, NOON + 30 * DAY, max_parts=1)
+
+    query = job.start(store.stream(job.checkpoint))
+    query.awaitTermination()
+    assert rows(job.result().where("msg_offset > 0")) == rows(odd.union(odd))
+    assert mirrored(store, tmp_path / "new") == [1, 1, 2, 2]
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 4
+
+
+def test_a_stream_that_was_opened_before_a_compaction_repeats_nothing(spark, tmp_path):
+    store, job = TopicStore(spark, tmp_path / "store"), MirrorJob(spark, str(tmp_path / "early"))
+    for offset in range(2):
+        store.append(messages(spark, [("requests", "x", NOON)], offset))
+    stream = store.stream(job.checkpoint)
+    assert store.compact(max_parts=1)
+    job.catch_up(stream)
+    assert rows(job.result(), "msg_offset") == [(0,), (1,)]
+
+
+def test_maintenance_searches_once_for_expired_messages(spark, tmp_path):
+    store = TopicStore(spark, tmp_path)
+    store.append(messages(spark, [("requests", None, at(-1)), ("requests", "x", at(1))]))
+    store.expired = Mock(wraps=store.expired)
+    for expired in (1, 0):
+        upkeep = maintain_store(store, NOON + 30 * DAY)
+        assert rows(upkeep.partitions, "kept", "expired") == [(1, expired)]
+        assert store.version() == 2
+    assert store.expired.call_count == 2
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_freed(spark):
     def first_file(table):
         return Path(urlparse(table.inputFiles()[0]).path)
